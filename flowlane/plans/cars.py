@@ -143,8 +143,8 @@ def latest_per_name(batch: DataFrame) -> DataFrame:
 
 # Final horsepower per name in a last-write-wins store (DuckDB, over table cars).
 LATEST_HORSEPOWER_SQL = """
-SELECT Name, arg_max(Horsepower, (epoch_us(received), Horsepower IS NOT NULL,
-                                  coalesce(Horsepower, -9223372036854775808))) AS Horsepower
+SELECT Name, arg_max_null(Horsepower, (epoch_us(received), Horsepower IS NOT NULL,
+                                       coalesce(Horsepower, -9223372036854775808))) AS Horsepower
 FROM cars GROUP BY Name
 """
 
