@@ -225,6 +225,66 @@ def kafka_publish_car_json(spark: SparkSession, data_dir: str, topic: str = "car
 
 # ------------------------------------------------------------- car messages
 
+# Car messages parsed field by field with JSON type checks (DuckDB, over messages).
+CAR_MESSAGES_SQL = """
+WITH m AS (
+  SELECT partition, "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS v
+  FROM messages WHERE topic = 'cars'),
+t AS (
+  SELECT partition, "offset", v, v IS NOT NULL AS ok,
+         json_type(v, '$.Name') AS t_name, json_type(v, '$.Miles_per_Gallon') AS t_mpg,
+         json_type(v, '$.Cylinders') AS t_cyl, json_type(v, '$.Displacement') AS t_disp,
+         json_type(v, '$.Horsepower') AS t_hp, json_type(v, '$.Weight_in_lbs') AS t_w,
+         json_type(v, '$.Acceleration') AS t_acc, json_type(v, '$.Year') AS t_year,
+         json_type(v, '$.Origin') AS t_origin
+  FROM m)
+SELECT partition, "offset",
+  CASE WHEN ok AND t_name = 'VARCHAR' THEN json_extract_string(v, '$.Name') END AS Name,
+  CASE WHEN ok AND t_mpg IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(v, '$.Miles_per_Gallon') AS DOUBLE) END AS Miles_per_Gallon,
+  CASE WHEN ok AND t_cyl IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(v, '$.Cylinders') AS BIGINT) END AS Cylinders,
+  CASE WHEN ok AND t_disp IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(v, '$.Displacement') AS DOUBLE) END AS Displacement,
+  CASE WHEN ok AND t_hp IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(v, '$.Horsepower') AS BIGINT) END AS Horsepower,
+  CASE WHEN ok AND t_w IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(v, '$.Weight_in_lbs') AS BIGINT) END AS Weight_in_lbs,
+  CASE WHEN ok AND t_acc IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(v, '$.Acceleration') AS DOUBLE) END AS Acceleration,
+  CASE WHEN ok AND t_year = 'VARCHAR' THEN json_extract_string(v, '$.Year') END AS Year,
+  CASE WHEN ok AND t_origin = 'VARCHAR' THEN json_extract_string(v, '$.Origin') END AS Origin
+FROM t
+"""
+
+CAR_JSON_NAMES_SQL = f'SELECT partition, "offset", Name FROM ({CAR_MESSAGES_SQL})'
+
+POWERFUL_BY_ORIGIN_SQL = f"""
+SELECT Origin, count(*) AS count FROM ({CAR_MESSAGES_SQL})
+WHERE coalesce(Horsepower, 0) > 140 GROUP BY Origin
+"""
+
+LISTING_MESSAGE_MATCH_SQL = """
+SELECT c.Name, c.received, c.Horsepower, m.partition AS msg_partition,
+       m."offset" AS msg_offset, m.timestamp AS msg_timestamp
+FROM cars c LEFT JOIN (
+  SELECT decode(key) AS name, partition, "offset", timestamp FROM messages
+  WHERE topic = 'cars') m
+  ON m.name = c.Name AND m.timestamp BETWEEN c.received - INTERVAL 1 HOUR
+                                         AND c.received + INTERVAL 1 HOUR
+"""
+
+UPPER_NAMES_SQL = "SELECT 'cars_upper' AS topic, upper(Name) AS key, Name AS value FROM cars"
+
+JDBC_APPEND_SQL = """
+SELECT Name, Miles_per_Gallon, Cylinders, Displacement, Horsepower, Weight_in_lbs,
+       Acceleration, Year, Origin, CAST(0 AS BIGINT) AS batch_id
+FROM cars
+"""
+
+
 def _car_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stream_table(spark, table_path(data_dir, "messages"))
     return messages.where(F.col("topic") == "cars")

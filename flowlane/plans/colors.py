@@ -22,7 +22,7 @@ WITH s AS (
   FROM color_lines)
 SELECT received, make_timestamp(TRY_CAST(ms AS BIGINT) * 1000) AS created,
        substr(value, length(ms) + 2) AS color
-FROM s WHERE ms <> '' AND TRY_CAST(ms AS BIGINT) IS NOT NULL
+FROM s WHERE ms <> '' AND abs(TRY_CAST(ms AS BIGINT)) <= 9223372036854775
 """
 
 COLOR_COUNTS_SQL = f"""
@@ -33,6 +33,35 @@ FROM ({COLOR_EVENTS_SQL}) GROUP BY ALL
 """
 
 
+# What the watermarked count emits for 2-second arrival batches, by a plain running
+# maximum over all batches (DuckDB, over table color_lines).
+WATERMARK_COUNTS_SQL = """
+WITH l AS (
+  SELECT received, value, to_timestamp(floor(epoch(received) / 2) * 2) AS batch_start,
+         regexp_extract(value, '^([+-]?[0-9]+),', 1) AS ms
+  FROM color_lines),
+p AS (
+  SELECT *,
+         CASE WHEN ms <> '' AND abs(TRY_CAST(ms AS BIGINT)) <= 9223372036854775
+              THEN make_timestamp(TRY_CAST(ms AS BIGINT) * 1000) END AS created,
+         substr(value, length(ms) + 2) AS color
+  FROM l),
+b AS (SELECT batch_start, max(created) AS mx FROM p GROUP BY batch_start),
+w AS (SELECT batch_start,
+             max(mx) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING
+                           AND 1 PRECEDING) - INTERVAL 2 SECOND AS late_wm
+      FROM b),
+e AS (SELECT p.*, w.late_wm,
+             make_timestamp(CAST(floor(epoch_us(created) / 2000000) * 2000000 AS BIGINT)) AS ws
+      FROM p JOIN w USING (batch_start) WHERE created IS NOT NULL)
+SELECT ws AS window_start, ws + INTERVAL 2 SECOND AS window_end, color, count(*) AS count
+FROM e
+WHERE (late_wm IS NULL OR ws + INTERVAL 2 SECOND > late_wm)
+  AND ws + INTERVAL 2 SECOND <= (SELECT max(created) - INTERVAL 2 SECOND FROM p)
+GROUP BY ALL
+"""
+
+
 def color_lines_parse(spark: SparkSession, data_dir: str, trim_color: bool = False) -> DataFrame:
     """Event time and color of each ``millis, color`` line; others are dropped."""
     lines = read_table(spark, table_path(data_dir, "color_lines"))

@@ -119,6 +119,32 @@ def line_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("received", "value", lenient_int("value").alias("number"))
 
 
+# Tokens split at single spaces with trailing empty tokens dropped (DuckDB).
+TOKENS_SQL = """
+SELECT received, value,
+       CASE WHEN value = '' THEN ['']
+            WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(value, ' '), ' ') END AS tokens
+FROM typed_lines
+"""
+
+SOCKET_WORDS_SQL = f"""
+SELECT to_timestamp(floor(epoch(received))) AS batch_time, received,
+       CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS position,
+       unnest(tokens) AS word
+FROM ({TOKENS_SQL})
+"""
+
+LINES_PER_BATCH_SQL = """
+SELECT to_timestamp(floor(epoch(received))) AS batch_time, value FROM typed_lines
+"""
+
+UPPER_LINES_SQL = """
+SELECT 'lines_upper' AS topic, CAST(NULL AS VARCHAR) AS key, upper(value) AS value
+FROM typed_lines
+"""
+
+
 def line_token_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line as one array of its space-separated tokens (trailing empties dropped)."""
     lines = read_table(spark, table_path(data_dir, "typed_lines"))

@@ -87,6 +87,14 @@ def people_lines_parse(spark: SparkSession, data_dir: str,
     return spark.read.parquet(paths.result).select("received", *PERSON_FIELDS)
 
 
+PEOPLE_AGES_SQL = f"""
+SELECT received, id, firstName || ' ' || lastName AS full_name,
+       CAST(trunc((20260302 - (year(birthDate) * 10000 + month(birthDate) * 100
+                               + day(birthDate))) / 10000) AS INTEGER) AS age
+FROM ({PEOPLE_SQL})
+"""
+
+
 def people_ages(spark: SparkSession, data_dir: str, as_of: dt.date = AGE_AS_OF,
                 output: str | None = None) -> DataFrame:
     """Full name and age in completed years (as of ``as_of``) of each person."""
@@ -96,6 +104,13 @@ def people_ages(spark: SparkSession, data_dir: str, as_of: dt.date = AGE_AS_OF,
     return _append(spark, "people_ages", rows, output)
 
 
+SMALL_NAMES_SQL = f"""
+SELECT received, id, 0 AS position, firstName AS name FROM ({PEOPLE_SQL})
+UNION ALL
+SELECT received, id, 1 AS position, middleName AS name FROM ({PEOPLE_SQL})
+"""
+
+
 def people_small_names(spark: SparkSession, data_dir: str,
                        output: str | None = None) -> DataFrame:
     """Two rows per person: the first name (position 0), then the middle name (1)."""
@@ -150,6 +165,13 @@ def first_name_batch_counts(spark: SparkSession, data_dir: str,
         [F.count(F.lit(1)).alias("count")], paths.result, paths.checkpoint)
 
 
+FIRST_NAME_BATCH_REDUCE_SQL = f"""
+SELECT to_timestamp(floor(epoch(received))) AS batch_time, firstName,
+       CAST(count(*) AS INTEGER) AS total
+FROM ({PEOPLE_SQL}) GROUP BY ALL
+"""
+
+
 def first_name_batch_reduce(spark: SparkSession, data_dir: str,
                             reducer: Callable[[Column], Column] = F.sum,
                             output: str | None = None) -> DataFrame:
@@ -162,6 +184,13 @@ def first_name_batch_reduce(spark: SparkSession, data_dir: str,
         paths.result, paths.checkpoint)
 
 
+PEOPLE_PER_BATCH_SQL = f"""
+SELECT to_timestamp(floor(epoch(received))) AS batch_time, id, firstName, middleName,
+       lastName, gender, birthDate, ssn, salary
+FROM ({PEOPLE_SQL})
+"""
+
+
 def people_json_per_batch(spark: SparkSession, data_dir: str,
                           output: str | None = None) -> DataFrame:
     """Save the people of each one-second batch as JSON lines of their own; read

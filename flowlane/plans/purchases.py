@@ -161,6 +161,68 @@ def _hourly_watermarks(arrivals: DataFrame, delay_s: float, lag: int = 1) -> Dat
     return batch_watermarks(arrivals, "batch_start", HOUR, "time", delay_s, lag)
 
 
+# Purchases with their hourly arrival batch and the watermarks of that batch, by a
+# plain running maximum over all batches (DuckDB, over table purchases).
+_HOURLY_MARKS_SQL = """
+WITH a AS (SELECT *, to_timestamp(floor(epoch(received) / 3600) * 3600) AS batch_start
+           FROM purchases),
+b AS (SELECT batch_start, count(*) AS rows, min(time) AS min_time, max(time) AS max_time,
+             avg(epoch(time)) AS mean_epoch_seconds FROM a GROUP BY batch_start),
+w AS (SELECT *, max(max_time) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING
+                                    AND CURRENT ROW) AS through,
+             max(max_time) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING
+                                 AND 1 PRECEDING) AS before
+      FROM b)
+"""
+
+WATERMARKED_DAILY_TOTALS_SQL = _HOURLY_MARKS_SQL + """
+, e AS (SELECT a.*, to_timestamp(floor(epoch(time) / 86400) * 86400) AS ws,
+               w.before - INTERVAL 10 MINUTE AS late_wm
+        FROM a JOIN w USING (batch_start) WHERE time IS NOT NULL)
+SELECT ws AS window_start, ws + INTERVAL 1 DAY AS window_end, item,
+       CAST(sum(quantity) AS BIGINT) AS total_qty
+FROM e
+WHERE (late_wm IS NULL OR ws + INTERVAL 1 DAY > late_wm)
+  AND ws + INTERVAL 1 DAY <= (SELECT max(time) - INTERVAL 10 MINUTE FROM purchases)
+GROUP BY ALL
+"""
+
+LATE_QUARANTINE_SQL = _HOURLY_MARKS_SQL + """
+SELECT id, time, item, quantity, received,
+       CASE WHEN time IS NULL THEN 'no_time' ELSE 'late' END AS reason
+FROM a JOIN w USING (batch_start)
+WHERE time IS NULL
+   OR to_timestamp(floor(epoch(time) / 86400) * 86400) + INTERVAL 1 DAY
+      <= w.before - INTERVAL 10 MINUTE
+"""
+
+LATE_AUDIT_SQL = _HOURLY_MARKS_SQL + """
+SELECT batch_start, id, time, w.before AS max_time_before,
+       w.before - INTERVAL 10 MINUTE AS watermark,
+       coalesce(time <= w.before - INTERVAL 10 MINUTE, false) AS late
+FROM a JOIN w USING (batch_start) WHERE time IS NOT NULL
+"""
+
+WATERMARK_PROGRESS_SQL = _HOURLY_MARKS_SQL + """
+SELECT batch_start, rows, min_time, max_time, mean_epoch_seconds,
+       through - INTERVAL 10 MINUTE AS watermark
+FROM w
+"""
+
+UPDATE_CHANGES_SQL = """
+WITH a AS (SELECT *, to_timestamp(floor(epoch(received) / 3600) * 3600) AS batch_start
+           FROM purchases),
+g AS (SELECT batch_start, item, count(*) AS n, sum(quantity) AS q FROM a GROUP BY ALL)
+SELECT batch_start, item, sum(n) OVER (PARTITION BY item ORDER BY batch_start) AS rows,
+       CAST(sum(q) OVER (PARTITION BY item ORDER BY batch_start) AS BIGINT) AS total_qty
+FROM g
+"""
+
+ALL_PURCHASES_SQL = "SELECT id, time, item, quantity, received FROM purchases"
+
+DISTINCT_PURCHASES_SQL = "SELECT DISTINCT id, time, item, quantity, received FROM purchases"
+
+
 def item_daily_totals_watermarked(spark: SparkSession, data_dir: str,
                                   delay_minutes: float = 10) -> DataFrame:
     """Daily quantity per item as a watermarked append-mode stream emits it.
