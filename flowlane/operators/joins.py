@@ -25,18 +25,30 @@ def renamed(df: DataFrame, names: dict[str, str], extra: Sequence[str] = ()) ->
     return df.select(*[F.col(old).alias(new) for old, new in names.items()], *extra)
 
 
-def players_with_bands(players: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
+def players_with_bands(players: DataFrame, bands: DataFrame, how: str = "inner",
+                       salt_buckets: int = 1) -> DataFrame:
     """Join players to their band on ``player.band = band.id``.
 
     ``how`` is any Spark join type. A NULL band never matches. Semi and anti joins
     return only player columns; the others add band_name, hometown and year.
+
+    With ``salt_buckets`` > 1 each player is sent to one of that many buckets (by a
+    hash of its id) and each band is copied into all of them, so one band with a
+    large share of the players is split over several tasks. Use it where Spark cannot
+    split skew itself (stream-stream joins); the band side grows by that factor.
     """
     p = renamed(players, PLAYER_COLUMNS)
     b = renamed(bands, BAND_COLUMNS, extra=[F.col("id").alias("band_id")])
-    joined = p.join(b, p["band"] == b["band_id"], how)
+    cond = p["band"] == b["band_id"]
+    if salt_buckets > 1:
+        p = p.withColumn("_salt", F.pmod(F.xxhash64("player_id"), F.lit(salt_buckets)))
+        salts = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
+        b = b.withColumn("_band_salt", F.explode(salts))
+        cond = (p["band"] == b["band_id"]) & (p["_salt"] == b["_band_salt"])
+    joined = p.join(b, cond, how)
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
-        return joined
-    return joined.drop("band_id")
+        return joined.drop("_salt")
+    return joined.drop("band_id", "_salt", "_band_salt")
 
 
 def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -26,8 +26,12 @@ def window_sums(df: DataFrame, time_col: str, value_col: str, total_col: str,
     """Sum ``value_col`` per time window (and ``keys``).
 
     Rows with a NULL time fall in no window. The sum is BIGINT for integer input and
-    NULL when every value in the group is NULL. ``extra`` adds aggregates (streams
-    only). Output: window_start, window_end, keys, total_col, extra.
+    NULL when every value in the group is NULL. ``extra`` adds aggregates (tumbling
+    windows only). Output: window_start, window_end, keys, total_col, extra.
+
+    On a table, sliding windows are summed per slide first and the slide sums are
+    then added up per window (see ``slide_sums``); a stream with sliding windows
+    expands each row into its windows inside the partial aggregate.
     """
     slide_s = slide_s or length_s
     if df.isStreaming or extra or slide_s == length_s:
@@ -36,21 +40,32 @@ def window_sums(df: DataFrame, time_col: str, value_col: str, total_col: str,
         return grouped.select(F.col("w.start").alias("window_start"),
                               F.col("w.end").alias("window_end"),
                               *[c for c in grouped.columns if c != "w"])
-    return _sliding_from_slides(df, time_col, value_col, total_col, length_s, slide_s, keys)
+    partials = slide_sums(df, time_col, value_col, slide_s, keys)
+    return windows_from_slide_sums(partials, total_col, length_s, slide_s, keys)
+
+
+def slide_sums(df: DataFrame, time_col: str, value_col: str, slide_s: int,
+               keys: Sequence[str] = ()) -> DataFrame:
+    """Partial sums per epoch-aligned slide (``slide_start``, keys, ``part``).
+
+    On a stream this is the state to keep for sliding windows: one row per slide and
+    key instead of one per window and key, and each input row is aggregated once.
+    """
+    return (df.where(F.col(time_col).isNotNull())
+            .groupBy(floor_time(time_col, slide_s).alias("slide_start"), *keys)
+            .agg(F.sum(value_col).alias("part")))
 
 
-def _sliding_from_slides(df: DataFrame, time_col: str, value_col: str, total_col: str,
-                         length_s: int, slide_s: int, keys: Sequence[str]) -> DataFrame:
+def windows_from_slide_sums(partials: DataFrame, total_col: str, length_s: int, slide_s: int,
+                            keys: Sequence[str] = ()) -> DataFrame:
+    """Sliding-window sums from ``slide_sums`` output: a slide starting at s lies in
+    the windows starting at s - k * slide for k < length / slide."""
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    per_slide = (df.where(F.col(time_col).isNotNull())
-                 .groupBy(floor_time(time_col, slide_s).alias("slide_start"), *keys)
-                 .agg(F.sum(value_col).alias("part")))
-    # A slide starting at s lies in the windows starting at s - k * slide, k < length/slide.
     steps = F.explode(F.sequence(F.lit(0), F.lit(length_s // slide_s - 1))).alias("k")
     start = F.timestamp_micros(F.unix_micros("slide_start")
                                - F.col("k") * F.lit(slide_s * 1_000_000))
-    expanded = (per_slide.select("slide_start", *keys, "part", steps)
+    expanded = (partials.select("slide_start", *keys, "part", steps)
                 .select(start.alias("window_start"), *keys, "part"))
     return (expanded.groupBy("window_start", *keys)
             .agg(F.sum("part").alias(total_col))

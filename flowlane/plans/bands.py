@@ -96,13 +96,14 @@ def players_without_band(spark: SparkSession, data_dir: str,
 
 
 def players_bands_stream_join(spark: SparkSession, data_dir: str,
-                              output: str | None = None) -> DataFrame:
+                              output: str | None = None, salt_buckets: int = 8) -> DataFrame:
     """Both tables as streams: each side waits in state for its match, so rows that
-    arrive in different batches still meet; each match is emitted once."""
+    arrive in different batches still meet; each match is emitted once. Players are
+    salted over ``salt_buckets`` so a band with many players does not load one task."""
     paths = job_paths(spark, "players_bands_stream_join", output)
     players = stream_table(spark, table_path(data_dir, "guitar_players"))
     bands = stream_table(spark, table_path(data_dir, "bands"))
-    append_to_table(players_with_bands(players, bands, "inner"), paths.result,
+    append_to_table(players_with_bands(players, bands, "inner", salt_buckets), paths.result,
                     paths.checkpoint)
     return spark.read.parquet(paths.result)
 

@@ -8,12 +8,19 @@ Items are compared as exact text and a NULL item is a group of its own.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlane.operators.lateness import batch_watermarks, final_watermark, late_flag, with_window
-from flowlane.operators.windows import leaderboard_order, top_per_window, window_sums
+from flowlane.operators.windows import (
+    leaderboard_order,
+    slide_sums,
+    top_per_window,
+    window_sums,
+    windows_from_slide_sums,
+)
 from flowlane.plans.common import DAY, HOUR, MINUTE, job_paths
 from flowlane.functions.time import floor_time
 from flowlane.sources.tables import read_table, stage_by_time, stream_table, table_path
@@ -45,14 +52,32 @@ GROUP BY ALL
 """
 
 
+def sliding_window_job(stream: DataFrame, result: str, checkpoint: str, total_col: str,
+                       keys: Sequence[str], finish: Callable[[DataFrame], DataFrame],
+                       length_s: int = DAY, slide_s: int = HOUR) -> None:
+    """Sliding-window quantity totals kept up to date as purchases stream in.
+
+    The stream keeps one partial sum per slide (hour) and key in state; after each
+    batch the complete set of partial sums (hours x keys, however many purchases fed
+    them) is expanded into its windows, passed through ``finish`` and written to
+    ``result``, replacing the previous result.
+    """
+    partials = slide_sums(stream, "time", "quantity", slide_s, keys)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = windows_from_slide_sums(batch, total_col, length_s, slide_s, keys)
+        finish(totals).write.mode("overwrite").parquet(result)
+
+    write_each_batch(partials, checkpoint, publish, "complete")
+
+
 def purchases_sliding_totals(spark: SparkSession, data_dir: str,
                              output: str | None = None) -> DataFrame:
     """Total quantity per one-day window sliding hourly, kept up to date as purchases
     stream in (complete mode: every batch re-delivers the whole result)."""
     paths = job_paths(spark, "purchases_sliding_totals", output)
-    totals = window_sums(_purchases(spark, data_dir), "time", "quantity", "totalQuantity",
-                         DAY, HOUR)
-    replace_table_each_batch(totals, paths.result, paths.checkpoint)
+    sliding_window_job(_purchases(spark, data_dir), paths.result, paths.checkpoint,
+                       "totalQuantity", [], lambda df: df)
     return spark.read.parquet(paths.result)
 
 
@@ -82,11 +107,16 @@ def leaderboard_job(spark: SparkSession, input_path: str, output_path: str,
     """Quantity per item per window, delivered sorted by window start and then by
     quantity descending (NULL last), as a result table at ``output_path``."""
     paths = job_paths(spark, "leaderboard", output_path)
-    totals = window_sums(stream_table(spark, input_path), "time", "quantity", "total_qty",
-                         length_s, slide_s, keys=["item"])
-    replace_table_each_batch(totals, paths.result, paths.checkpoint,
-                             order_by=leaderboard_order("total_qty"))
-    return spark.read.parquet(paths.result).orderBy(*leaderboard_order("total_qty"))
+    stream = stream_table(spark, input_path)
+    order = leaderboard_order("total_qty")
+    if slide_s == length_s:
+        totals = window_sums(stream, "time", "quantity", "total_qty", length_s,
+                             keys=["item"])
+        replace_table_each_batch(totals, paths.result, paths.checkpoint, order_by=order)
+    else:
+        sliding_window_job(stream, paths.result, paths.checkpoint, "total_qty", ["item"],
+                           lambda df: df.orderBy(*order), length_s, slide_s)
+    return spark.read.parquet(paths.result).orderBy(*order)
 
 
 def daily_item_leaderboard(spark: SparkSession, data_dir: str,
@@ -108,13 +138,20 @@ def _top_items_job(spark: SparkSession, data_dir: str, job: str, length_s: int,
                    slide_s: int, k: int, rank_col: str | None,
                    output: str | None) -> DataFrame:
     paths = job_paths(spark, job, output)
+
+    def top(totals: DataFrame) -> DataFrame:
+        # Ranking is not a streaming operator; it runs on each complete result.
+        return top_per_window(totals, "total_qty", k, rank_col)
+
+    if slide_s != length_s:
+        sliding_window_job(_purchases(spark, data_dir), paths.result, paths.checkpoint,
+                           "total_qty", ["item"], top, length_s, slide_s)
+        return spark.read.parquet(paths.result)
     totals = window_sums(_purchases(spark, data_dir), "time", "quantity", "total_qty",
                          length_s, slide_s, keys=["item"])
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        # Ranking is not a streaming operator; it runs on each complete result.
-        top_per_window(batch, "total_qty", k, rank_col).write.mode("overwrite").parquet(
-            paths.result)
+        top(batch).write.mode("overwrite").parquet(paths.result)
 
     write_each_batch(totals, paths.checkpoint, rank_batch, "complete")
     return spark.read.parquet(paths.result)

@@ -103,10 +103,10 @@ def write_batches_by_time(stream: DataFrame, folder: str, checkpoint: str, time_
     ``time_col``.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
-        # All rows of one second go to one writer task, so each second is one file.
+        # Each task writes its own rows: no shuffle, and a hot second is spread over
+        # the tasks that read it instead of landing in one.
         (batch.withColumn("batch_second", F.unix_seconds(floor_time(time_col, seconds)))
               .drop(time_col)
-              .repartition("batch_second")
               .write.mode("overwrite")
               .partitionBy("batch_second")
               .format(fmt).save(f"{folder}/micro_batch={int(batch_id)}"))
