@@ -115,3 +115,63 @@ def color_watermark_counts(spark: SparkSession, data_dir: str, delay_s: int = DE
     return (kept.where(F.col("window_end") <= F.lit(last))
             .groupBy("window_start", "window_end", "color")
             .agg(F.sum("part").alias("count")))
+
+
+# Per parsed color event: the watermark in force for its 2-second arrival batch and
+# whether its window had closed (DuckDB, over table color_lines).
+COLOR_LATE_AUDIT_SQL = WATERMARK_COUNTS_SQL.split("SELECT ws AS window_start")[0] + """
+SELECT batch_start, received, created, color, late_wm AS watermark,
+       coalesce(ws + INTERVAL 2 SECOND <= late_wm, false) AS dropped
+FROM e
+"""
+
+COLOR_WATERMARK_PROGRESS_SQL = """
+WITH l AS (
+  SELECT to_timestamp(floor(epoch(received) / 2) * 2) AS batch_start,
+         regexp_extract(value, '^([+-]?[0-9]+),', 1) AS ms
+  FROM color_lines),
+p AS (
+  SELECT batch_start,
+         CASE WHEN ms <> '' AND abs(TRY_CAST(ms AS BIGINT)) <= 9223372036854775
+              THEN make_timestamp(TRY_CAST(ms AS BIGINT) * 1000) END AS created
+  FROM l),
+b AS (SELECT batch_start, count(*) AS lines, count(created) AS events,
+             max(created) AS max_created FROM p GROUP BY batch_start)
+SELECT batch_start, lines, events, max_created,
+       max(max_created) OVER (ORDER BY batch_start) - INTERVAL 2 SECOND AS watermark
+FROM b
+"""
+
+
+def _color_batches(spark: SparkSession, data_dir: str, batch_s: int) -> DataFrame:
+    lines = read_table(spark, table_path(data_dir, "color_lines")).withColumn(
+        "batch_start", floor_time("received", batch_s))
+    return parse_epoch_events(lines, drop_unparsed=False)
+
+
+def color_late_audit(spark: SparkSession, data_dir: str, delay_s: int = DELAY_SECONDS,
+                     window_s: int = WINDOW_SECONDS,
+                     batch_s: int = WINDOW_SECONDS) -> DataFrame:
+    """For each parsed color event: its arrival batch, the watermark in force for
+    that batch, and whether the watermarked count drops it (its window had ended at
+    or before that watermark)."""
+    events = _color_batches(spark, data_dir, batch_s)
+    marks = batch_watermarks(events, "batch_start", batch_s, "created", delay_s).select(
+        "batch_start", F.col("late_watermark").alias("watermark"))
+    timed = with_window(events.where(F.col("created").isNotNull()), "created", window_s)
+    return timed.join(marks, "batch_start").select(
+        "batch_start", "received", "created", "color", "watermark",
+        late_flag(F.col("window_end"), F.col("watermark")).alias("dropped"))
+
+
+def color_watermark_progress(spark: SparkSession, data_dir: str,
+                             delay_s: int = DELAY_SECONDS,
+                             batch_s: int = WINDOW_SECONDS) -> DataFrame:
+    """Per 2-second arrival batch of color lines: lines, parsed events, the largest
+    event time and the watermark after the batch."""
+    events = _color_batches(spark, data_dir, batch_s)
+    marks = batch_watermarks(events, "batch_start", batch_s, "created", delay_s)
+    counts = events.groupBy("batch_start").agg(F.count("created").alias("events"))
+    return marks.join(counts, "batch_start").select(
+        "batch_start", F.col("rows").alias("lines"), "events",
+        F.col("max_time").alias("max_created"), "watermark")

@@ -17,7 +17,7 @@ from flowlane.functions.time import completed_years
 from flowlane.operators.records import PERSON_FIELDS, parse_person_lines
 from flowlane.plans.common import job_paths
 from flowlane.plans.lines import arrival_window_aggregate
-from flowlane.sources.tables import stream_table, table_path
+from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import append_to_table, write_batches_by_time, write_each_batch
 
 SALARY_THRESHOLD = 80000
@@ -45,7 +45,7 @@ def _append(spark: SparkSession, job: str, rows: DataFrame, output: str | None)
 PEOPLE_PARSED_SQL = """
 WITH s AS (SELECT received, value, string_split(value, ':') AS f FROM people_lines),
 t AS (
-  SELECT received,
+  SELECT received, value,
          CASE WHEN regexp_matches(f[1], '^[+-]?[0-9]+$') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
          f[2] AS firstName, f[3] AS middleName, f[4] AS lastName, f[5] AS gender,
          CASE WHEN regexp_matches(f[6], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
@@ -201,3 +201,25 @@ def people_json_per_batch(spark: SparkSession, data_dir: str,
     saved = spark.read.schema(f"{PERSON_DDL}, batch_second BIGINT, micro_batch BIGINT").json(
         paths.result)
     return saved.select(F.timestamp_seconds("batch_second").alias("batch_time"), *PERSON_FIELDS)
+
+
+# Invalid person lines with the first reason each fails (DuckDB, over people_lines).
+PEOPLE_QUARANTINE_SQL = f"""
+SELECT received, value,
+       CASE WHEN n < 8 THEN 'fields' WHEN id IS NULL THEN 'id'
+            WHEN birthDate IS NULL THEN 'birthDate' ELSE 'salary' END AS reason
+FROM ({PEOPLE_PARSED_SQL})
+WHERE NOT ok
+"""
+
+
+def people_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person lines the parser sets aside, each with the first check it fails:
+    ``fields`` (fewer than eight), ``id``, ``birthDate`` or ``salary``."""
+    parsed = parse_person_lines(read_table(spark, table_path(data_dir, "people_lines")))
+    fields = F.size(F.split("value", ":", -1))
+    reason = (F.when(fields < len(PERSON_FIELDS), "fields")
+              .when(F.col("id").isNull(), "id")
+              .when(F.col("birthDate").isNull(), "birthDate")
+              .otherwise("salary"))
+    return parsed.where(~F.col("is_valid")).select("received", "value", reason.alias("reason"))

@@ -103,7 +103,7 @@ GROUP BY ALL
 
 
 def leaderboard_job(spark: SparkSession, input_path: str, output_path: str,
-                    length_s: int, slide_s: int) -> DataFrame:
+                    length_s: int = DAY, slide_s: int = HOUR) -> DataFrame:
     """Quantity per item per window, delivered sorted by window start and then by
     quantity descending (NULL last), as a result table at ``output_path``."""
     paths = job_paths(spark, "leaderboard", output_path)

@@ -88,6 +88,11 @@ CASES = {
     "color_lines_parse": (colors.color_lines_parse, colors.COLOR_EVENTS_SQL),
     "color_counts_complete": (colors.color_counts_complete, colors.COLOR_COUNTS_SQL),
     "color_watermark_counts": (colors.color_watermark_counts, colors.WATERMARK_COUNTS_SQL),
+    "color_late_audit": (colors.color_late_audit, colors.COLOR_LATE_AUDIT_SQL),
+    "color_watermark_progress": (colors.color_watermark_progress,
+                                 colors.COLOR_WATERMARK_PROGRESS_SQL),
+    "people_lines_quarantine": (people.people_lines_quarantine, people.PEOPLE_QUARANTINE_SQL),
+    "stock_lines_quarantine": (stocks.stock_lines_quarantine, stocks.QUOTE_QUARANTINE_SQL),
 }
 
 # One output folder per second of arrival: exact, but slow on the larger tables.
