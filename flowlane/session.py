@@ -16,11 +16,14 @@ APP_NAME = "flowlane"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Start (or reuse) a session with the settings the jobs expect.
 
     UTC session time keeps collected timestamps independent of the host; AQE
     coalesces small shuffles and splits skewed join partitions at run time.
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of the JVM heap, for
+    state larger than executor memory.
     """
     builder = SparkSession.builder.appName(APP_NAME)
     if master:
@@ -33,6 +36,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(extra or {})
