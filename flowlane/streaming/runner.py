@@ -9,24 +9,45 @@ keep running.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 CATCH_UP = {"availableNow": True}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-               query_name: str | None = None, wait: bool | None = None) -> StreamingQuery:
+               query_name: str | None = None, wait: bool | None = None,
+               state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with ``checkpoint`` and ``trigger``.
 
     Bounded triggers (``availableNow``, ``once``) are waited for by default and
     re-raise the query's failure; unbounded ones return the running query.
+
+    A stateful query fixes its number of state partitions when its checkpoint is
+    created. For bounded runs that number is ``state_partitions``, or else the
+    session's shuffle partitions capped at the cluster's default parallelism, so a
+    session left at a large default does not split small state into many tiny
+    tasks. A resumed query keeps the number in its checkpoint.
     """
     trigger = trigger or CATCH_UP
     w = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if query_name:
         w = w.queryName(query_name)
-    query = w.start()
     bounded = bool(trigger.get("availableNow") or trigger.get("once"))
-    if wait if wait is not None else bounded:
-        query.awaitTermination()
+    if not bounded:
+        query = w.start()
+        if wait:
+            query.awaitTermination()
+        return query
+    spark = SparkSession.getActiveSession()
+    current = spark.conf.get(SHUFFLE_PARTITIONS)
+    wanted = state_partitions or min(int(current), spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
+    try:
+        query = w.start()
+        if wait if wait is not None else True:
+            query.awaitTermination()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, current)
     return query
