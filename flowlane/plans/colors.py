@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlane.functions.time import floor_time
-from flowlane.operators.lateness import batch_watermarks, final_watermark, late_flag, with_window
+from flowlane.operators.lateness import (
+    batch_watermarks,
+    late_flag,
+    replay_watermarked_windows,
+    with_window,
+)
 from flowlane.operators.records import parse_epoch_events
 from flowlane.plans.common import job_paths
 from flowlane.sources.tables import read_table, stream_table, table_path
@@ -96,25 +101,10 @@ def color_watermark_counts(spark: SparkSession, data_dir: str, delay_s: int = DE
                            window_s: int = WINDOW_SECONDS,
                            batch_s: int = WINDOW_SECONDS) -> DataFrame:
     """What the watermarked append-mode count emits when arrivals come in batches of
-    ``batch_s`` seconds: late events dropped, only closed windows emitted.
-
-    Events are counted per (batch, window, color) first, so only those partial
-    counts meet the per-batch watermarks.
-    """
-    lines = read_table(spark, table_path(data_dir, "color_lines")).withColumn(
-        "batch_start", floor_time("received", batch_s))
-    events = parse_epoch_events(lines, drop_unparsed=False)
-    marks = batch_watermarks(events, "batch_start", batch_s, "created", delay_s).select(
-        "batch_start", "late_watermark")
-    partial = (with_window(events.where(F.col("created").isNotNull()), "created", window_s)
-               .groupBy("batch_start", "window_start", "window_end", "color")
-               .agg(F.count(F.lit(1)).alias("part")))
-    kept = partial.join(marks, "batch_start").where(
-        ~late_flag(F.col("window_end"), F.col("late_watermark")))
-    last = final_watermark(events, "created", delay_s).first()[0]
-    return (kept.where(F.col("window_end") <= F.lit(last))
-            .groupBy("window_start", "window_end", "color")
-            .agg(F.sum("part").alias("count")))
+    ``batch_s`` seconds: late events dropped, only closed windows emitted."""
+    events = _color_batches(spark, data_dir, batch_s)
+    return replay_watermarked_windows(events, "batch_start", batch_s, "created", delay_s,
+                                      window_s, ["color"], None, "count")
 
 
 # Per parsed color event: the watermark in force for its 2-second arrival batch and

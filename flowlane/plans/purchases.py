@@ -13,7 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlane.operators.lateness import batch_watermarks, final_watermark, late_flag, with_window
+from flowlane.operators.lateness import (
+    batch_watermarks,
+    late_flag,
+    replay_watermarked_windows,
+    with_window,
+)
 from flowlane.operators.windows import (
     leaderboard_order,
     slide_sums,
@@ -266,23 +271,11 @@ def item_daily_totals_watermarked(spark: SparkSession, data_dir: str,
 
     Arrivals are cut into hourly batches. A row is dropped when its day ended at or
     before the watermark of the previous batches; a day is emitted once the final
-    watermark passes its end, and later days are never emitted. Rows are first
-    summed per (batch, day, item), so only those partial sums meet the per-batch
-    watermarks.
+    watermark passes its end, and later days are never emitted.
     """
-    delay = delay_minutes * MINUTE
-    arrivals = with_window(_arrivals(spark, data_dir).where(F.col("time").isNotNull()),
-                           "time", DAY)
-    partial = (arrivals.groupBy("batch_start", "window_start", "window_end", "item")
-               .agg(F.sum("quantity").alias("part")))
-    marks = _hourly_watermarks(_arrivals(spark, data_dir), delay).select(
-        "batch_start", "late_watermark")
-    kept = (partial.join(marks, "batch_start")
-            .where(~late_flag(F.col("window_end"), F.col("late_watermark"))))
-    last = final_watermark(_arrivals(spark, data_dir), "time", delay).first()[0]
-    closed = kept.where(F.col("window_end") <= F.lit(last))
-    return (closed.groupBy("window_start", "window_end", "item")
-            .agg(F.sum("part").alias("total_qty")))
+    return replay_watermarked_windows(_arrivals(spark, data_dir), "batch_start", HOUR, "time",
+                                      delay_minutes * MINUTE, DAY, ["item"], "quantity",
+                                      "total_qty")
 
 
 def late_purchase_quarantine(spark: SparkSession, data_dir: str,
