@@ -332,6 +332,14 @@ def item_totals_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.sum("q").over(so_far).alias("total_qty"))
 
 
+def watermarked_daily_totals(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """The streaming form of ``item_daily_totals_watermarked``: daily quantity per
+    item behind an event-time watermark. In append mode each day is emitted once,
+    when the watermark passes its end, and its state is then dropped."""
+    return window_sums(stream.withWatermark("time", delay), "time", "quantity", "total_qty",
+                       DAY, keys=["item"])
+
+
 # ------------------------------------------------------------- streaming state
 
 # Rows and quantity per item over the whole table (DuckDB, over table purchases).
