@@ -28,16 +28,26 @@ def _is_single_file(path: str) -> bool:
     return os.path.isfile(parsed.path if parsed.scheme else path)
 
 
+# Session setting that bounds how many files each micro-batch of a table stream takes.
+FILES_PER_TRIGGER_CONF = "flowlane.stream.maxFilesPerTrigger"
+
+
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  ) -> DataFrame:
     """Read a stored Parquet table as a stream.
 
     A folder is watched for new files; a single file is read through its folder with
     a file-name filter, since a stream source needs a folder. The schema comes from
-    the table's own footer, so no inference pass is needed.
+    the table's own footer, so no inference pass is needed. Each micro-batch takes at
+    most ``max_files_per_trigger`` files (default: the session setting
+    ``flowlane.stream.maxFilesPerTrigger``, else no limit), which keeps catch-up runs
+    over large tables in bounded batches.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is None:
+        configured = spark.conf.get(FILES_PER_TRIGGER_CONF, None)
+        max_files_per_trigger = int(configured) if configured else None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_single_file(path):

@@ -82,6 +82,13 @@ class KeyedTable:
             self.write(batch, batch_id)
         return write_each_batch(stream, checkpoint, merge, "update", trigger)
 
+    def compact_into(self, path: str) -> "KeyedTable":
+        """Write the current content (one row per key) as version 0 of a new table at
+        ``path`` and return it, so reads stop merging the accumulated versions."""
+        compacted = KeyedTable(self.spark, path, self.keys, self.order)
+        compacted.write(self.read(), 0)
+        return compacted
+
     def read(self) -> DataFrame:
         df = self.spark.read.parquet(self.path)
         values = [c for c in df.columns if c not in self.keys and c != VERSION_COL]

@@ -20,6 +20,9 @@ def test_keyed_table_keeps_newest_version_and_ignores_replays(spark, tmp_path):
     table.write(spark.createDataFrame([("a", 5), (None, 7)], "k string, v int"), 1)
     assert sorted(map(tuple, table.read().collect()), key=str) == [
         ("a", 5), ("b", 2), (None, 7)]
+    compacted = table.compact_into(str(tmp_path / "compacted"))
+    assert sorted(map(tuple, compacted.read().collect()), key=str) == [
+        ("a", 5), ("b", 2), (None, 7)]
 
 
 def test_batch_append_writes_a_replayed_batch_once(spark, tmp_path):

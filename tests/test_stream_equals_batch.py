@@ -54,3 +54,18 @@ def test_per_second_counts_merge_across_micro_batches(spark, tmp_path):
                      F.explode(words("value")).alias("word"))
              .groupBy("batch_time", "word").count())
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in batch.collect()}
+
+
+def test_session_bound_on_files_per_trigger(spark, tmp_path):
+    from flowlane.sources.tables import FILES_PER_TRIGGER_CONF, stream_table
+    from flowlane.streaming.sinks import append_to_table
+
+    write_in_parts(spark, tmp_path / "in", lines(), 4)
+    spark.conf.set(FILES_PER_TRIGGER_CONF, "1")
+    try:
+        stream = stream_table(spark, str(tmp_path / "in"))
+    finally:
+        spark.conf.unset(FILES_PER_TRIGGER_CONF)
+    q = append_to_table(stream, str(tmp_path / "out"), str(tmp_path / "cp"))
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [10] * 4
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 40
