@@ -452,3 +452,24 @@ def item_quantity_quantiles_approx(spark: SparkSession, data_dir: str,
             .where(F.col("rows") > 0)
             .select("item", "rows", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+def purchase_arrival_delays(spark: SparkSession, data_dir: str, delay_minutes: float = 10,
+                            accuracy: int = 10000) -> DataFrame:
+    """How late purchases arrive, per UTC day of event time: rows, rows arriving
+    more than ``delay_minutes`` after their event time (what a watermark of that delay
+    would risk dropping), mean and largest delay in seconds, and approximate 50th,
+    90th and 99th percentile delays (rank error at most rows / ``accuracy``). Used
+    to choose a watermark delay. Rows without an event time are left out."""
+    purchases = read_table(spark, table_path(data_dir, "purchases")).where(
+        F.col("time").isNotNull())
+    delay = (F.unix_micros("received") - F.unix_micros("time")) / 1e6
+    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    return (purchases.groupBy(floor_time("time", DAY).alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(delay > delay_minutes * MINUTE, 1)).alias("late_rows"),
+                 F.avg(delay).alias("mean_delay_s"), F.max(delay).alias("max_delay_s"),
+                 q.alias("_q"))
+            .select("day", "rows", "late_rows", "mean_delay_s", "max_delay_s",
+                    F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p90_delay_s"),
+                    F.col("_q")[2].alias("p99_delay_s")))

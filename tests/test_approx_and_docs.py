@@ -83,3 +83,24 @@ def test_new_quote_files_only(spark, tmp_path):
     stocks.new_quote_files_job(files, out, checkpoint)
     got = [tuple(r) for r in stocks.read_quote_text(spark, out).collect()]
     assert got == [("new.csv", 2, "NEW", dt.date(2004, 3, 4), 2.5)]
+
+
+def test_arrival_delays_against_brute_force(spark, data_root):
+    data = f"{data_root}/odd"
+    got = {r.day: r for r in purchases.purchase_arrival_delays(spark, data).collect()}
+    per_day = {}
+    for r in spark.read.parquet(f"{data}/purchases.parquet").where("time IS NOT NULL") \
+            .select("time", "received").collect():
+        day = dt.datetime(r.time.year, r.time.month, r.time.day)
+        per_day.setdefault(day, []).append((r.received - r.time).total_seconds())
+    assert got.keys() == per_day.keys()
+    for day, delays in per_day.items():
+        delays.sort()
+        n, row = len(delays), got[day]
+        assert (row.rows, row.late_rows) == (n, sum(d > 600 for d in delays))
+        assert math.isclose(row.max_delay_s, delays[-1], abs_tol=1e-6)
+        assert math.isclose(row.mean_delay_s, sum(delays) / n, rel_tol=1e-9)
+        for q, v in ((0.5, row.p50_delay_s), (0.9, row.p90_delay_s), (0.99, row.p99_delay_s)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(delays) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
