@@ -110,8 +110,13 @@ def write_batches_by_time(stream: DataFrame, folder: str, checkpoint: str, time_
     ``time_col``.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
-        # Each task writes its own rows: no shuffle, and a hot second is spread over
-        # the tasks that read it instead of landing in one.
+        # A batch read from fewer splits than there are cores is spread over the
+        # cores by ranges of arrival time: each second stays in about one file, and
+        # a hot second can still be split (ranges cut between its rows). A batch with
+        # enough splits is written by the tasks that read it, without a shuffle.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartitionByRange(cores, time_col)
         (batch.withColumn("batch_second", F.unix_seconds(floor_time(time_col, seconds)))
               .drop(time_col)
               .write.mode("overwrite")
