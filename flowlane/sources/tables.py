@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowlane.functions.time import floor_time
 
@@ -33,17 +34,17 @@ FILES_PER_TRIGGER_CONF = "flowlane.stream.maxFilesPerTrigger"
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                 ) -> DataFrame:
+                 schema: StructType | str | None = None) -> DataFrame:
     """Read a stored Parquet table as a stream.
 
     A folder is watched for new files; a single file is read through its folder with
     a file-name filter, since a stream source needs a folder. The schema comes from
-    the table's own footer, so no inference pass is needed. Each micro-batch takes at
+    ``schema`` or else from the table's own footers (no inference pass over the data). Each micro-batch takes at
     most ``max_files_per_trigger`` files (default: the session setting
     ``flowlane.stream.maxFilesPerTrigger``, else no limit), which keeps catch-up runs
     over large tables in bounded batches.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is None:
         configured = spark.conf.get(FILES_PER_TRIGGER_CONF, None)
