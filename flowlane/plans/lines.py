@@ -297,15 +297,19 @@ FROM typed_lines GROUP BY ALL
 """
 
 
-def processing_time_char_counts(spark: SparkSession, data_dir: str, clock: str = "received",
+def processing_time_char_counts(spark: SparkSession, data_dir: str,
+                                clock: str | Column = "received",
                                 output: str | None = None) -> DataFrame:
     """Characters received per ten seconds of the arrival clock.
 
-    ``clock`` names the clock column; a live job passes a column set from
-    ``current_timestamp()``, and stored lines use their arrival time.
+    ``clock`` is the clock: a column name, or a column such as
+    ``F.current_timestamp()`` (each micro-batch's processing time) for a live job.
+    Stored lines default to their recorded arrival time.
     """
     paths = job_paths(spark, "processing_time_char_counts", output)
     lines = _lines(spark, data_dir)
+    if isinstance(clock, Column):
+        lines, clock = lines.withColumn("clock", clock), "clock"
     return arrival_window_aggregate(
         spark, lines, 10, [], [F.sum(F.length("value").cast("bigint")).alias("charCount")],
         paths.result, paths.checkpoint, start_col="window_start", end_col="window_end",

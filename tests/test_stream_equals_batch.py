@@ -69,3 +69,12 @@ def test_session_bound_on_files_per_trigger(spark, tmp_path):
     q = append_to_table(stream, str(tmp_path / "out"), str(tmp_path / "cp"))
     assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [10] * 4
     assert spark.read.parquet(str(tmp_path / "out")).count() == 40
+
+
+def test_processing_time_clock_counts_every_character(spark, tables):
+    from flowlane.plans.lines import processing_time_char_counts
+
+    data = tables("typed_lines", lines(), SCHEMA)
+    got = processing_time_char_counts(spark, data, clock=F.current_timestamp()).collect()
+    assert sum(r.charCount for r in got) == sum(len(v) for _, v in lines())
+    assert all(r.window_end.timestamp() - r.window_start.timestamp() == 10 for r in got)
