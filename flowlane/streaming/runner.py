@@ -18,7 +18,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
                query_name: str | None = None, wait: bool | None = None,
-               state_partitions: int | None = None) -> StreamingQuery:
+               state_partitions: int | None = None,
+               settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start ``writer`` with ``checkpoint`` and ``trigger``.
 
     Bounded triggers (``availableNow``, ``once``) are waited for by default and
@@ -28,7 +29,8 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     created. For bounded runs that number is ``state_partitions``, or else the
     session's shuffle partitions capped at the cluster's default parallelism, so a
     session left at a large default does not split small state into many tiny
-    tasks. A resumed query keeps the number in its checkpoint.
+    tasks. A resumed query keeps the number in its checkpoint. ``settings`` are
+    further session settings that apply while a bounded run starts and runs.
     """
     trigger = trigger or CATCH_UP
     w = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
@@ -43,11 +45,18 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     spark = SparkSession.getActiveSession()
     current = spark.conf.get(SHUFFLE_PARTITIONS)
     wanted = state_partitions or min(int(current), spark.sparkContext.defaultParallelism)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
+    overrides = {SHUFFLE_PARTITIONS: str(wanted), **(settings or {})}
+    previous = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
     try:
         query = w.start()
         if wait if wait is not None else True:
             query.awaitTermination()
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, current)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return query

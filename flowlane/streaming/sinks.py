@@ -18,6 +18,7 @@ from flowlane.functions.time import floor_time
 from flowlane.streaming.runner import run_stream
 
 VERSION_COL = "batch_version"
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -33,10 +34,11 @@ def append_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
 
 def write_each_batch(stream: DataFrame, checkpoint: str,
                      handler: Callable[[DataFrame, int], None], output_mode: str = "append",
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None,
+                     settings: dict[str, str] | None = None) -> StreamingQuery:
     """Hand each batch, with its id, to ``handler`` (which must be replay safe)."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-    return run_stream(writer, checkpoint, trigger)
+    return run_stream(writer, checkpoint, trigger, settings=settings)
 
 
 def replace_table_each_batch(stream: DataFrame, path: str, checkpoint: str,
@@ -77,10 +79,16 @@ class KeyedTable:
 
     def merge_updates(self, stream: DataFrame, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-        """Update mode: merge the rows each batch changed, by key."""
+        """Update mode: merge the rows each batch changed, by key.
+
+        A run that catches up skips the extra batch Spark runs after the data only to
+        advance the watermark: in update mode that batch drops expired state and
+        emits nothing.
+        """
         def merge(batch: DataFrame, batch_id: int) -> None:
             self.write(batch, batch_id)
-        return write_each_batch(stream, checkpoint, merge, "update", trigger)
+        return write_each_batch(stream, checkpoint, merge, "update", trigger,
+                                settings={NO_DATA_BATCHES: "false"})
 
     def compact_into(self, path: str) -> "KeyedTable":
         """Write the current content (one row per key) as version 0 of a new table at
