@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlane.operators.aggregates import count_by
 from flowlane.operators.joins import players_with_bands
 from flowlane.plans.common import job_paths
 from flowlane.sources.tables import read_table, stream_table, table_path
@@ -119,8 +120,7 @@ def band_player_counts(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "band_player_counts", output)
     players = stream_table(spark, table_path(data_dir, "guitar_players"))
     bands = read_table(spark, table_path(data_dir, "bands"))
-    counts = players.where(F.col("band").isNotNull()).groupBy("band").agg(
-        F.count(F.lit(1)).alias("players"))
+    counts = count_by(players.where(F.col("band").isNotNull()), ["band"], "players")
 
     def with_band(batch: DataFrame, batch_id: int) -> None:
         named = batch.join(bands.select(F.col("id").alias("band"),

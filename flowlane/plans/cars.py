@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlane.operators.aggregates import aggregate_column, count_by
 from flowlane.operators.joins import interval_left_join
 from flowlane.operators.records import CAR_FIELDS, keyed_by_upper, keyed_json, parse_car_values
+from flowlane.operators.transforms import above
 from flowlane.plans.common import HOUR, job_paths
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming import sinks
@@ -40,7 +42,7 @@ def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def powerful(horsepower: Column, threshold: int = POWER_THRESHOLD) -> Column:
     """Horsepower above ``threshold``, a missing value counting as zero."""
-    return F.coalesce(horsepower, F.lit(0)) > threshold
+    return above(horsepower, threshold, missing_as=0)
 
 
 def _complete(spark: SparkSession, job: str, result: DataFrame, output: str | None,
@@ -74,7 +76,7 @@ AVERAGE_HORSEPOWER_SQL = "SELECT avg(Horsepower) AS avg_horsepower FROM cars"
 def average_horsepower(spark: SparkSession, data_dir: str,
                        output: str | None = None) -> DataFrame:
     """Running mean horsepower; NULLs are skipped."""
-    result = _cars(spark, data_dir).agg(F.avg("Horsepower").alias("avg_horsepower"))
+    result = aggregate_column(_cars(spark, data_dir), "Horsepower", F.avg, "avg_horsepower")
     return _complete(spark, "average_horsepower", result, output)
 
 
@@ -83,8 +85,8 @@ CARS_PER_ORIGIN_SQL = "SELECT Origin, count(*) AS count FROM cars GROUP BY Origi
 
 def cars_per_origin(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running count of cars per origin."""
-    result = _cars(spark, data_dir).groupBy("Origin").agg(F.count(F.lit(1)).alias("count"))
-    return _complete(spark, "cars_per_origin", result, output)
+    return _complete(spark, "cars_per_origin", count_by(_cars(spark, data_dir), ["Origin"]),
+                     output)
 
 
 HORSEPOWER_BY_ORIGIN_SQL = """
@@ -110,8 +112,8 @@ CAR_NAME_COUNTS_SQL = "SELECT Name, count(*) AS count FROM cars GROUP BY Name"
 
 def car_name_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running count of listings per exact car name."""
-    result = _cars(spark, data_dir).groupBy("Name").agg(F.count(F.lit(1)).alias("count"))
-    return _complete(spark, "car_name_counts", result, output)
+    return _complete(spark, "car_name_counts", count_by(_cars(spark, data_dir), ["Name"]),
+                     output)
 
 
 # ------------------------------------------------------------- delivery
@@ -317,8 +319,7 @@ def kafka_powerful_cars_by_origin(spark: SparkSession, data_dir: str,
                                   output: str | None = None) -> DataFrame:
     """Running count of powerful cars per origin, from car messages."""
     cars = parse_car_values(_car_messages(spark, data_dir), keep=())
-    result = (cars.where(powerful(F.col("Horsepower"), threshold))
-              .groupBy("Origin").agg(F.count(F.lit(1)).alias("count")))
+    result = count_by(cars.where(powerful(F.col("Horsepower"), threshold)), ["Origin"])
     return _complete(spark, "kafka_powerful_cars_by_origin", result, output)
 
 

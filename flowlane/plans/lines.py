@@ -15,8 +15,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.functions.text import lenient_int, split_tokens, words
+from flowlane.functions.text import lenient_int, split_tokens
 from flowlane.functions.time import floor_time
+from flowlane.operators.aggregates import aggregate_column, count_by, count_rows
+from flowlane.operators.transforms import keep_short, token_rows, word_rows
 from flowlane.plans.common import HOUR, job_paths
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import (
@@ -64,7 +66,7 @@ SHORT_LINES_SQL = "SELECT received, value FROM typed_lines WHERE length(value) <
 
 def short_lines(lines: DataFrame, max_len: int = MAX_SHORT_LENGTH) -> DataFrame:
     """Lines of at most ``max_len`` characters (code points, spaces counted)."""
-    return lines.where(F.length("value") <= max_len).select("received", "value")
+    return keep_short(lines, "value", max_len).select("received", "value")
 
 
 def short_lines_stream(spark: SparkSession, data_dir: str, max_len: int = MAX_SHORT_LENGTH,
@@ -154,9 +156,8 @@ def line_token_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def socket_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every token of every line with its position, delivered as batches complete."""
     paths = job_paths(spark, "socket_words", output)
-    rows = (_lines(spark, data_dir).select(floor_time("received", 1).alias("batch_time"), "received",
-                          F.posexplode(split_tokens("value")).alias("position", "word"))
-            .select("batch_time", "received", F.col("position").cast("int"), "word"))
+    timed = _lines(spark, data_dir).withColumn("batch_time", floor_time("received", 1))
+    rows = token_rows(timed, "value", keep=["batch_time", "received"])
     append_to_table(rows, paths.result, paths.checkpoint)
     return spark.read.parquet(paths.result)
 
@@ -191,7 +192,7 @@ def running_line_count(spark: SparkSession, data_dir: str,
                        output: str | None = None) -> DataFrame:
     """Lines received so far; the complete result is re-delivered every batch."""
     paths = job_paths(spark, "running_line_count", output)
-    counts = _lines(spark, data_dir).agg(F.count(F.lit(1)).alias("lineCount"))
+    counts = count_rows(_lines(spark, data_dir), "lineCount")
     replace_table_each_batch(counts, paths.result, paths.checkpoint)
     return spark.read.parquet(paths.result)
 
@@ -201,7 +202,7 @@ def running_numbers(spark: SparkSession, data_dir: str, aggregate: Callable[[Col
     """Any aggregate of the integers typed as lines, kept up to date as lines arrive."""
     paths = job_paths(spark, job, output)
     numbers = _lines(spark, data_dir).select(lenient_int("value").alias("n"))
-    replace_table_each_batch(numbers.agg(aggregate(F.col("n")).alias(name)), paths.result,
+    replace_table_each_batch(aggregate_column(numbers, "n", aggregate, name), paths.result,
                              paths.checkpoint)
     return spark.read.parquet(paths.result)
 
@@ -238,17 +239,11 @@ WHERE word <> '' GROUP BY word
 """
 
 
-def word_rows(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-empty word of each line."""
-    return lines.select(*keep, F.explode(words("value")).alias("word"))
-
-
 def running_word_counts(spark: SparkSession, data_dir: str,
                         output: str | None = None) -> DataFrame:
     """Running count of each word (exact text) over the whole stream."""
     paths = job_paths(spark, "running_word_counts", output)
-    counts = word_rows(_lines(spark, data_dir)).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count"))
+    counts = count_by(word_rows(_lines(spark, data_dir)), ["word"])
     replace_table_each_batch(counts, paths.result, paths.checkpoint)
     return spark.read.parquet(paths.result)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlane.operators.records import is_json_object
+from flowlane.operators.transforms import first_rows
 from flowlane.plans.common import job_paths
 from flowlane.sources.files import json_lines_inferred
 from flowlane.sources.tables import read_table, table_path
@@ -81,9 +82,9 @@ def member_docs_first_five(spark: SparkSession, data_dir: str, n: int = 5,
     paths = job_paths(spark, "member_docs_first_five", output)
     docs = read_table(spark, table_path(data_dir, "member_docs"))
     store_member_docs(spark, docs, paths.result, paths.side("rejects"))
-    return (read_member_docs(spark, paths.result)
-            .orderBy(F.col("name").asc(), F.col("age").asc_nulls_first())
-            .limit(n).select("name", "age", "city"))
+    order = [F.col("name").asc(), F.col("age").asc_nulls_first()]
+    return first_rows(read_member_docs(spark, paths.result), order, n).select(
+        "name", "age", "city")
 
 
 MEMBER_AGE_AVERAGE_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlane.functions.time import completed_years
 from flowlane.operators.records import PERSON_FIELDS, parse_person_lines
+from flowlane.operators.transforms import keep_above, stack_columns
 from flowlane.plans.common import job_paths
 from flowlane.plans.lines import arrival_window_aggregate
 from flowlane.sources.tables import read_table, stream_table, table_path
@@ -114,11 +115,8 @@ SELECT received, id, 1 AS position, middleName AS name FROM ({PEOPLE_SQL})
 def people_small_names(spark: SparkSession, data_dir: str,
                        output: str | None = None) -> DataFrame:
     """Two rows per person: the first name (position 0), then the middle name (1)."""
-    names = F.explode(F.array(
-        F.struct(F.lit(0).alias("position"), F.col("firstName").alias("name")),
-        F.struct(F.lit(1).alias("position"), F.col("middleName").alias("name"))))
-    rows = (_valid(spark, data_dir).select("received", "id", names.alias("n"))
-            .select("received", "id", "n.position", "n.name"))
+    rows = stack_columns(_valid(spark, data_dir), ["firstName", "middleName"],
+                         keep=["received", "id"])
     return _append(spark, "people_small_names", rows, output)
 
 
@@ -128,7 +126,7 @@ HIGH_INCOME_SQL = f"SELECT * FROM ({PEOPLE_SQL}) WHERE salary > 80000"
 def high_income_people(spark: SparkSession, data_dir: str, threshold: int = SALARY_THRESHOLD,
                        output: str | None = None) -> DataFrame:
     """People whose salary exceeds ``threshold``."""
-    rows = _valid(spark, data_dir).where(F.col("salary") > threshold).select(
+    rows = keep_above(_valid(spark, data_dir), "salary", threshold).select(
         "received", *PERSON_FIELDS)
     return _append(spark, "high_income_people", rows, output)
 
