@@ -7,7 +7,6 @@ Items are compared as exact text and a NULL item is a group of its own.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -354,36 +353,19 @@ def running_item_totals(stream: DataFrame) -> DataFrame:
                                       F.sum("quantity").alias("total_qty"))
 
 
-def resume_item_totals_after_stop(spark: SparkSession, data_dir: str,
-                                  output: str | None = None,
-                                  files_per_trigger: int = 1) -> DataFrame:
-    """Running totals per item that survive a stop and a restart.
+def item_totals_catch_up(spark: SparkSession, source: str, result: str, checkpoint: str,
+                         files_per_trigger: int = 1) -> None:
+    """One catch-up run of the running per-item totals over a watched folder of
+    purchase files, a bounded number of files per batch.
 
-    Purchases arrive as daily files. The job catches up on the first half of the
-    days, stops, and is restarted on the same checkpoint after the remaining days
-    arrive; the restarted run reads only the new files, and the result table ends
+    Run it again on the same checkpoint after more files arrive (or after a stop or
+    a failure): it reads only files it has not committed, and the result table ends
     equal to an unbroken run.
     """
-    paths = job_paths(spark, "resume_item_totals_after_stop", output)
-    purchases = read_table(spark, table_path(data_dir, "purchases"))
-    span = purchases.agg(F.min("received").alias("lo"), F.max("received").alias("hi")).first()
-    middle = span.lo + (span.hi - span.lo) / 2 if span.lo else dt.datetime(1970, 1, 1)
-    arrivals = paths.side("arrivals")
-    schema = purchases.schema
-
-    def catch_up() -> None:
-        stream = (spark.readStream.schema(schema)
-                  .option("maxFilesPerTrigger", str(files_per_trigger)).parquet(arrivals))
-        replace_table_each_batch(running_item_totals(stream), paths.result, paths.checkpoint)
-
-    before = F.col("received") < F.lit(middle)
-    stage_by_time(purchases.where(before), arrivals, "received", DAY)
-    catch_up()
-    (purchases.where(~before)
-     .withColumn("bucket", F.date_format(floor_time("received", DAY), "yyyyMMddHHmmss"))
-     .write.mode("append").partitionBy("bucket").parquet(arrivals))
-    catch_up()
-    return spark.read.parquet(paths.result)
+    schema = read_table(spark, source).schema
+    stream = (spark.readStream.schema(schema)
+              .option("maxFilesPerTrigger", str(files_per_trigger)).parquet(source))
+    replace_table_each_batch(running_item_totals(stream), result, checkpoint)
 
 
 def purchases_backfill_stream(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -74,8 +74,6 @@ CASES = {
                                     purchases.WATERMARK_PROGRESS_SQL),
     "item_totals_update_changes": (purchases.item_totals_update_changes,
                                    purchases.UPDATE_CHANGES_SQL),
-    "resume_item_totals_after_stop": (purchases.resume_item_totals_after_stop,
-                                      purchases.ITEM_TOTALS_SQL),
     "purchases_backfill_stream": (purchases.purchases_backfill_stream,
                                   purchases.ALL_PURCHASES_SQL),
     "purchases_dedup": (purchases.purchases_dedup, purchases.DISTINCT_PURCHASES_SQL),

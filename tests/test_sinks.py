@@ -81,3 +81,20 @@ def test_published_messages(spark, tables):
     as_json = {r.value for r in cars.kafka_publish_car_json(spark, data).collect()}
     assert as_json == {'{"Name":"ølund gt","Year":"1980-01-01"}',
                        '{"Name":"café","Year":"1980-01-01","Origin":"Europe"}'}
+
+
+def test_item_totals_catch_up_resumes_where_it_stopped(spark, tmp_path):
+    from flowlane.plans.purchases import item_totals_catch_up
+
+    schema = "id string, time timestamp, item string, quantity int, received timestamp"
+    t = dt.datetime(2026, 3, 2)
+    source, out, checkpoint = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    first = [("a", t, "Lamp", 2, t), ("b", t, None, None, t), ("c", t, "Lamp", None, t)]
+    second = [("d", t, "Lamp", 5, t), ("e", t, "Tea", 1, t), ("e", t, "Tea", 1, t)]
+    spark.createDataFrame(first, schema).write.parquet(source)
+    item_totals_catch_up(spark, source, out, checkpoint)
+    item_totals_catch_up(spark, source, out, checkpoint)
+    spark.createDataFrame(second, schema).write.mode("append").parquet(source)
+    item_totals_catch_up(spark, source, out, checkpoint)
+    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert got == {("Lamp", 3, 7), (None, 1, None), ("Tea", 2, 2)}
