@@ -387,13 +387,21 @@ def purchases_backfill_stream(spark: SparkSession, data_dir: str, output: str |
 
 def purchases_dedup(spark: SparkSession, data_dir: str, output: str | None = None,
                     delay: str = "1 hour") -> DataFrame:
-    """Drop re-delivered copies: one row per purchase id. Seen ids are kept in state
-    until the arrival-time watermark passes them."""
+    """Drop re-delivered copies: one row per purchase id.
+
+    Copies are identical, so rows are grouped by (id, received) with a watermark on
+    ``received``: the partial aggregation collapses copies inside each input task
+    before the shuffle (a purchase delivered very many times costs one row per task,
+    not a hot partition), and the state of an id is released once the watermark
+    passes its arrival. Update-mode changes are merged by id into the result table.
+    """
     paths = job_paths(spark, "purchases_dedup", output)
-    unique = (_purchases(spark, data_dir).withWatermark("received", delay)
-              .dropDuplicatesWithinWatermark(["id"]))
-    append_to_table(unique, paths.result, paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    stream = _purchases(spark, data_dir).withWatermark("received", delay)
+    unique = stream.groupBy("id", "received").agg(
+        *[F.any_value(c).alias(c) for c in ("time", "item", "quantity")])
+    table = KeyedTable(spark, paths.result, ["id"])
+    table.merge_updates(unique, paths.checkpoint)
+    return table.read().select(*PURCHASE_COLUMNS)
 
 
 # Rows and quantity per (day, item) (DuckDB, over table purchases).
