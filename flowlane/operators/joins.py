@@ -32,8 +32,8 @@ def players_with_bands(players: DataFrame, bands: DataFrame, how: str = "inner",
     ``how`` is any Spark join type. A NULL band never matches. Semi and anti joins
     return only player columns; the others add band_name, hometown and year.
 
-    With ``salt_buckets`` > 1 each player is sent to one of that many buckets (by a
-    hash of its id) and each band is copied into all of them, so one band with a
+    With ``salt_buckets`` > 1 each player row is sent to one of that many buckets and
+    each band is copied into all of them, so one band with a
     large share of the players is split over several tasks. Use it where Spark cannot
     split skew itself (stream-stream joins); the band side grows by that factor.
     """
@@ -41,9 +41,7 @@ def players_with_bands(players: DataFrame, bands: DataFrame, how: str = "inner",
     b = renamed(bands, BAND_COLUMNS, extra=[F.col("id").alias("band_id")])
     cond = p["band"] == b["band_id"]
     if salt_buckets > 1:
-        p = p.withColumn("_salt", F.pmod(F.xxhash64("player_id"), F.lit(salt_buckets)))
-        salts = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
-        b = b.withColumn("_band_salt", F.explode(salts))
+        p, b = spread(p, "_salt", salt_buckets), replicate(b, "_band_salt", salt_buckets)
         cond = (p["band"] == b["band_id"]) & (p["_salt"] == b["_band_salt"])
     joined = p.join(b, cond, how)
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
@@ -51,13 +49,30 @@ def players_with_bands(players: DataFrame, bands: DataFrame, how: str = "inner",
     return joined.drop("band_id", "_salt", "_band_salt")
 
 
+def spread(df: DataFrame, salt_col: str, buckets: int, seed: int = 17) -> DataFrame:
+    """Give each row one of ``buckets`` salt values at random, so even exact copies of
+    a row are spread. The generator is seeded per input partition, so a re-run batch,
+    which reads the same input in the same order, draws the same salts."""
+    return df.withColumn(salt_col, F.floor(F.rand(seed) * buckets).cast("bigint"))
+
+
+def replicate(df: DataFrame, salt_col: str, buckets: int) -> DataFrame:
+    """Copy each row into every salt value 0 .. ``buckets`` - 1."""
+    salts = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
+    return df.withColumn(salt_col, F.explode(salts))
+
+
 def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                        left_time: str, right_time: str, bound_seconds: int,
-                       left_delay: str, right_delay: str) -> DataFrame:
+                       left_delay: str, right_delay: str, salt_buckets: int = 1,
+                       ) -> DataFrame:
     """Left outer join of two streams on a key and |right_time - left_time| <= bound.
 
     Both sides get watermarks; state older than the bound plus the delay is dropped,
-    and a left row without a match is emitted once the watermark passes it.
+    and a left row without a match is emitted once the watermark passes it. With
+    ``salt_buckets`` > 1 left rows are spread over that many buckets and right rows
+    copied into each, so a hot key is split over several tasks (the right side's
+    state grows by that factor). Salt columns are not returned.
     """
     lw = left.withWatermark(left_time, left_delay)
     rw = right.withWatermark(right_time, right_delay)
@@ -65,4 +80,9 @@ def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_k
     cond: Column = ((lw[left_key] == rw[right_key])
                     & (rw[right_time] >= lw[left_time] - bound)
                     & (rw[right_time] <= lw[left_time] + bound))
-    return lw.join(rw, cond, "left_outer")
+    if salt_buckets > 1:
+        lw, rw = spread(lw, "_salt", salt_buckets), replicate(rw, "_right_salt", salt_buckets)
+        cond = ((lw[left_key] == rw[right_key]) & (lw["_salt"] == rw["_right_salt"])
+                & (rw[right_time] >= lw[left_time] - bound)
+                & (rw[right_time] <= lw[left_time] + bound))
+    return lw.join(rw, cond, "left_outer").drop("_salt", "_right_salt")

@@ -324,11 +324,13 @@ def kafka_powerful_cars_by_origin(spark: SparkSession, data_dir: str,
 
 
 def listing_message_matches(cars: DataFrame, messages: DataFrame, bound_s: int = HOUR,
-                            delay: str = "10 minutes") -> DataFrame:
+                            delay: str = "10 minutes", salt_buckets: int = 8) -> DataFrame:
     """Left outer join of listings with car messages of the same name within
     ``bound_s`` of the listing's arrival, both streams watermarked by ``delay``.
 
-    ``cars`` needs Name, received, Horsepower; ``messages`` Kafka's row schema.
+    ``cars`` needs Name, received, Horsepower; ``messages`` Kafka's row schema. Names
+    are skewed, so listings are salted over ``salt_buckets`` (see
+    ``interval_left_join``).
     """
     listing = cars.select("Name", "received", "Horsepower")
     msgs = (messages.where(F.col("topic") == "cars")
@@ -337,7 +339,7 @@ def listing_message_matches(cars: DataFrame, messages: DataFrame, bound_s: int =
                     F.col("offset").alias("msg_offset"),
                     F.col("timestamp").alias("msg_timestamp")))
     joined = interval_left_join(listing, msgs, "Name", "msg_name", "received",
-                                "msg_timestamp", bound_s, delay, delay)
+                                "msg_timestamp", bound_s, delay, delay, salt_buckets)
     return joined.select("Name", "received", "Horsepower", "msg_partition", "msg_offset",
                          "msg_timestamp")
 
