@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,6 +115,33 @@ def parse_quote_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
                         F.coalesce(corrupt, F.lit(False)).alias("is_corrupt"))
 
 
+def number_lines(lines: DataFrame, file_col: str = "source_path",
+                 block_col: str = "source_block_start", line_col: str = "line_no",
+                 ) -> DataFrame:
+    """Number the lines of text files exactly (1-based), without reading any file
+    whole.
+
+    ``lines`` are rows of a text source, straight from the scan, with each line's
+    file and the start of its input split (see ``sources.text_files``); the source
+    reads each split's lines in order and gives every line to exactly one split.
+    Lines are counted per split, the counts of earlier splits of the same file are
+    added up (one row per split), and each split numbers its own lines in read
+    order, so no group is larger than one split. Works on tables (and on each batch
+    of a stream inside ``foreachBatch``).
+    """
+    ordered = lines.withColumn("_read_order", F.monotonically_increasing_id())
+    splits = ordered.groupBy(file_col, block_col).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(file_col).orderBy(block_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select(file_col, block_col,
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_split = Window.partitionBy(file_col, block_col).orderBy("_read_order")
+    return (ordered.join(offsets, [file_col, block_col])
+            .withColumn(line_col, (F.col("_offset") + F.row_number().over(in_split))
+                        .cast("int"))
+            .drop("_read_order", "_offset"))
+
+
 def explode_file_lines(files: DataFrame, text_col: str = "value",
                        keep: Sequence[str] = ("file_name",)) -> DataFrame:
     """Whole-file text to one row per line with its 1-based ``line_no``.

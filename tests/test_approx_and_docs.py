@@ -77,8 +77,8 @@ def test_new_quote_files_only(spark, tmp_path):
                    encoding="utf-8")
     os.utime(old, (1_700_000_000, 1_700_000_000))
     os.utime(new, (1_800_000_000, 1_800_000_000))
-    files = text_files(spark, str(folder), stream=True, whole_files=True).withColumnRenamed(
-        "source_file", "file_name")
+    files = text_files(spark, str(folder), stream=True).withColumn("file_name",
+                                                                   F.col("source_file"))
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
     stocks.new_quote_files_job(files, out, checkpoint)
     got = [tuple(r) for r in stocks.read_quote_text(spark, out).collect()]

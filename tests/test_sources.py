@@ -47,3 +47,24 @@ def test_stream_table_reads_a_single_file_or_a_folder(spark, tmp_path, data_root
     spark.range(5).write.parquet(str(tmp_path / "folder"))
     folder = stream_table(spark, str(tmp_path / "folder"))
     assert run_to_table(spark, folder, tmp_path / "second").count() == 5
+
+
+def test_line_numbers_are_exact_across_many_splits(spark, tmp_path):
+    from flowlane.operators.records import number_lines
+
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
+    lines[5] = ""
+    (folder / "a.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (folder / "b.txt").write_text("only\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = text_files(spark, str(folder), stream=False)
+        assert df.rdd.getNumPartitions() > 10
+        got = number_lines(df).select("source_file", "line_no", "value").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = sorted((r.source_file, r.line_no, r.value) for r in got)
+    expected = sorted([("a.txt", i + 1, v) for i, v in enumerate(lines)] + [("b.txt", 1, "only")])
+    assert by_file == expected
