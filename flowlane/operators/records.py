@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from flowlane.functions.time import epoch_millis_to_timestamp, iso_date, month_name_date
 
@@ -51,16 +51,52 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(t).isNotNull() & t.rlike(r"\}\s*$"), F.lit(False))
 
 
+def _read_schema(target: StructType) -> StructType:
+    # String fields are read as VARIANT first, so their JSON type can be checked.
+    return StructType([StructField(f.name, VariantType() if isinstance(f.dataType, StringType)
+                                   else f.dataType, f.nullable) for f in target.fields])
+
+
+def _typed_fields(parsed: Column, whole: Column, target: StructType) -> list[Column]:
+    fields = []
+    for f in target.fields:
+        value = parsed[f.name]
+        if isinstance(f.dataType, StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING",
+                           F.variant_get(value, "$", "string"))
+        fields.append(F.when(whole, value).cast(f.dataType).alias(f.name))
+    return fields
+
+
+def _as_struct_type(schema: str | StructType) -> StructType:
+    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+
+
 def parse_json_fields(text: Column | str, schema: str | StructType) -> Column:
     """JSON text to a struct of ``schema``'s fields.
 
     Field names are case-sensitive and other fields are ignored; a field missing,
-    JSON null or of the wrong type is NULL on its own, and text that is not one
-    whole JSON object gives a struct of NULLs.
+    JSON null or of the wrong type is NULL on its own (a string field takes only a
+    JSON string, not the text of a number or object), and text that is not one
+    whole JSON object gives a struct of NULLs. For whole tables use ``json_fields``,
+    which parses each text once.
     """
     t = _col(text)
-    parsed = F.from_json(t, schema)
-    return F.when(is_json_object(t), parsed).otherwise(F.from_json(F.lit("{}"), schema))
+    target = _as_struct_type(schema)
+    return F.struct(*_typed_fields(F.from_json(t, _read_schema(target)), is_json_object(t),
+                                   target))
+
+
+def json_fields(df: DataFrame, text: Column | str, schema: str | StructType,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` plus ``schema``'s fields parsed from JSON text, with the rules of
+    ``parse_json_fields``. The text is parsed once, in a projection of its own, and
+    the typed fields are read from that parse."""
+    t = _col(text)
+    target = _as_struct_type(schema)
+    staged = df.select(*keep, F.from_json(t, _read_schema(target)).alias("_json"),
+                       is_json_object(t).alias("_whole"))
+    return staged.select(*keep, *_typed_fields(F.col("_json"), F.col("_whole"), target))
 
 
 # ---------------------------------------------------------------- person records
@@ -187,8 +223,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def parse_car_values(messages: DataFrame, schema: str | StructType = CAR_SCHEMA,
                      keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Car messages: the value (UTF-8 JSON) parsed against the car fields."""
-    car = parse_json_fields(F.col("value").cast("string"), schema)
-    return messages.select(*keep, car.alias("car")).select(*keep, "car.*")
+    return json_fields(messages, F.col("value").cast("string"), schema, keep)
 
 
 def keyed_by_upper(df: DataFrame, key_source: str, value_source: str) -> DataFrame:

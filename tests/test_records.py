@@ -64,14 +64,15 @@ def test_json_fields_are_null_alone_or_all_null(spark):
         '{"Name": "d"} trailing',
         '{"name": "lower-case field"}',
         '{"Name": "\\u00f8lund", "Horsepower": 150}',
+        '{"Name": 5, "Horsepower": 150.0, "Year": true}',   # wrong types, each NULL
     ]
     df = spark.createDataFrame([(v,) for v in values], "value string")
     rows = df.select(parse_json_fields("value", CAR_SCHEMA).alias("c")).select("c.*").collect()
     assert [(r.Name, r.Horsepower, r.Year) for r in rows] == [
         ("a", None, "1984-01-01"), (None, None, None), (None, None, None), (None, None, None),
-        (None, None, None), (None, None, None), ("ølund", 150, None)]
+        (None, None, None), (None, None, None), ("ølund", 150, None), (None, None, None)]
     assert [r[0] for r in df.select(is_json_object("value")).collect()] == [
-        True, False, False, False, False, True, True]
+        True, False, False, False, False, True, True, True]
 
 
 def test_keyed_json_omits_null_fields_and_keeps_text(spark):
