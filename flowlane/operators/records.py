@@ -88,15 +88,18 @@ def parse_json_fields(text: Column | str, schema: str | StructType) -> Column:
 
 
 def json_fields(df: DataFrame, text: Column | str, schema: str | StructType,
-                keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = (), valid_col: str | None = None) -> DataFrame:
     """``keep`` plus ``schema``'s fields parsed from JSON text, with the rules of
-    ``parse_json_fields``. The text is parsed once, in a projection of its own, and
-    the typed fields are read from that parse."""
+    ``parse_json_fields``, and ``valid_col`` (when named): whether the text is one
+    whole JSON object. The text is parsed once, in a projection of its own, and the
+    typed fields are read from that parse."""
     t = _col(text)
     target = _as_struct_type(schema)
     staged = df.select(*keep, F.from_json(t, _read_schema(target)).alias("_json"),
                        is_json_object(t).alias("_whole"))
-    return staged.select(*keep, *_typed_fields(F.col("_json"), F.col("_whole"), target))
+    valid = [F.col("_whole").alias(valid_col)] if valid_col else []
+    return staged.select(*keep, *valid,
+                         *_typed_fields(F.col("_json"), F.col("_whole"), target))
 
 
 # ---------------------------------------------------------------- person records

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.operators.records import is_json_object
+from flowlane.operators.records import json_fields
 from flowlane.operators.transforms import first_rows
 from flowlane.plans.common import job_paths
 from flowlane.sources.files import json_lines_inferred
@@ -21,13 +21,10 @@ STORED_DDL = "_id STRING, name STRING, age BIGINT, city STRING"
 
 
 def parse_member_docs(docs: DataFrame, value_col: str = "value") -> DataFrame:
-    """Documents with ``name``, ``age`` (only when a JSON integer) and ``city``, plus
-    ``is_document`` (the value is one whole JSON object)."""
-    value = F.col(value_col)
-    doc = F.from_json(value, MEMBER_DDL)
-    return docs.select("*", is_json_object(value).alias("is_document"),
-                       doc["name"].alias("name"), doc["age"].alias("age"),
-                       doc["city"].alias("city"))
+    """Documents with ``name`` and ``city`` (JSON strings only), ``age`` (only when a
+    JSON integer), plus ``is_document`` (the value is one whole JSON object)."""
+    return json_fields(docs, F.col(value_col), MEMBER_DDL, keep=docs.columns,
+                       valid_col="is_document")
 
 
 def store_member_docs(spark: SparkSession, docs: DataFrame, store: str, rejects: str,
@@ -66,10 +63,12 @@ def member_docs_store(spark: SparkSession, data_dir: str,
 
 MEMBER_DOCS_FIRST_SQL = """
 WITH d AS (
-  SELECT json_extract_string(value, '$.name') AS name,
+  SELECT CASE WHEN json_type(value, '$.name') = 'VARCHAR'
+              THEN json_extract_string(value, '$.name') END AS name,
          CASE WHEN json_type(value, '$.age') IN ('UBIGINT', 'BIGINT')
               THEN TRY_CAST(json_extract(value, '$.age') AS BIGINT) END AS age,
-         json_extract_string(value, '$.city') AS city
+         CASE WHEN json_type(value, '$.city') = 'VARCHAR'
+              THEN json_extract_string(value, '$.city') END AS city
   FROM member_docs WHERE json_valid(value) AND json_type(value) = 'OBJECT')
 SELECT name, age, city FROM d ORDER BY name, age NULLS FIRST LIMIT 5
 """
