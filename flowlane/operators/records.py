@@ -102,6 +102,27 @@ def json_fields(df: DataFrame, text: Column | str, schema: str | StructType,
                          *_typed_fields(F.col("_json"), F.col("_whole"), target))
 
 
+def handle_invalid(df: DataFrame, valid_col: str, on_error: str = "drop",
+                   fields: Sequence[str] = (), message: str = "invalid record") -> DataFrame:
+    """Apply a bad-record policy to parsed rows flagged by ``valid_col``.
+
+    ``drop`` keeps only valid rows; ``null`` keeps every row but sets ``fields`` to
+    NULL on invalid ones; ``fail`` stops the job at the first invalid row (raised in
+    the JVM, with ``message``); ``keep`` returns the rows unchanged.
+    """
+    valid = F.col(valid_col)
+    if on_error == "drop":
+        return df.where(valid)
+    if on_error == "null":
+        return df.select(*[F.when(valid, F.col(c)).alias(c) if c in fields else F.col(c)
+                           for c in df.columns])
+    if on_error == "fail":
+        return df.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(F.lit(message))))
+    if on_error == "keep":
+        return df
+    raise ValueError(f"unknown on_error policy: {on_error}")
+
+
 # ---------------------------------------------------------------- person records
 
 def parse_person_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

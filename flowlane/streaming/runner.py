@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 CATCH_UP = {"availableNow": True}
+# Judge late rows by the watermark of all earlier batches (not the one before those),
+# the rule for streams with one stateful operator that must drop late rows promptly.
+STRICT_WATERMARKS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from flowlane.operators.records import parse_epoch_events
+from flowlane.streaming.runner import STRICT_WATERMARKS
 from flowlane.plans import colors, purchases
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -37,7 +38,8 @@ def test_watermark_trace_replay(spark, tables):
 def test_watermark_trace_through_a_real_stream(spark, tmp_path):
     # One file per arrival batch, each run to completion before the next arrives.
     source, out, checkpoint = tmp_path / "in", tmp_path / "out", tmp_path / "cp"
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    for key, value in STRICT_WATERMARKS.items():
+        spark.conf.set(key, value)
     try:
         for step, events in enumerate(TRACE):
             rows = [(seconds(1000 + 2 * step), f"{t * 1000}, {c}") for t, c in events]
@@ -51,7 +53,8 @@ def test_watermark_trace_through_a_real_stream(spark, tmp_path):
                  .trigger(availableNow=True).start())
             q.awaitTermination()
     finally:
-        spark.conf.unset("spark.sql.streaming.statefulOperator.allowMultiple")
+        for key in STRICT_WATERMARKS:
+            spark.conf.unset(key)
     assert as_set(spark.read.parquet(str(out)).collect()) == EXPECTED
 
 

@@ -109,3 +109,18 @@ def test_parsers_stay_in_the_jvm(spark, data_root):
     plan = (plan_text(people.select("id", "birthDate", "is_valid"))
             + plan_text(quotes.select("company", F.col("price"), "is_valid")))
     assert "EvalPython" not in plan and "codegen id" in plan
+
+
+def test_bad_record_policies(spark):
+    import pytest
+
+    from flowlane.operators.records import handle_invalid
+
+    lines = ["1:Ada:Mei:Lovelace:F:1990-01-31:123:5", "broken"]
+    df = parse_person_lines(spark.createDataFrame([(v,) for v in lines], "value string"))
+    assert handle_invalid(df, "is_valid", "drop").count() == 1
+    nulled = handle_invalid(df, "is_valid", "null", fields=["id"]).select("id").collect()
+    assert [r.id for r in nulled] == [1, None]
+    assert handle_invalid(df, "is_valid", "keep").count() == 2
+    with pytest.raises(Exception, match="bad person line"):
+        handle_invalid(df, "is_valid", "fail", message="bad person line").collect()

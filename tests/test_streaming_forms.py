@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from flowlane.streaming.runner import STRICT_WATERMARKS
 from flowlane.plans import purchases
 
 SCHEMA = "id string, time timestamp, item string, quantity int, received timestamp"
@@ -45,9 +46,11 @@ def run_batches(spark, tmp_path, build, mode, handler=None):
 
 @pytest.fixture
 def strict_watermarks(spark):
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    for key, value in STRICT_WATERMARKS.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset("spark.sql.streaming.statefulOperator.allowMultiple")
+    for key in STRICT_WATERMARKS:
+        spark.conf.unset(key)
 
 
 def test_watermarked_daily_totals_stream_equals_replay(spark, tmp_path, tables,
