@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlane.functions.time import completed_years
-from flowlane.operators.records import PERSON_FIELDS, parse_person_lines
+from flowlane.operators.records import PERSON_FIELDS, handle_invalid, parse_person_lines
 from flowlane.operators.transforms import keep_above, stack_columns
 from flowlane.plans.common import job_paths
 from flowlane.plans.lines import arrival_window_aggregate
@@ -67,14 +67,22 @@ FROM ({PEOPLE_PARSED_SQL}) WHERE ok
 """
 
 
-def people_lines_parse(spark: SparkSession, data_dir: str,
+def people_lines_parse(spark: SparkSession, data_dir: str, on_error: str = "quarantine",
                        output: str | None = None) -> DataFrame:
-    """Typed person rows; lines that do not parse go, with their raw text, to a
-    quarantine table beside the result instead of failing the job."""
+    """Typed person rows. With ``on_error="quarantine"`` lines that do not parse go,
+    with their raw text, to a quarantine table beside the result instead of failing
+    the job; ``drop``, ``null`` (keep the line, fields NULL) and ``fail`` are the other
+    policies (see ``operators.records.handle_invalid``)."""
     paths = job_paths(spark, "people_lines_parse", output)
     quarantine = paths.side("quarantine")
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
+        if on_error != "quarantine":
+            kept = handle_invalid(batch, "is_valid", on_error, fields=PERSON_FIELDS,
+                                  message="person line does not parse")
+            kept.select("received", *PERSON_FIELDS).write.mode("overwrite").parquet(
+                f"{paths.result}/batch_id={batch_id}")
+            return
         batch.persist()
         try:
             (batch.where("is_valid").select("received", *PERSON_FIELDS)

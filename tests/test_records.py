@@ -124,3 +124,21 @@ def test_bad_record_policies(spark):
     assert handle_invalid(df, "is_valid", "keep").count() == 2
     with pytest.raises(Exception, match="bad person line"):
         handle_invalid(df, "is_valid", "fail", message="bad person line").collect()
+
+
+def test_parse_jobs_take_a_bad_record_policy(spark, tables):
+    import pytest
+
+    from flowlane.plans import people, stocks
+
+    data = tables("stock_lines", [("f.csv", dt.datetime(2026, 3, 2), 1, "A,Mar 3 2004,1.5"),
+                                  ("f.csv", dt.datetime(2026, 3, 2), 2, "symbol,date,price")],
+                  "file_name string, modified timestamp, line_no int, value string")
+    assert stocks.stock_lines_parse(spark, data).count() == 1
+    nulled = stocks.stock_lines_parse(spark, data, on_error="null").orderBy("line_no").collect()
+    assert [(r.line_no, r.company) for r in nulled] == [(1, "A"), (2, None)]
+    with pytest.raises(Exception, match="quote line does not parse"):
+        stocks.stock_lines_parse(spark, data, on_error="fail")
+    lines = tables("people_lines", [(dt.datetime(2026, 3, 2), "x")],
+                   "received timestamp, value string")
+    assert people.people_lines_parse(spark, lines, on_error="drop").count() == 0
