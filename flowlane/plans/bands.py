@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowlane.operators.aggregates import count_by
 from flowlane.operators.joins import players_with_bands
 from flowlane.plans.common import job_paths
+from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import append_to_table, write_each_batch
 
@@ -66,7 +67,8 @@ def players_bands_static_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stream_with_table(spark: SparkSession, data_dir: str, job: str, how: str,
                        output: str | None) -> DataFrame:
     paths = job_paths(spark, job, output)
-    players = stream_table(spark, table_path(data_dir, "guitar_players"))
+    players = stream_table(spark, table_path(data_dir, "guitar_players"),
+                           schema=schemas.GUITAR_PLAYERS)
     bands = read_table(spark, table_path(data_dir, "bands"))
     append_to_table(players_with_bands(players, bands, how), paths.result, paths.checkpoint)
     return spark.read.parquet(paths.result)
@@ -102,8 +104,9 @@ def players_bands_stream_join(spark: SparkSession, data_dir: str,
     arrive in different batches still meet; each match is emitted once. Players are
     salted over ``salt_buckets`` so a band with many players does not load one task."""
     paths = job_paths(spark, "players_bands_stream_join", output)
-    players = stream_table(spark, table_path(data_dir, "guitar_players"))
-    bands = stream_table(spark, table_path(data_dir, "bands"))
+    players = stream_table(spark, table_path(data_dir, "guitar_players"),
+                           schema=schemas.GUITAR_PLAYERS)
+    bands = stream_table(spark, table_path(data_dir, "bands"), schema=schemas.BANDS)
     append_to_table(players_with_bands(players, bands, "inner", salt_buckets), paths.result,
                     paths.checkpoint)
     return spark.read.parquet(paths.result)
@@ -118,7 +121,8 @@ def band_player_counts(spark: SparkSession, data_dir: str,
     not player rows.
     """
     paths = job_paths(spark, "band_player_counts", output)
-    players = stream_table(spark, table_path(data_dir, "guitar_players"))
+    players = stream_table(spark, table_path(data_dir, "guitar_players"),
+                           schema=schemas.GUITAR_PLAYERS)
     bands = read_table(spark, table_path(data_dir, "bands"))
     counts = count_by(players.where(F.col("band").isNotNull()), ["band"], "players")
 

@@ -18,6 +18,7 @@ from flowlane.operators.joins import interval_left_join
 from flowlane.operators.records import CAR_FIELDS, keyed_by_upper, keyed_json, parse_car_values
 from flowlane.operators.transforms import above
 from flowlane.plans.common import HOUR, job_paths
+from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming import sinks
 from flowlane.streaming.sinks import (
@@ -37,7 +38,7 @@ POWER_THRESHOLD = 140
 
 
 def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "cars"))
+    return stream_table(spark, table_path(data_dir, "cars"), schema=schemas.CARS)
 
 
 def powerful(horsepower: Column, threshold: int = POWER_THRESHOLD) -> Column:
@@ -288,7 +289,7 @@ FROM cars
 
 
 def _car_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = stream_table(spark, table_path(data_dir, "messages"))
+    messages = stream_table(spark, table_path(data_dir, "messages"), schema=schemas.MESSAGES)
     return messages.where(F.col("topic") == "cars")
 
 

@@ -14,6 +14,7 @@ from flowlane.operators.lateness import (
 )
 from flowlane.operators.records import parse_epoch_events
 from flowlane.plans.common import job_paths
+from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import replace_table_each_batch
 
@@ -77,7 +78,8 @@ def color_counts_complete(spark: SparkSession, data_dir: str,
                           output: str | None = None) -> DataFrame:
     """Events per color per 2-second window over the whole stream, late ones too."""
     paths = job_paths(spark, "color_counts_complete", output)
-    events = parse_epoch_events(stream_table(spark, table_path(data_dir, "color_lines")))
+    events = parse_epoch_events(stream_table(spark, table_path(data_dir, "color_lines"),
+                                                 schema=schemas.TEXT_LINES))
     w = F.window("created", f"{WINDOW_SECONDS} seconds")
     counts = (events.groupBy(w.alias("w"), "color").agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("w.start").alias("window_start"),

@@ -20,6 +20,7 @@ from flowlane.functions.time import floor_time
 from flowlane.operators.aggregates import aggregate_column, count_by, count_rows
 from flowlane.operators.transforms import keep_short, token_rows, word_rows
 from flowlane.plans.common import HOUR, job_paths
+from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import (
     KeyedTable,
@@ -34,7 +35,7 @@ ARRIVAL_DELAY = "10 minutes"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "typed_lines"))
+    return stream_table(spark, table_path(data_dir, "typed_lines"), schema=schemas.TEXT_LINES)
 
 
 def arrival_window_aggregate(spark: SparkSession, stream: DataFrame, seconds: int,

@@ -18,6 +18,7 @@ from flowlane.operators.records import PERSON_FIELDS, handle_invalid, parse_pers
 from flowlane.operators.transforms import keep_above, stack_columns
 from flowlane.plans.common import job_paths
 from flowlane.plans.lines import arrival_window_aggregate
+from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import append_to_table, write_batches_by_time, write_each_batch
 
@@ -28,7 +29,8 @@ PERSON_DDL = ("id INT, firstName STRING, middleName STRING, lastName STRING, gen
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_person_lines(stream_table(spark, table_path(data_dir, "people_lines")))
+    return parse_person_lines(stream_table(spark, table_path(data_dir, "people_lines"),
+                                           schema=schemas.TEXT_LINES))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from flowlane.operators.windows import (
     windows_from_slide_sums,
 )
 from flowlane.plans.common import DAY, HOUR, MINUTE, job_paths
+from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stage_by_time, stream_table, table_path
 from flowlane.streaming.sinks import (
     KeyedTable,
@@ -39,7 +40,7 @@ PURCHASE_COLUMNS = ["id", "time", "item", "quantity", "received"]
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "purchases"))
+    return stream_table(spark, table_path(data_dir, "purchases"), schema=schemas.PURCHASES)
 
 
 # ------------------------------------------------------------- windowed totals
@@ -110,7 +111,7 @@ def leaderboard_job(spark: SparkSession, input_path: str, output_path: str,
     """Quantity per item per window, delivered sorted by window start and then by
     quantity descending (NULL last), as a result table at ``output_path``."""
     paths = job_paths(spark, "leaderboard", output_path)
-    stream = stream_table(spark, input_path)
+    stream = stream_table(spark, input_path, schema=schemas.PURCHASES)
     order = leaderboard_order("total_qty")
     if slide_s == length_s:
         totals = window_sums(stream, "time", "quantity", "total_qty", length_s,
