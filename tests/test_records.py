@@ -142,3 +142,15 @@ def test_parse_jobs_take_a_bad_record_policy(spark, tables):
     lines = tables("people_lines", [(dt.datetime(2026, 3, 2), "x")],
                    "received timestamp, value string")
     assert people.people_lines_parse(spark, lines, on_error="drop").count() == 0
+
+
+def test_decoded_messages_keep_null_keys_and_text(spark):
+    from flowlane.operators.records import decode_messages
+
+    ts = dt.datetime(2026, 3, 2)
+    rows = [(None, "smörgåsbord naïve".encode(), "lines", 0, 7, ts, 0),
+            ("d'arbo".encode(), b'{"Name": "d\'arbo"}', "cars", 1, 3, ts, 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                     "offset bigint, timestamp timestamp, timestampType int")
+    got = [(r.key, r.value) for r in decode_messages(df).collect()]
+    assert got == [(None, "smörgåsbord naïve"), ("d'arbo", '{"Name": "d\'arbo"}')]
