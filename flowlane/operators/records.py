@@ -79,7 +79,7 @@ def parse_json_fields(text: Column | str, schema: str | StructType) -> Column:
     JSON null or of the wrong type is NULL on its own (a string field takes only a
     JSON string, not the text of a number or object), and text that is not one
     whole JSON object gives a struct of NULLs. For whole tables use ``json_fields``,
-    which parses each text once.
+    which parses each text for its fields only once.
     """
     t = _col(text)
     target = _as_struct_type(schema)
@@ -91,8 +91,9 @@ def json_fields(df: DataFrame, text: Column | str, schema: str | StructType,
                 keep: Sequence[str] = (), valid_col: str | None = None) -> DataFrame:
     """``keep`` plus ``schema``'s fields parsed from JSON text, with the rules of
     ``parse_json_fields``, and ``valid_col`` (when named): whether the text is one
-    whole JSON object. The text is parsed once, in a projection of its own, and the
-    typed fields are read from that parse."""
+    whole JSON object. The fields are parsed once, in a projection of its own, and
+    the typed fields are read from that parse; the object check reads the text
+    separately."""
     t = _col(text)
     target = _as_struct_type(schema)
     staged = df.select(*keep, F.from_json(t, _read_schema(target)).alias("_json"),
