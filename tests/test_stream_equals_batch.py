@@ -78,3 +78,26 @@ def test_processing_time_clock_counts_every_character(spark, tables):
     got = processing_time_char_counts(spark, data, clock=F.current_timestamp()).collect()
     assert sum(r.charCount for r in got) == sum(len(v) for _, v in lines())
     assert all(r.window_end.timestamp() - r.window_start.timestamp() == 10 for r in got)
+
+
+def test_backfill_batches_hold_one_arrival_day_each(spark, tmp_path):
+    from flowlane.functions.time import floor_time
+    from flowlane.sources.tables import stage_by_time
+    from flowlane.streaming.sinks import write_each_batch
+
+    schema = "id string, time timestamp, item string, quantity int, received timestamp"
+    t0 = dt.datetime(2026, 3, 2, 23, 59)
+    rows = [(f"p{i}", t0, "Lamp", 1, t0 + dt.timedelta(hours=7 * i)) for i in range(12)]
+    table = spark.createDataFrame(rows, schema)
+    stage_by_time(table, str(tmp_path / "staged"), "received", 86400)
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .parquet(str(tmp_path / "staged")))
+    days_per_batch = []
+
+    def inspect(batch, batch_id):
+        days = batch.select(floor_time("received", 86400).alias("d")).distinct().count()
+        days_per_batch.append((days, batch.count()))
+
+    write_each_batch(stream, str(tmp_path / "cp"), inspect)
+    assert all(days == 1 for days, _ in days_per_batch)
+    assert sum(n for _, n in days_per_batch) == 12
