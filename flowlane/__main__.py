@@ -2,6 +2,7 @@
 
     python -m flowlane list
     python -m flowlane run <job> <tables folder> [--output PATH] [--show N]
+        [--master URL] [--conf KEY=VALUE ...]
 
 With ``--output`` the result table is written there as Parquet; otherwise its first
 rows are shown. Under spark-submit, ship the package with ``--py-files`` and submit
@@ -24,6 +25,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result table here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show without --output")
     run.add_argument("--master", help="Spark master, e.g. local[*]")
+    run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                     help="Spark setting, e.g. spark.checkpoint.dir=hdfs:///checkpoints")
     args = parser.parse_args(argv)
 
     from flowlane.plans.registry import jobs
@@ -39,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from flowlane.session import build_session
 
-    spark = build_session(args.master)
+    settings = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session(args.master, extra=settings)
     result = registry[args.job](spark, args.tables)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
