@@ -11,14 +11,15 @@ def seconds(s):
     return EPOCH + dt.timedelta(seconds=s)
 
 
-# The watermark walkthrough: 2 s windows and delay; each step arrives in its own
-# 2-second arrival batch. Colors keep the space after the comma.
+# Events made up for these tests, as (event second, color), one list per 2-second arrival
+# batch. With a delay of 2 s the watermark stands at 101 for the second batch and the third,
+# at 108 for the next two and at 118 for the last. Late are the windows that end by then:
+# teal at 105 and ivory at 111. Windows that end by 118 are emitted.
 TRACE = [
-    [(7, "blue")], [(8, "green")], [(14, "blue")], [(9, "red")], [(15, "red"), (8, "blue")],
-    [(13, "green")], [(21, "green")], [(4, "purple")], [(17, "green")],
+    [(101, "teal"), (103, "amber")], [(102, "amber")], [(110, "ivory")],
+    [(105, "teal"), (109, "teal")], [(120, "amber")], [(111, "ivory"), (119, "ivory")],
 ]
-EXPECTED = {(6, " blue", 1), (8, " green", 1), (12, " green", 1), (14, " blue", 1),
-            (14, " red", 1)}
+EXPECTED = {(100, " teal", 1), (102, " amber", 2), (108, " teal", 1), (110, " ivory", 1)}
 
 
 def trace_lines():
@@ -60,14 +61,15 @@ def test_watermark_trace_through_a_real_stream(spark, tmp_path):
 
 def test_late_audit_marks_only_the_row_behind_the_watermark(spark, tables):
     base = dt.datetime(2026, 3, 2)
-    minutes = [1, 4, 11, 19, 8]
+    # Ten minutes of delay: 55 puts the watermark at 45, which only 40 misses.
+    minutes = [30, 24, 55, 47, 40, 61]
     rows = [(f"p{i}", base + dt.timedelta(minutes=m), "Lamp", 1,
              base + dt.timedelta(hours=i)) for i, m in enumerate(minutes)]
     data = tables("purchases", rows,
                   "id string, time timestamp, item string, quantity int, received timestamp")
     audit = {r.id: r for r in purchases.purchase_late_audit(spark, data).collect()}
-    assert [audit[f"p{i}"].late for i in range(5)] == [False, False, False, False, True]
-    assert audit["p4"].watermark == base + dt.timedelta(minutes=9)
+    assert [i for i in range(6) if audit[f"p{i}"].late] == [4]
+    assert audit["p4"].watermark == audit["p5"].watermark == base + dt.timedelta(minutes=45)
     assert audit["p0"].max_time_before is None and audit["p0"].watermark is None
 
 
