@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # English month abbreviations, the only month spellings a "MMM d yyyy" date may use.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_MONTH_NAME_DATE = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{1,2} [0-9]{4}$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MONTH_NAME_DATE = r"^(" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{1,2} [0-9]{4}\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Largest epoch milliseconds whose microseconds still fit a BIGINT.
 _MAX_EPOCH_MILLIS = 9223372036854775
 
@@ -51,7 +51,8 @@ def iso_date(c: Column | str) -> Column:
 def epoch_millis_to_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds (BIGINT) to TIMESTAMP; NULL when out of range."""
     millis = _col(c)
-    return F.when(F.abs(millis) <= _MAX_EPOCH_MILLIS, F.timestamp_millis(millis))
+    return F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS),
+                  F.timestamp_millis(millis))
 
 
 def completed_years(birth: Column | str, as_of: Column | str) -> Column:

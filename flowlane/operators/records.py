@@ -26,8 +26,10 @@ CAR_FIELDS = ["Name", "Miles_per_Gallon", "Cylinders", "Displacement", "Horsepow
 PERSON_FIELDS = ["id", "firstName", "middleName", "lastName", "gender", "birthDate", "ssn",
                  "salary"]
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,9 +48,14 @@ def plain_double(text: Column) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one whole JSON object (not truncated, not an array or a
-    scalar, nothing after the closing brace)."""
+    scalar, nothing beside it, and quoted with double quotes)."""
     t = _col(text)
-    return F.coalesce(F.json_object_keys(t).isNotNull() & t.rlike(r"\}\s*$"), F.lit(False))
+    # Spark's JSON functions stop after the first value, so the text must also be the
+    # only element of an array and the only field of an object.
+    alone = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"x":'), t, F.lit("}")))) == 1)
+    single_quoted = F.regexp_replace(t, _JSON_STRING, "").contains("'")
+    return F.coalesce(F.json_object_keys(t).isNotNull() & alone & ~single_quoted, F.lit(False))
 
 
 def _read_schema(target: StructType) -> StructType:
@@ -83,7 +90,7 @@ def parse_json_fields(text: Column | str, schema: str | StructType) -> Column:
     """
     t = _col(text)
     target = _as_struct_type(schema)
-    return F.struct(*_typed_fields(F.from_json(t, _read_schema(target)), is_json_object(t),
+    return F.struct(*_typed_fields(F.from_json(t, _read_schema(target), _JSON_OPTIONS), is_json_object(t),
                                    target))
 
 
@@ -96,7 +103,7 @@ def json_fields(df: DataFrame, text: Column | str, schema: str | StructType,
     separately."""
     t = _col(text)
     target = _as_struct_type(schema)
-    staged = df.select(*keep, F.from_json(t, _read_schema(target)).alias("_json"),
+    staged = df.select(*keep, F.from_json(t, _read_schema(target), _JSON_OPTIONS).alias("_json"),
                        is_json_object(t).alias("_whole"))
     valid = [F.col("_whole").alias(valid_col)] if valid_col else []
     return staged.select(*keep, *valid,
