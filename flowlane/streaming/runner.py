@@ -29,10 +29,8 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     re-raise the query's failure; unbounded ones return the running query.
 
     A stateful query fixes its number of state partitions when its checkpoint is
-    created. For bounded runs that number is ``state_partitions``, or else the
-    session's shuffle partitions capped at the cluster's default parallelism, so a
-    session left at a large default does not split small state into many tiny
-    tasks. A resumed query keeps the number in its checkpoint. ``settings`` are
+    created: ``state_partitions`` for bounded runs that name it, else the session's
+    shuffle partitions. A resumed query keeps the number in its checkpoint. ``settings`` are
     further session settings that apply while a bounded run starts and runs.
     """
     trigger = trigger or CATCH_UP
@@ -46,9 +44,9 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
             query.awaitTermination()
         return query
     spark = SparkSession.getActiveSession()
-    current = spark.conf.get(SHUFFLE_PARTITIONS)
-    wanted = state_partitions or min(int(current), spark.sparkContext.defaultParallelism)
-    overrides = {SHUFFLE_PARTITIONS: str(wanted), **(settings or {})}
+    overrides = dict(settings or {})
+    if state_partitions:
+        overrides[SHUFFLE_PARTITIONS] = str(state_partitions)
     previous = {key: spark.conf.get(key, None) for key in overrides}
     for key, value in overrides.items():
         spark.conf.set(key, value)
