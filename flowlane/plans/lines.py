@@ -2,14 +2,14 @@
 
 Lines arrive with their arrival time ``received``. A "batch" of a socket-style
 stream is the lines of one whole UTC second of arrival (``batch_time``). Per-batch
-results are computed as epoch-aligned arrival windows: a watermark on the arrival
-clock closes each second, its state is released, and update-mode changes are merged
-by key into the result table, so a second split across micro-batches still gives
-one row per key.
+results are computed as epoch-aligned arrival windows: every micro-batch stores partial
+results, which are combined per window and key when they are read, so a second split
+across micro-batches still gives one row per key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +23,14 @@ from flowlane.plans.common import HOUR, job_paths
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import (
-    KeyedTable,
     append_to_table,
     publish_messages,
     replace_table_each_batch,
     write_batches_by_time,
+    write_each_batch,
 )
 
 MAX_SHORT_LENGTH = 5
-ARRIVAL_DELAY = "10 minutes"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +41,27 @@ def arrival_window_aggregate(spark: SparkSession, stream: DataFrame, seconds: in
                              keys: Sequence[str], aggs: Sequence[Column], result: str,
                              checkpoint: str, start_col: str = "batch_time",
                              end_col: str | None = None, clock: str = "received",
-                             delay: str = ARRIVAL_DELAY) -> DataFrame:
+                             merge: Callable[[Column], Column] = F.sum) -> DataFrame:
     """Aggregate per epoch-aligned window of the arrival ``clock`` (and ``keys``).
 
-    The watermark on the clock releases each window's state ``delay`` after it
-    ends; rows arriving later than that are dropped, so ``delay`` must cover how
-    far out of order arrivals can be. Changed rows are merged into a keyed table.
+    Each micro-batch stores its partial results in a folder of its own, which a
+    replay replaces, and ``merge`` combines the partial results of a window when they are
+    read. No state is kept and no row is ever late, in whatever order files arrive.
     """
-    w = F.window(clock, f"{int(seconds)} seconds")
-    grouped = stream.withWatermark(clock, delay).groupBy(w.alias("w"), *keys).agg(*aggs)
-    bounds = [F.col("w.start").alias(start_col)]
-    if end_col:
-        bounds.append(F.col("w.end").alias(end_col))
-    shaped = grouped.select(*bounds, *[c for c in grouped.columns if c != "w"])
-    table = KeyedTable(spark, result, [start_col, *keys])
-    table.merge_updates(shaped, checkpoint)
-    return table.read()
+    window = [start_col, *keys]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(start_col, floor_time(clock, seconds)).groupBy(*window).agg(
+            *aggs).write.mode("overwrite").parquet(f"{result}/micro_batch={batch_id}")
+
+    write_each_batch(stream, checkpoint, store)
+    parts = spark.read.parquet(result)
+    values = [c for c in parts.columns if c not in (*window, "micro_batch")]
+    merged = parts.groupBy(*window).agg(*[
+        merge(F.col(c)).alias(c) for c in values])
+    if not end_col:
+        return merged
+    return merged.withColumn(end_col, F.col(start_col) + F.make_dt_interval(secs=F.lit(seconds)))
 
 
 # ------------------------------------------------------------- stateless
@@ -314,11 +318,14 @@ def processing_time_char_counts(spark: SparkSession, data_dir: str,
 
 def hourly_distinct_words_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02,
                                  output: str | None = None) -> DataFrame:
-    """Approximate number of distinct words per hour of arrival (HyperLogLog++;
+    """Approximate number of distinct words per hour of arrival (HyperLogLog sketches;
     ``rsd`` is the relative standard deviation of the estimate)."""
+    sketch_size = max(4, min(21, math.ceil(2 * math.log2(1.04 / rsd))))
     paths = job_paths(spark, "hourly_distinct_words_approx", output)
     rows = word_rows(_lines(spark, data_dir), keep=["received"])
     return arrival_window_aggregate(
-        spark, rows, HOUR, [], [F.approx_count_distinct("word", rsd).alias("distinct_words")],
+        spark, rows, HOUR, [], [F.hll_sketch_agg("word", sketch_size).alias("words")],
         paths.result, paths.checkpoint, start_col="window_start", end_col="window_end",
-    ).select("window_start", "window_end", "distinct_words")
+        merge=F.hll_union_agg,
+    ).select("window_start", "window_end",
+             F.hll_sketch_estimate("words").alias("distinct_words"))

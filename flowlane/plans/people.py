@@ -188,8 +188,9 @@ def first_name_batch_reduce(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "first_name_batch_reduce", output)
     ones = _valid(spark, data_dir).select("received", "firstName", F.lit(1).alias("one"))
     return arrival_window_aggregate(
-        spark, ones, 1, ["firstName"], [reducer(F.col("one")).cast("int").alias("total")],
-        paths.result, paths.checkpoint)
+        spark, ones, 1, ["firstName"], [reducer(F.col("one")).alias("total")],
+        paths.result, paths.checkpoint, merge=reducer).withColumn(
+            "total", F.col("total").cast("int"))
 
 
 PEOPLE_PER_BATCH_SQL = f"""

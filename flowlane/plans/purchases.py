@@ -386,23 +386,26 @@ def purchases_backfill_stream(spark: SparkSession, data_dir: str, output: str |
     return spark.read.parquet(paths.result)
 
 
-def purchases_dedup(spark: SparkSession, data_dir: str, output: str | None = None,
-                    delay: str = "1 hour") -> DataFrame:
+def purchases_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop re-delivered copies: one row per purchase id.
 
-    Copies are identical, so rows are grouped by (id, received) with a watermark on
-    ``received``: the partial aggregation collapses copies inside each input task
-    before the shuffle (a purchase delivered very many times costs one row per task,
-    not a hot partition), and the state of an id is released once the watermark
-    passes its arrival. Update-mode changes are merged by id into the result table.
+    Copies are identical. Each micro-batch stores its distinct purchases in a folder of
+    its own, which a replay replaces, and reading joins them by id. The partial
+    aggregation collapses copies inside each task before either shuffle. No ids are
+    kept in state, so none can be dropped for arriving late.
     """
     paths = job_paths(spark, "purchases_dedup", output)
-    stream = _purchases(spark, data_dir).withWatermark("received", delay)
-    unique = stream.groupBy("id", "received").agg(
-        *[F.any_value(c).alias(c) for c in ("time", "item", "quantity")])
-    table = KeyedTable(spark, paths.result, ["id"])
-    table.merge_updates(unique, paths.checkpoint)
-    return table.read().select(*PURCHASE_COLUMNS)
+    rest = [c for c in PURCHASE_COLUMNS if c != "id"]
+
+    def distinct(df: DataFrame) -> DataFrame:
+        return df.groupBy("id").agg(F.any_value(F.struct(*rest)).alias("row")).select(
+            "id", *[F.col(f"row.{c}").alias(c) for c in rest]).select(*PURCHASE_COLUMNS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        distinct(batch).write.mode("overwrite").parquet(f"{paths.result}/micro_batch={batch_id}")
+
+    write_each_batch(_purchases(spark, data_dir), paths.checkpoint, store)
+    return distinct(spark.read.parquet(paths.result))
 
 
 # Rows and quantity per (day, item) (DuckDB, over table purchases).
