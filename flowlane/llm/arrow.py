@@ -19,10 +19,23 @@ TextFunction = Callable[[pa.Array], list]
 
 
 _shared_with: set[str] = set()
+_kept: dict[str, object] = {}
 
 
-def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow``, with this package sent along to executors that lack it."""
+def kept_in_worker(owner: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept for later tasks of the same ``owner`` in this worker."""
+    if owner not in _kept:
+        _kept[owner] = make()
+    return _kept[owner]
+
+
+def map_batches(df: DataFrame, run: Callable, schema: StructType | str,
+                owners: tuple[str, ...] = ()) -> DataFrame:
+    """``df.mapInArrow``, with this package sent along to executors that lack it.
+
+    Workers serve one task after another; what they keep for others than ``owners`` is
+    dropped first, so that its memory is free.
+    """
     context = df.sparkSession.sparkContext
     if context.applicationId not in _shared_with:
         package = Path(__file__).parents[1]
@@ -30,7 +43,13 @@ def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataF
                                       package.parent, package.name)
         context.addPyFile(archive)
         _shared_with.add(context.applicationId)
-    return df.mapInArrow(run, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owner in _kept.keys() - set(owners):
+            del _kept[owner]
+        yield from run(batches)
+
+    return df.mapInArrow(task, schema)
 
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -45,7 +64,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 
 def add_text_columns(df: DataFrame, text: str, schema: str,
-                     make: Callable[[], TextFunction]) -> DataFrame:
+                     make: Callable[[], TextFunction], owners: tuple[str, ...] = ()) -> DataFrame:
     """Add the columns of ``schema``, computed from the column ``text``.
 
     ``make()`` runs once per task and returns a function from an array of texts to one
@@ -66,7 +85,7 @@ def add_text_columns(df: DataFrame, text: str, schema: str,
                 columns = [part.column(i) for i in kept] + function(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, target.names)
 
-    return map_batches(keep, run, target)
+    return map_batches(keep, run, target, owners)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from flowlane.llm.arrow import add_text_columns, map_batches
+from flowlane.llm.arrow import add_text_columns, kept_in_worker, map_batches
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -125,17 +125,17 @@ class BytePairEncoder:
         return self.span(first) + b"".join(map(self.word.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def encoder(rank_file: str, pattern: str) -> BytePairEncoder:
-    return BytePairEncoder(rank_file, pattern)
-
-
-@lru_cache(maxsize=2)
 def token_bytes(rank_file: str) -> dict[int, bytes]:
     return {int(rank): base64.b64decode(token)
             for token, rank in map(str.split, rank_file.splitlines())}
 
 
+def worker_names(rank_file: str, pattern: str) -> tuple[str, str]:
+    """What workers keep an encoder and a decoder under; both often run side by side."""
+    digest = sha256((rank_file + pattern).encode()).hexdigest()
+    return f"encoder {digest}", f"decoder {digest}"
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """Lists of integers from packed little-endian 32-bit integers."""
     ends = np.cumsum([0] + [len(x) // 4 for x in encoded]).astype(np.int32)
@@ -151,22 +151,24 @@ def read_rank_file(path: str) -> str:
 def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the token ids of each text as the column ``ids``."""
+    owners = worker_names(rank_file, pattern)
 
     def make():
-        encode = encoder(rank_file, pattern).encode
+        encode = kept_in_worker(owners[0], lambda: BytePairEncoder(rank_file, pattern)).encode
         return lambda texts: [id_lists([encode(t) if t else b"" for t in texts.to_pylist()])]
 
-    return add_text_columns(df, text, f"`{ids}` array<int>", make)
+    return add_text_columns(df, text, f"`{ids}` array<int>", make, owners)
 
 
-def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids",
-               decoded: str = "decoded") -> DataFrame:
+def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "decoded",
+               pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add the bytes that the token ids stand for; null ids give empty bytes."""
+    owners = worker_names(rank_file, pattern)
     keep = df.drop(decoded)
     schema = StructType([*keep.schema.fields, StructField(decoded, BinaryType())])
 
     def run(batches):
-        token = token_bytes(rank_file).__getitem__
+        token = kept_in_worker(owners[1], lambda: token_bytes(rank_file)).__getitem__
         for batch in batches:
             lists = batch.column(batch.schema.names.index(ids))
             for start in range(0, batch.num_rows, 256):
@@ -176,4 +178,4 @@ def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids",
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(start, 256).columns, pa.array(out, pa.binary())], schema.names)
 
-    return map_batches(keep, run, schema)
+    return map_batches(keep, run, schema, owners)

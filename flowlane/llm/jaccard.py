@@ -40,8 +40,8 @@ from flowlane.llm.storage import small_enough, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-FRAGMENT_TEXT_BYTES = 24 << 20
-STATE_ROWS = 4_000_000
+FRAGMENT_TEXT_BYTES = 12 << 20
+STATE_ROWS = 1_000_000
 BLOCK_DOCUMENTS = 1024
 MATRIX_COLUMNS = 4096
 
@@ -128,7 +128,7 @@ class TokenCounts:
         self.parts, self.waiting = [], 0
 
     def add(self, tokens: np.ndarray, keys: np.ndarray) -> None:
-        self.parts.append((tokens, keys, np.ones(len(tokens), np.int64), np.zeros(len(tokens), bool)))
+        self.parts.append((tokens, keys, np.ones(len(tokens), np.uint32), np.zeros(len(tokens), bool)))
         self.waiting += len(tokens)
         if self.waiting >= STATE_ROWS:
             self.combine()
@@ -142,7 +142,7 @@ class TokenCounts:
         begins = np.flatnonzero(new)
         if len(begins):
             other = shared[order] | (keys != np.repeat(keys[begins], np.diff(np.append(begins, len(keys)))))
-            self.parts = [(tokens[begins], keys[begins], np.add.reduceat(counts[order], begins),
+            self.parts = [(tokens[begins], keys[begins], np.add.reduceat(counts[order], begins, dtype=np.uint32),
                            np.logical_or.reduceat(other, begins))]
         self.waiting = 0
 

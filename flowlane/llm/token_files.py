@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import sha256
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from flowlane.llm.arrow import map_batches, text_slices
+from flowlane.llm.arrow import kept_in_worker, map_batches, text_slices
 from flowlane.llm.bpe import WORD_START
 from flowlane.llm.storage import write_exact_bytes
 
@@ -73,11 +73,6 @@ class WordTokenizer:
         return encoded
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(definition: str, dtype: str) -> WordTokenizer:
-    return WordTokenizer(definition, dtype)
-
-
 def id_type(end_id: int, largest_id: int) -> str:
     """The narrowest type that holds the ids and ends ``end_id`` with a zero byte.
 
@@ -103,8 +98,11 @@ def write_token_files(docs: DataFrame, definition: str, path: str, key: str = "d
     schema = StructType([StructField("kind", StringType(), False), StructField("at", LongType()),
                          StructField("value", BinaryType())])
 
+    owner = f"token files {dtype} {sha256(definition.encode()).hexdigest()}"
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, at, length = word_tokenizer(definition, dtype), 0, 0
+        tokenizer = kept_in_worker(owner, lambda: WordTokenizer(definition, dtype))
+        at, length = 0, 0
         for batch in batches:
             for part in text_slices(batch, "text"):
                 ids = [x + end for x in tokenizer.encode(part.column(1).to_pylist())]
@@ -123,7 +121,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, key: str = "d
 
     ordered = rows.repartitionByRange(int(size // FILE_TEXT_BYTES) + 1, "id").sortWithinPartitions(
         "id", "text")
-    encoded = ordered.transform(map_batches, encode, schema)
+    encoded = ordered.transform(map_batches, encode, schema, (owner,))
     write_exact_bytes(encoded.sortWithinPartitions("kind", "at"), path, "\0", "kind")
     return dtype
 
