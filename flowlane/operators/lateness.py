@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlane.functions.time import floor_time
-from flowlane.session import checkpoint_root
+from flowlane.session import job_folder
 
 # Batches per block of the two-level running maximum.
 BATCHES_PER_BLOCK = 4096
@@ -29,11 +29,12 @@ def _minus_seconds(ts: Column, seconds: float) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back, cutting its
-    lineage: later steps that use it several times read the stored copy instead of
-    recomputing it from the input each time."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the session's shared folder and read it back: later steps read
+    the stored copy instead of recomputing it from the input each time, and Spark knows
+    its size when it plans their joins."""
+    path = job_folder(df.sparkSession, "lateness")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def batch_watermarks(df: DataFrame, batch_col: str, batch_seconds: int, time_col: str,
@@ -46,6 +47,9 @@ def batch_watermarks(df: DataFrame, batch_col: str, batch_seconds: int, time_col
     ``max_time_before`` (largest time in batches at least ``lag`` positions earlier)
     and ``late_watermark`` (that minus the delay), the watermark rows of the batch
     are judged by. Batch values must be epoch aligned to ``batch_seconds``.
+
+    The result is a stored table, so a join of all rows with it broadcasts it while it is
+    small, instead of shuffling the rows by batch.
     """
     t = F.col(time_col)
     batches = materialize(
@@ -53,7 +57,8 @@ def batch_watermarks(df: DataFrame, batch_col: str, batch_seconds: int, time_col
         .agg(F.count(F.lit(1)).alias("rows"), F.min(t).alias("min_time"),
              F.max(t).alias("max_time"),
              F.avg(F.unix_micros(t) / 1e6).alias("mean_epoch_seconds")))
-    return watermarks_of_batches(batches, batch_col, batch_seconds, delay_seconds, lag)
+    return materialize(
+        watermarks_of_batches(batches, batch_col, batch_seconds, delay_seconds, lag))
 
 
 def watermarks_of_batches(batches: DataFrame, batch_col: str, batch_seconds: int,

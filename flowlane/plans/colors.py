@@ -117,6 +117,12 @@ SELECT batch_start, received, created, color, late_wm AS watermark,
 FROM e
 """
 
+# The parsed events that the watermarked count drops (DuckDB, over table color_lines).
+LATE_COLORS_SQL = WATERMARK_COUNTS_SQL.split("SELECT ws AS window_start")[0] + """
+SELECT received, created, color, ws AS window_start, ws + INTERVAL 2 SECOND AS window_end
+FROM e WHERE ws + INTERVAL 2 SECOND <= late_wm
+"""
+
 COLOR_WATERMARK_PROGRESS_SQL = """
 WITH l AS (
   SELECT to_timestamp(floor(epoch(received) / 2) * 2) AS batch_start,
@@ -156,6 +162,29 @@ def color_late_audit(spark: SparkSession, data_dir: str, delay_s: int = DELAY_SE
         late_flag(F.col("window_end"), F.col("watermark")).alias("dropped"))
 
 
+def late_color_quarantine(spark: SparkSession, data_dir: str, delay_s: int = DELAY_SECONDS,
+                          window_s: int = WINDOW_SECONDS, batch_s: int = WINDOW_SECONDS,
+                          output: str | None = None) -> DataFrame:
+    """The color events that the watermarked count drops, with the window each missed.
+
+    They are written to a side table beside the count's emitted windows, so every parsed
+    event is in an emitted window, in the side table, or in a window that is still open.
+    """
+    paths = job_paths(spark, "late_color_quarantine", output)
+    side = paths.side("late")
+    color_watermark_counts(spark, data_dir, delay_s, window_s, batch_s).write.mode(
+        "overwrite").parquet(paths.result)
+    events = _color_batches(spark, data_dir, batch_s)
+    marks = batch_watermarks(events, "batch_start", batch_s, "created", delay_s).select(
+        "batch_start", "late_watermark")
+    timed = with_window(events.where(F.col("created").isNotNull()), "created", window_s)
+    (timed.join(marks, "batch_start")
+     .where(late_flag(F.col("window_end"), F.col("late_watermark")))
+     .select("received", "created", "color", "window_start", "window_end")
+     .write.mode("overwrite").parquet(side))
+    return spark.read.parquet(side)
+
+
 def color_watermark_progress(spark: SparkSession, data_dir: str,
                              delay_s: int = DELAY_SECONDS,
                              batch_s: int = WINDOW_SECONDS) -> DataFrame:

@@ -30,6 +30,7 @@ def jobs() -> dict[str, Job]:
         "color_lines_parse": colors.color_lines_parse,
         "color_watermark_counts": colors.color_watermark_counts,
         "color_watermark_progress": colors.color_watermark_progress,
+        "late_color_quarantine": colors.late_color_quarantine,
         "daily_item_leaderboard": purchases.daily_item_leaderboard,
         "daily_top_item": purchases.daily_top_item,
         "first_name_batch_counts": people.first_name_batch_counts,

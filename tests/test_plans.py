@@ -55,3 +55,17 @@ def test_sliding_windows_on_tables_aggregate_before_expanding(spark, data_root):
     generate = next(i for i, line in enumerate(lines) if "Generate" in line)
     assert any("HashAggregate" in line for line in lines[generate + 1:generate + 6])
     assert read_schemas(plan) == ["struct<time:timestamp,item:string,quantity:int>"]
+
+
+def test_late_audit_does_not_shuffle_purchases(spark, data_root):
+    path = f"{data_root}/sf0.01"
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Under the size of the purchases, above that of the watermarks.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    try:
+        plan = purchases.purchase_late_audit(spark, path)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    physical = plan.split("== Physical Plan ==")[1]
+    assert "BroadcastHashJoin" in physical and "BuildRight" in physical
+    assert "Exchange hashpartitioning" not in physical

@@ -89,6 +89,7 @@ CASES = {
     "color_late_audit": (colors.color_late_audit, colors.COLOR_LATE_AUDIT_SQL),
     "color_watermark_progress": (colors.color_watermark_progress,
                                  colors.COLOR_WATERMARK_PROGRESS_SQL),
+    "late_color_quarantine": (colors.late_color_quarantine, colors.LATE_COLORS_SQL),
     "people_lines_quarantine": (people.people_lines_quarantine, people.PEOPLE_QUARANTINE_SQL),
     "stock_lines_quarantine": (stocks.stock_lines_quarantine, stocks.QUOTE_QUARANTINE_SQL),
 }
