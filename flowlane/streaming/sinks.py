@@ -118,15 +118,11 @@ def write_batches_by_time(stream: DataFrame, folder: str, checkpoint: str, time_
     ``time_col``.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
-        # A batch read from fewer splits than there are cores is spread over the
-        # cores by ranges of arrival time: each second stays in about one file, and
-        # a hot second can still be split (ranges cut between its rows). A batch with
-        # enough splits is written by the tasks that read it, without a shuffle.
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartitionByRange(cores, time_col)
+        # Rebalancing gathers each second's rows in about one file, whatever splits they
+        # were read from; adaptive execution cuts up a second that is too large for a task.
         (batch.withColumn("batch_second", F.unix_seconds(floor_time(time_col, seconds)))
               .drop(time_col)
+              .hint("rebalance", "batch_second")
               .write.mode("overwrite")
               .partitionBy("batch_second")
               .format(fmt).save(f"{folder}/micro_batch={int(batch_id)}"))
