@@ -58,6 +58,13 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(t).isNotNull() & alone & ~single_quoted, F.lit(False))
 
 
+def quote_json_numbers(text: Column | str) -> Column:
+    """Valid JSON text with its numbers as strings, so that a parser keeps every digit as
+    written (``1.50``). Digits inside strings stay as they are."""
+    between = rf'(?:[^"0-9-]++|{_JSON_STRING})*+'
+    return F.regexp_replace(_col(text), rf"\G({between})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def _read_schema(target: StructType) -> StructType:
     # String fields are read as VARIANT first, so their JSON type can be checked.
     return StructType([StructField(f.name, VariantType() if isinstance(f.dataType, StringType)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlane.operators.records import json_fields
+from flowlane.operators.records import json_fields, parse_json_fields
 from flowlane.operators.transforms import first_rows
 from flowlane.plans.common import job_paths
 from flowlane.sources.files import json_lines_inferred
@@ -105,12 +105,12 @@ def member_age_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_member_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines member documents scanned with an inferred schema. Numbers keep the
-    text they were written with; lines that are not JSON objects stay visible in
-    ``_corrupt_record``."""
-    df = json_lines_inferred(spark, path)
-    for name in ("age", "city", "name"):
-        if name not in df.columns:
-            df = df.withColumn(name, F.lit(None).cast("string"))
-    return df.select("_corrupt_record", F.col("age").cast("string"),
-                     F.col("city").cast("string"), F.col("name").cast("string"))
+    """JSON-lines member documents scanned with an inferred schema. ``age`` keeps the
+    text it was written with; ``city`` and ``name`` take only JSON strings. Lines that are
+    not JSON objects stay visible in ``_corrupt_record``."""
+    df = json_lines_inferred(spark, path, raw_col="_raw")
+    if "age" not in df.columns:
+        df = df.withColumn("age", F.lit(None))
+    texts = parse_json_fields("_raw", "city STRING, name STRING")
+    return df.select("_corrupt_record", F.col("age").cast("string"), texts.alias("_texts")).select(
+        "_corrupt_record", "age", "_texts.city", "_texts.name")

@@ -68,3 +68,17 @@ def test_line_numbers_are_exact_across_many_splits(spark, tmp_path):
     by_file = sorted((r.source_file, r.line_no, r.value) for r in got)
     expected = sorted([("a.txt", i + 1, v) for i, v in enumerate(lines)] + [("b.txt", 1, "only")])
     assert by_file == expected
+
+
+def test_inferred_scan_gives_one_row_per_line(spark, tmp_path):
+    # Documents made up for the test: whole ones, wrong types and broken lines.
+    from flowlane.plans.members import scan_member_json
+
+    texts = ['{"name":"Ada","age":1.50}', '{"name":7,"city":"No 7, \\"B\\" -2","age":"x"}', "",
+             '[{"name":"a"},{"name":"b"}]', '{"name":"a"} rest', '{"name":"a"', "{}"]
+    path = str(tmp_path / "json")
+    spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1).write.text(path)
+    got = [tuple(r) for r in scan_member_json(spark, path).collect()]
+    assert sorted(got, key=str) == sorted([
+        (None, "1.50", None, "Ada"), (None, "x", 'No 7, "B" -2', None), (None,) * 4,
+        *[(t, None, None, None) for t in texts[2:6]]], key=str)
