@@ -8,7 +8,8 @@ origin is a group of its own.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from flowlane.operators.joins import interval_left_join
 from flowlane.operators.records import CAR_FIELDS, keyed_by_upper, keyed_json, parse_car_values
 from flowlane.operators.transforms import above
 from flowlane.plans.common import HOUR, job_paths
+from flowlane.plans.messages import topic_messages
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming import sinks
@@ -121,12 +123,15 @@ def car_name_counts(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def cars_jdbc_append(spark: SparkSession, data_dir: str, url: str | None = None,
                      table: str = "cars", properties: dict[str, str] | None = None,
+                     connect: Callable[[], Any] | None = None,
                      output: str | None = None) -> DataFrame:
     """Append every batch of cars, tagged with its batch id, to a database table
-    (created by the first append). A replayed batch is found by its id and not
-    written again. Without a ``url`` the table is a Parquet folder."""
+    (created by the first append). A replayed batch replaces its own rows. ``url`` and
+    ``connect`` name the database (see ``BatchAppendTable``); without them the table is a
+    Parquet folder."""
     paths = job_paths(spark, "cars_jdbc_append", output)
-    target = BatchAppendTable(spark, table if url else paths.result, url, properties)
+    target = BatchAppendTable(spark, table if url else paths.result, url, properties,
+                              connect)
     target.run(_cars(spark, data_dir).select(*CAR_FIELDS), paths.checkpoint)
     return target.read().select(*CAR_FIELDS, F.col("batch_id").cast("bigint"))
 
@@ -288,12 +293,8 @@ FROM cars
 """
 
 
-def _car_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = stream_table(spark, table_path(data_dir, "messages"), schema=schemas.MESSAGES)
-    return messages.where(F.col("topic") == "cars")
-
-
-def car_messages_parse(spark: SparkSession, data_dir: str,
+def car_messages_parse(spark: SparkSession, data_dir: str, topic: str = "cars",
+                       bootstrap_servers: str | None = None, trigger: dict | None = None,
                        output: str | None = None) -> DataFrame:
     """Car messages decoded into typed cars with the car table's own schema.
 
@@ -302,24 +303,30 @@ def car_messages_parse(spark: SparkSession, data_dir: str,
     """
     paths = job_paths(spark, "car_messages_parse", output)
     car_schema = read_table(spark, table_path(data_dir, "cars")).select(*CAR_FIELDS).schema
-    parsed = parse_car_values(_car_messages(spark, data_dir), car_schema)
-    append_to_table(parsed, paths.result, paths.checkpoint)
+    messages = topic_messages(spark, data_dir, bootstrap_servers, topics=[topic])
+    append_to_table(parse_car_values(messages, car_schema), paths.result, paths.checkpoint,
+                    trigger=trigger)
     return spark.read.parquet(paths.result)
 
 
-def car_json_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def car_json_names(spark: SparkSession, data_dir: str, topic: str = "cars",
+                   bootstrap_servers: str | None = None, trigger: dict | None = None,
+                   output: str | None = None) -> DataFrame:
     """Car messages read as JSON text, showing only each car's name."""
     paths = job_paths(spark, "car_json_names", output)
-    names = parse_car_values(_car_messages(spark, data_dir), "Name STRING")
-    append_to_table(names, paths.result, paths.checkpoint)
+    messages = topic_messages(spark, data_dir, bootstrap_servers, topics=[topic])
+    append_to_table(parse_car_values(messages, "Name STRING"), paths.result, paths.checkpoint,
+                    trigger=trigger)
     return spark.read.parquet(paths.result)
 
 
 def kafka_powerful_cars_by_origin(spark: SparkSession, data_dir: str,
-                                  threshold: int = POWER_THRESHOLD,
+                                  threshold: int = POWER_THRESHOLD, topic: str = "cars",
+                                  bootstrap_servers: str | None = None,
                                   output: str | None = None) -> DataFrame:
     """Running count of powerful cars per origin, from car messages."""
-    cars = parse_car_values(_car_messages(spark, data_dir), keep=())
+    messages = topic_messages(spark, data_dir, bootstrap_servers, topics=[topic])
+    cars = parse_car_values(messages, keep=())
     result = count_by(cars.where(powerful(F.col("Horsepower"), threshold)), ["Origin"])
     return _complete(spark, "kafka_powerful_cars_by_origin", result, output)
 

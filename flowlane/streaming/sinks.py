@@ -7,6 +7,7 @@ failure, and each sink makes that re-run replace, not repeat, the batch's output
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -18,6 +19,8 @@ from flowlane.functions.time import floor_time
 from flowlane.streaming.runner import run_stream
 
 VERSION_COL = "batch_version"
+# Local property in which Spark keeps the id of the streaming query that runs a batch.
+QUERY_ID = "sql.streaming.queryId"
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -155,36 +158,55 @@ def publish_messages(stream: DataFrame, checkpoint: str, topic: str,
 class BatchAppendTable:
     """Appends each batch to a table together with its ``batch_id``.
 
-    A replayed batch is detected by its id and not written twice. With a JDBC
-    ``url`` the table lives in a database (and is created by the first append);
-    otherwise it is a folder of Parquet files with one sub-folder per batch.
+    A replayed batch replaces what its first run wrote. With a JDBC ``url`` the table
+    lives in a database, where it also has the ``run_id`` of the streaming query: a query
+    started anew counts its batches from 0 again, and its rows are added. Executors write
+    a batch to a staging table; one transaction then moves it to the table, so a failure
+    leaves the whole batch or nothing. ``connect`` opens that transaction's connection
+    (Python's DB-API) and is called on Spark's driver. Only one run of a query may write
+    at a time. Without a ``url`` the table is a folder of Parquet files with one sub-folder
+    per batch.
     """
 
     def __init__(self, spark: SparkSession, table: str, url: str | None = None,
-                 properties: dict[str, str] | None = None):
+                 properties: dict[str, str] | None = None,
+                 connect: Callable[[], Any] | None = None):
+        if url and not connect:
+            raise ValueError("a database table needs connect, which opens a connection to it")
         self.spark = spark
         self.table = table
         self.url = url
         self.properties = dict(properties or {})
+        self.connect = connect
 
-    def _already_written(self, batch_id: int) -> bool:
-        probe = (f"(SELECT COUNT(*) AS n FROM {self.table} "
-                 f"WHERE batch_id = {int(batch_id)}) written")
+    def _append_to_database(self, batch: DataFrame, batch_id: int, run_id: str) -> None:
+        staging = f"{self.table}_staging_{run_id.replace('-', '')}"
+        tagged = batch.select("*", F.lit(run_id).alias("run_id"),
+                              F.lit(batch_id).cast("bigint").alias("batch_id"))
+        tagged.write.jdbc(self.url, staging, mode="overwrite", properties=self.properties)
+        connection = self.connect()
         try:
-            rows = self.spark.read.jdbc(self.url, probe, properties=self.properties).collect()
-        except Exception:
-            return False
-        return bool(rows and rows[0][0])
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            cursor = connection.cursor()
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table} AS "
+                           f"SELECT * FROM {staging} WHERE 1 = 0")
+            cursor.execute(f"DELETE FROM {self.table} "
+                           f"WHERE run_id = '{run_id}' AND batch_id = {int(batch_id)}")
+            cursor.execute(f"INSERT INTO {self.table} SELECT * FROM {staging}")
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def append(self, batch: DataFrame, batch_id: int, run_id: str | None = None) -> None:
+        """Write one batch. ``run_id`` (a UUID) is by default the id of the streaming query
+        that delivers the batch, which its checkpoint keeps over restarts."""
         if self.url:
-            if not self._already_written(batch_id):
-                tagged.write.jdbc(self.url, self.table, mode="append",
-                                  properties=self.properties)
+            run_id = run_id or batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID)
+            self._append_to_database(batch, batch_id, str(uuid.UUID(run_id)))
         else:
-            tagged.drop("batch_id").write.mode("overwrite").parquet(
-                f"{self.table}/batch_id={int(batch_id)}")
+            batch.write.mode("overwrite").parquet(f"{self.table}/batch_id={int(batch_id)}")
 
     def run(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None,
             ) -> StreamingQuery:

@@ -1,5 +1,9 @@
+import copy
 import datetime as dt
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from flowlane.plans import cars, lines
 from flowlane.streaming.sinks import BatchAppendTable, KeyedTable
 
@@ -98,3 +102,70 @@ def test_item_totals_catch_up_resumes_where_it_stopped(spark, tmp_path):
     item_totals_catch_up(spark, source, out, checkpoint)
     got = {tuple(r) for r in spark.read.parquet(out).collect()}
     assert got == {("Lamp", 3, 7), (None, 1, None), ("Tea", 2, 2)}
+
+
+class FakeDatabase:
+    """Tables as lists of rows, and connections whose changes last once committed."""
+
+    def __init__(self):
+        self.tables = {}
+        self.fail_on = None
+
+    def write(self, writer, url, table, mode=None, properties=None):
+        assert mode == "overwrite"
+        self.tables[table] = writer._df.collect()
+
+    def connect(self):
+        self.changed = copy.copy(self.tables)
+        return self
+
+    cursor = rollback = close = lambda self: self
+
+    def commit(self):
+        self.tables = self.changed
+
+    def execute(self, statement):
+        words = statement.split()
+        if words[0] == self.fail_on:
+            raise ConnectionError("the database went away")
+        if words[0] == "CREATE":
+            self.changed.setdefault(words[5], [])
+        elif words[0] == "DELETE":
+            run, batch = words[6].strip("'"), int(words[-1])
+            self.changed[words[2]] = [r for r in self.changed[words[2]]
+                                      if (r.run_id, r.batch_id) != (run, batch)]
+        else:
+            assert words[0] == "INSERT"
+            self.changed[words[2]] = self.changed[words[2]] + self.changed[words[-1]]
+
+
+def test_database_append_survives_crashes_replays_and_new_runs(spark, tmp_path, monkeypatch):
+    database = FakeDatabase()
+    monkeypatch.setattr(DataFrameWriter, "jdbc",
+                        lambda writer, *args, **named: database.write(writer, *args, **named))
+    target = BatchAppendTable(spark, "items", "jdbc:made-up", connect=database.connect)
+    first, second = f"{1:032x}", f"{2:032x}"
+    batch = spark.createDataFrame([("x",), ("x",), ("it's",)], "v string")
+
+    def values():
+        return sorted(r.v for r in database.tables.get("items", []))
+
+    database.fail_on = "INSERT"
+    with pytest.raises(ConnectionError):
+        target.append(batch, 0, first)
+    assert values() == []
+    database.fail_on = None
+    for _ in range(2):
+        target.append(batch, 0, first)
+        assert values() == ["it's", "x", "x"]
+    target.append(batch, 0, second)
+    target.append(batch.limit(0), 1, second)
+    assert values() == ["it's", "it's", "x", "x", "x", "x"]
+
+    # A stream gives its own id, the same after a restart.
+    source = str(tmp_path / "in")
+    for _ in range(2):
+        batch.coalesce(1).write.mode("append").parquet(source)
+        target.run(spark.readStream.schema("v string").parquet(source), str(tmp_path / "cp"))
+    streamed = {(r.run_id, r.batch_id) for r in database.tables["items"]}
+    assert len(values()) == 12 and len({run for run, _ in streamed}) == 3
