@@ -232,3 +232,32 @@ def people_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
               .when(F.col("birthDate").isNull(), "birthDate")
               .otherwise("salary"))
     return parsed.where(~F.col("is_valid")).select("received", "value", reason.alias("reason"))
+
+
+# People, mean and median salary per gender and decade of age (DuckDB, over people_lines).
+SALARY_REPORT_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT value, gender, salary,
+         CAST(trunc((20260302 - (year(birthDate) * 10000 + month(birthDate) * 100
+                                 + day(birthDate))) / 10000) AS INTEGER) AS age
+  FROM ({PEOPLE_PARSED_SQL}) WHERE ok AND birthDate <= DATE '2026-03-02')
+SELECT gender, CAST(age - age % 10 AS INTEGER) AS age_from, count(*) AS people,
+       avg(salary) AS avg_salary, median(salary) AS median_salary
+FROM p GROUP BY ALL
+"""
+
+
+def people_salary_report(spark: SparkSession, data_dir: str,
+                         as_of: dt.date = AGE_AS_OF) -> DataFrame:
+    """Number of people, mean and median salary per gender and ten years of age.
+
+    Lines delivered twice count once. People born after ``as_of`` are left out. The exact
+    median is computed from counts per salary, which tasks add up before they are shuffled.
+    """
+    lines = read_table(spark, table_path(data_dir, "people_lines")).select("value").distinct()
+    age = completed_years("birthDate", F.lit(as_of))
+    people = parse_person_lines(lines).where(
+        F.col("is_valid") & (F.col("birthDate") <= F.lit(as_of)))
+    return people.groupBy("gender", (age - age % 10).alias("age_from")).agg(
+        F.count(F.lit(1)).alias("people"), F.avg("salary").alias("avg_salary"),
+        F.percentile("salary", 0.5).alias("median_salary"))

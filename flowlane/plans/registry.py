@@ -62,6 +62,7 @@ def jobs() -> dict[str, Job]:
         "people_json_per_batch": people.people_json_per_batch,
         "people_lines_parse": people.people_lines_parse,
         "people_lines_quarantine": people.people_lines_quarantine,
+        "people_salary_report": people.people_salary_report,
         "people_small_names": people.people_small_names,
         "player_guitars": bands.player_guitars,
         "players_bands_static_join": bands.players_bands_static_join,

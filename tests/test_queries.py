@@ -90,6 +90,7 @@ CASES = {
     "color_watermark_progress": (colors.color_watermark_progress,
                                  colors.COLOR_WATERMARK_PROGRESS_SQL),
     "late_color_quarantine": (colors.late_color_quarantine, colors.LATE_COLORS_SQL),
+    "people_salary_report": (people.people_salary_report, people.SALARY_REPORT_SQL),
     "people_lines_quarantine": (people.people_lines_quarantine, people.PEOPLE_QUARANTINE_SQL),
     "stock_lines_quarantine": (stocks.stock_lines_quarantine, stocks.QUOTE_QUARANTINE_SQL),
 }
