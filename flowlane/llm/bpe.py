@@ -3,7 +3,8 @@
 A text is cut by a split pattern and each match is merged by itself: a segment tree over
 the match's byte positions stores the leftmost smallest pair rank, and a merge updates
 the two live neighbours in logarithmic time, so a match of any length costs
-n log n. Words repeat, so the ids of short ones are remembered in a bounded memo.
+n log n. Words repeat, so the ids of short ones are remembered in a bounded memo; the trees
+of new ones are worked on side by side.
 
 A null or empty text has no ids; decoding no ids gives empty bytes. Repeated rows are
 encoded each; further columns pass through.
@@ -15,6 +16,7 @@ import base64
 import re
 from collections.abc import Callable
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,34 +31,127 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # The pattern always cuts before a space that a visible character follows.
 WORD_START = re.compile(r" (?=\S)")
-MEMO_ENTRIES = 300_000
+MEMO_WORDS = 400_000
 MEMO_CHARS = 48
+NO_RANK = -1
 NO_PAIR = 1 << 62
-
-
-class Memo(dict):
-    """Results of ``make`` for short texts; holds two generations of bounded size."""
-
-    def __init__(self, make: Callable[[str], bytes], entries: int = MEMO_ENTRIES):
-        super().__init__()
-        self.make, self.entries, self.older = make, entries, {}
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.older.get(key)
-        if value is None:
-            value = self.make(key)
-        if len(key) <= MEMO_CHARS:
-            if len(self) >= self.entries:
-                self.older = dict(self)
-                self.clear()
-            self[key] = value
-        return value
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one match of the split pattern."""
-    if piece in ranks:
-        return [ranks[piece]]
+# Leaves of the segment trees that are worked on together.
+TREE_LEAVES = 1 << 16
+LONG_MATCH = 256
+
+
+class WordMemo:
+    """Encodes texts word by word and remembers the ids of short words.
+
+    ``encode_new`` returns the packed ids of each text in a list. The tokenizer must always
+    cut before a space that a visible character follows, so that a word's ids do not
+    depend on its neighbours.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+        self.encode_new, self.memo = encode_new, {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's packed ids."""
+        if len(self.memo) > MEMO_WORDS:
+            # Frequent words were met first.
+            self.memo = dict(islice(self.memo.items(), MEMO_WORDS // 2))
+        memo = self.memo
+        split = [WORD_START.split(t or "") for t in texts]
+        starts = self.encode_new([words.pop(0) for words in split])  # no space before these
+        new = list({w for words in split for w in words if w not in memo})
+        memo.update(zip(new, self.encode_new([" " + w for w in new])))
+        encoded = [start + b"".join(map(memo.__getitem__, words))
+                   for start, words in zip(starts, split)]
+        for word in new:
+            if len(word) > MEMO_CHARS:
+                del memo[word]
+        return encoded
+
+
+class PairRanks:
+    """The ranks of neighbouring tokens, looked up for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {ranks[token[:i]] << 32 | ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.ranks = np.array([pairs[p] for p in self.pairs.tolist()] + [NO_RANK], np.int64)
+        self.pairs = np.append(self.pairs, -1)
+        self.of_byte = np.array([ranks.get(bytes([i]), NO_RANK) for i in range(256)], np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each pair's rank, or ``NO_RANK``."""
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs[:-1], wanted)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], NO_RANK)
+
+
+def merge(pieces: list[bytes], rank_of: PairRanks) -> list[bytes]:
+    """The packed token ids of matches of the split pattern, none of them empty.
+
+    Every match has a segment tree of its own. The trees stand side by side in one array,
+    and each step makes the next merge of every match that has one left.
+    """
+    n = np.array([len(p) for p in pieces])
+    width = 1 << int(n.max() - 1).bit_length()
+    shift = width.bit_length() - 1
+    column = np.arange(width)
+    live = column < n[:, None]
+    token = np.zeros(live.shape, np.int64)
+    token[live] = rank_of.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+    # Leaf i: rank of the pair that begins at i, then i, so the minimum is the leftmost.
+    tree = np.full((len(n), 2 * width), NO_PAIR)
+    paired = live[:, 1:]
+    rank = np.full(paired.shape, NO_RANK)
+    rank[paired] = rank_of(token[:, :-1][paired], token[:, 1:][paired])
+    tree[:, width:-1] = np.where(rank == NO_RANK, NO_PAIR, rank << shift | column[:-1])
+    level = width
+    while level > 1:
+        tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2],
+                                               tree[:, level + 1:2 * level:2])
+        level //= 2
+    # Where the parts after and before the one that begins here begin; the last column is
+    # for a part that has no neighbour.
+    after = np.tile(np.arange(1, width + 2), (len(n), 1))
+    before = np.tile(np.arange(-1, width), (len(n), 1))
+
+    def put(rows: np.ndarray, at: np.ndarray, rank: np.ndarray | int) -> None:
+        node = width + at
+        tree[rows, node] = np.where(rank == NO_RANK, NO_PAIR, rank << shift | at)
+        for _ in range(shift):
+            node = node >> 1
+            tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+
+    rows = np.arange(len(n))
+    while True:
+        rows = rows[tree[rows, 1] != NO_PAIR]
+        if not len(rows):
+            break
+        top = tree[rows, 1]
+        left = top & (width - 1)
+        right = after[rows, left]
+        following = after[rows, right]
+        token[rows, left] = top >> shift
+        live[rows, right] = False
+        after[rows, left] = following
+        before[rows, following] = left
+        put(rows, right, NO_RANK)
+        some = following < n[rows]
+        r, a, b = rows[some], left[some], following[some]
+        put(r, a, rank_of(token[r, a], token[r, b]))
+        put(rows[~some], left[~some], NO_RANK)
+        previous = before[rows, left]
+        some = previous >= 0
+        r, a, b = rows[some], previous[some], left[some]
+        put(r, a, rank_of(token[r, a], token[r, b]))
+    ids = token[live].astype("<i4").tobytes()
+    ends = 4 * np.cumsum(live.sum(axis=1))
+    return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
+def merge_long(piece: bytes, ranks: dict[bytes, int]) -> bytes:
+    """What ``merge`` returns, for one match: array operations don't pay for a single tree."""
     n = len(piece)
     width = 1 << (n - 1).bit_length()
     after = list(range(1, n + 1))  # where the part that begins here ends
@@ -103,7 +198,7 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
         i = after[i]
-    return ids
+    return np.array(ids, "<i4").tobytes()
 
 
 class BytePairEncoder:
@@ -112,17 +207,25 @@ class BytePairEncoder:
     def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in map(str.split, rank_file.splitlines())}
-        self.pieces = regex.compile(pattern).findall
-        self.match = Memo(lambda s: np.array(merge(s.encode(), self.ranks), "<i4").tobytes())
-        self.word = Memo(lambda s: self.span(" " + s))
-
-    def span(self, text: str) -> bytes:
-        return b"".join(map(self.match.__getitem__, self.pieces(text)))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers."""
-        first, *words = WORD_START.split(text)
-        return self.span(first) + b"".join(map(self.word.__getitem__, words))
+        self.whole = {token: np.int32(rank).tobytes() for token, rank in self.ranks.items()}
+        self.rank_of = PairRanks(self.ranks)
+        self.matches = regex.compile(pattern).findall
+        self.encode = WordMemo(self.encode_new).encode
+
+    def encode_new(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        found = [[m.encode() for m in self.matches(t)] for t in texts]
+        ids = {m: self.whole.get(m) for matches in found for m in matches}
+        # Matches of like length share a call: their trees are equally wide.
+        unknown = sorted((m for m, known in ids.items() if known is None), key=len)
+        start = 0
+        while start < len(unknown) and len(unknown[start]) <= LONG_MATCH:
+            widest = 1 << (len(unknown[start]) - 1).bit_length()
+            part = [m for m in unknown[start:start + TREE_LEAVES // widest] if len(m) <= widest]
+            ids.update(zip(part, merge(part, self.rank_of)))
+            start += len(part)
+        ids.update((m, merge_long(m, self.ranks)) for m in unknown[start:])
+        return [b"".join(map(ids.__getitem__, matches)) for matches in found]
 
 
 def token_bytes(rank_file: str) -> dict[int, bytes]:
@@ -155,7 +258,7 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", ids: str = "
 
     def make():
         encode = kept_in_worker(owners[0], lambda: BytePairEncoder(rank_file, pattern)).encode
-        return lambda texts: [id_lists([encode(t) if t else b"" for t in texts.to_pylist()])]
+        return lambda texts: [id_lists(encode(texts.to_pylist()))]
 
     return add_text_columns(df, text, f"`{ids}` array<int>", make, owners)
 

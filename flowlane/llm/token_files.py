@@ -18,6 +18,7 @@ table gives no files and reads back as no rows.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from urllib.parse import unquote, urlparse
@@ -30,23 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from flowlane.llm.arrow import kept_in_worker, map_batches, text_slices
-from flowlane.llm.bpe import WORD_START
+from flowlane.llm.bpe import WordMemo
 from flowlane.llm.storage import write_exact_bytes
 
 END_ID = 0
 FILE_TEXT_BYTES = 64 << 20
-MEMO_WORDS = 400_000
-MEMO_CHARS = 48
 READ_DOCUMENTS = 500
 NO_ID = -(1 << 63)
 
 
-class WordTokenizer:
-    """Encodes texts with a ``tokenizers`` byte-level BPE file, word by word.
-
-    Such a tokenizer always cuts before a space that a visible character follows, so a
-    word's ids do not depend on its neighbours and can be remembered.
-    """
+class TextTokenizer:
+    """Encodes texts with a ``tokenizers`` byte-level BPE file; see ``WordMemo``."""
 
     def __init__(self, definition: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -54,23 +49,13 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self.dtype, self.memo = dtype, {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as packed integers."""
-        # A first word has no space before it.
-        words = [[first] + [" " + w for w in rest] if first else [" " + w for w in rest]
-                 for first, *rest in (WORD_START.split(t or "") for t in texts)]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        new = list({w for ws in words for w in ws}.difference(self.memo))
-        self.memo.update(zip(new, (np.array(e.ids, self.dtype).tobytes() for e in
-                                   self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        encoded = [b"".join(map(self.memo.__getitem__, ws)) for ws in words]
-        for word in new:
-            if len(word) > MEMO_CHARS:
-                del self.memo[word]
-        return encoded
+        self.typecode = np.dtype(dtype).char
+        self.encode = WordMemo(self.encode_new).encode
+
+    def encode_new(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed integers."""
+        return [array(self.typecode, e.ids).tobytes() for e in
+                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def id_type(end_id: int, largest_id: int) -> str:
@@ -101,7 +86,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, key: str = "d
     owner = f"token files {dtype} {sha256(definition.encode()).hexdigest()}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = kept_in_worker(owner, lambda: WordTokenizer(definition, dtype))
+        tokenizer = kept_in_worker(owner, lambda: TextTokenizer(definition, dtype))
         at, length = 0, 0
         for batch in batches:
             for part in text_slices(batch, "text"):

@@ -23,9 +23,17 @@ def test_ids_equal_those_of_the_library(rank_file, odd_texts):
     rng = random.Random(5)
     parts = [" ", "  ", "\n", "\t", "a", "the", "é", "漢", "22", "'s", "'", "!!", "\xa0", "\x1c", "lll" * 9]
     texts = [t for t in odd_texts if t is not None] + [
-        "".join(rng.choices(parts, k=rng.randrange(16))) for _ in range(3000)]
-    for text in texts:
-        assert np.frombuffer(own.encode(text), "<i4").tolist() == other.encode_ordinary(text), text
+        "".join(rng.choices(parts, k=rng.randrange(16))) for _ in range(3000)] + [
+        "".join(rng.choices("abenrst", k=k)) for k in (255, 256, 257, 3000)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<i4").tolist() == other.encode_ordinary(text), text
+
+
+def test_a_full_memo_changes_no_ids(rank_file, monkeypatch):
+    monkeypatch.setattr("flowlane.llm.bpe.MEMO_WORDS", 3)
+    own, other = BytePairEncoder(rank_file), reference_encoding(rank_file)
+    for text in ["one two three four five", "five six one seven two", "two one nine five"] * 2:
+        assert np.frombuffer(own.encode([text])[0], "<i4").tolist() == other.encode_ordinary(text)
 
 
 def test_decoding_gives_the_text_back(spark, rank_file, odd_texts):
