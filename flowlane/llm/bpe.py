@@ -20,11 +20,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from flowlane.llm.arrow import add_text_columns, kept_in_worker, map_batches
+from flowlane.llm.arrow import add_text_columns, kept_in_worker, map_batches, text_bytes
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -228,9 +229,23 @@ class BytePairEncoder:
         return [b"".join(map(ids.__getitem__, matches)) for matches in found]
 
 
-def token_bytes(rank_file: str) -> dict[int, bytes]:
-    return {int(rank): base64.b64decode(token)
-            for token, rank in map(str.split, rank_file.splitlines())}
+def token_bytes(rank_file: str) -> pa.Array:
+    """Each token's bytes, at the place of its id."""
+    tokens = {int(rank): base64.b64decode(token)
+              for token, rank in map(str.split, rank_file.splitlines())}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
+
+
+def joined_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    found = tokens.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("ids without a token")
+    data, starts = text_bytes(found)
+    ends = starts[np.concatenate(([0], np.cumsum(sizes)))]
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())
 
 
 def worker_names(rank_file: str, pattern: str) -> tuple[str, str]:
@@ -269,16 +284,14 @@ def decode_ids(df: DataFrame, rank_file: str, ids: str = "ids", decoded: str = "
     owners = worker_names(rank_file, pattern)
     keep = df.drop(decoded)
     schema = StructType([*keep.schema.fields, StructField(decoded, BinaryType())])
+    at = keep.columns.index(ids)
 
     def run(batches):
-        token = kept_in_worker(owners[1], lambda: token_bytes(rank_file)).__getitem__
+        tokens = kept_in_worker(owners[1], lambda: token_bytes(rank_file))
         for batch in batches:
-            lists = batch.column(batch.schema.names.index(ids))
             for start in range(0, batch.num_rows, 256):
-                part = lists.slice(start, 256)
-                out = [b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b""
-                       for x in part]
+                part = batch.slice(start, 256)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(start, 256).columns, pa.array(out, pa.binary())], schema.names)
+                    [*part.columns, joined_tokens(part.column(at), tokens)], schema.names)
 
     return map_batches(keep, run, schema, owners)

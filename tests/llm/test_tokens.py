@@ -46,6 +46,12 @@ def test_decoding_gives_the_text_back(spark, rank_file, odd_texts):
         assert (len(row.ids) == 0) == (not row.text)
 
 
+def test_null_ids_give_empty_bytes(spark, rank_file):
+    df = spark.createDataFrame([(1, [0, 1]), (2, None), (3, []), (4, [1])], "doc_id long, ids array<int>")
+    found = {r.doc_id: bytes(r.decoded) for r in decode_ids(df, rank_file).collect()}
+    assert found == {1: b'!"', 2: b"", 3: b"", 4: b'"'}
+
+
 def test_encoding_an_empty_table(spark, rank_file):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert decode_ids(encode_texts(df, rank_file), rank_file).count() == 0
