@@ -20,7 +20,12 @@ from flowlane.plans.common import job_paths
 from flowlane.plans.lines import arrival_window_aggregate
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
-from flowlane.streaming.sinks import append_to_table, write_batches_by_time, write_each_batch
+from flowlane.streaming.sinks import (
+    ParsedTable,
+    append_to_table,
+    write_batches_by_time,
+    write_each_batch,
+)
 
 SALARY_THRESHOLD = 80000
 AGE_AS_OF = dt.date(2026, 3, 2)
@@ -72,30 +77,24 @@ FROM ({PEOPLE_PARSED_SQL}) WHERE ok
 def people_lines_parse(spark: SparkSession, data_dir: str, on_error: str = "quarantine",
                        output: str | None = None) -> DataFrame:
     """Typed person rows. With ``on_error="quarantine"`` lines that do not parse go,
-    with their raw text, to a quarantine table beside the result instead of failing
-    the job; ``drop``, ``null`` (keep the line, fields NULL) and ``fail`` are the other
+    with their raw text, to a folder of their own beside the valid rows (see
+    ``streaming.sinks.ParsedTable``) instead of failing the job; ``drop``, ``null`` (keep the line, fields NULL) and ``fail`` are the other
     policies (see ``operators.records.handle_invalid``)."""
     paths = job_paths(spark, "people_lines_parse", output)
-    quarantine = paths.side("quarantine")
-
-    def split_batch(batch: DataFrame, batch_id: int) -> None:
-        if on_error != "quarantine":
-            kept = handle_invalid(batch, "is_valid", on_error, fields=PERSON_FIELDS,
-                                  message="person line does not parse")
-            kept.select("received", *PERSON_FIELDS).write.mode("overwrite").parquet(
-                f"{paths.result}/batch_id={batch_id}")
-            return
-        batch.persist()
-        try:
-            (batch.where("is_valid").select("received", *PERSON_FIELDS)
-             .write.mode("overwrite").parquet(f"{paths.result}/batch_id={batch_id}"))
-            (batch.where(~F.col("is_valid")).select("received", "value")
-             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    write_each_batch(_parsed(spark, data_dir), paths.checkpoint, split_batch)
-    return spark.read.parquet(paths.result).select("received", *PERSON_FIELDS)
+    parsed = _parsed(spark, data_dir)
+    columns = ["received", *PERSON_FIELDS]
+    if on_error == "quarantine":
+        table = ParsedTable(parsed, paths.result, columns)
+        write_each_batch(parsed, paths.checkpoint, table.write)
+        return table.read()
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        kept = handle_invalid(batch, "is_valid", on_error, fields=PERSON_FIELDS,
+                              message="person line does not parse")
+        kept.select(*columns).write.mode("overwrite").parquet(f"{paths.result}/batch_id={batch_id}")
+
+    write_each_batch(parsed, paths.checkpoint, save)
+    return spark.read.parquet(paths.result).select(*columns)
 
 
 PEOPLE_AGES_SQL = f"""

@@ -109,6 +109,40 @@ class KeyedTable:
         return newest.select(*self.keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 
+class ParsedTable:
+    """Parsed lines, with those that do not parse set aside.
+
+    One pass writes both: valid rows go to ``is_valid=true`` under the batch's folder,
+    the others to ``is_valid=false`` with their raw text. A replayed batch replaces its
+    folder.
+    """
+
+    def __init__(self, parsed: DataFrame, path: str, columns: Sequence[str], raw: str = "value"):
+        self.spark = parsed.sparkSession
+        self.path = path
+        self.columns, self.raw = list(columns), raw
+        self.schema = self._rows(parsed).schema
+
+    def _rows(self, parsed: DataFrame) -> DataFrame:
+        text = F.when(~F.col("is_valid"), F.col(self.raw)).alias(self.raw)
+        return parsed.select(*self.columns, text, "is_valid")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        (self._rows(batch).write.mode("overwrite").partitionBy("is_valid")
+         .parquet(f"{self.path}/batch_id={int(batch_id)}"))
+
+    def read(self) -> DataFrame:
+        """The valid rows."""
+        return self._stored().where("is_valid").select(*self.columns)
+
+    def read_invalid(self) -> DataFrame:
+        """The lines set aside, with what identifies them."""
+        return self._stored().where("NOT is_valid").select(*self.columns, self.raw)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 def write_batches_by_time(stream: DataFrame, folder: str, checkpoint: str, time_col: str,
                           seconds: int, fmt: str, trigger: dict | None = None,
                           ) -> StreamingQuery:

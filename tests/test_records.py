@@ -14,6 +14,7 @@ from flowlane.operators.records import (
     parse_person_lines,
     parse_quote_lines,
 )
+from flowlane.streaming.sinks import ParsedTable
 
 
 def test_person_lines_validity(spark):
@@ -154,3 +155,15 @@ def test_decoded_messages_keep_null_keys_and_text(spark):
                                      "offset bigint, timestamp timestamp, timestampType int")
     got = [(r.key, r.value) for r in decode_messages(df).collect()]
     assert got == [(None, "smörgåsbord naïve"), ("d'arbo", '{"Name": "d\'arbo"}')]
+
+
+def test_invalid_lines_are_stored_beside_the_valid_rows(spark, tmp_path):
+    parsed = spark.createDataFrame(
+        [(1, "1:a", True), (None, "broken", False), (2, "2:b", True)],
+        "id int, value string, is_valid boolean")
+    table = ParsedTable(parsed, str(tmp_path / "parsed"), ["id"])
+    for batch_id in (0, 0, 1):
+        table.write(parsed, batch_id)
+    table.write(parsed.where("false"), 2)
+    assert sorted(r.id for r in table.read().collect()) == [1, 1, 2, 2]
+    assert [tuple(r) for r in table.read_invalid().collect()] == [(None, "broken")] * 2
