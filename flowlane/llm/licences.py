@@ -1,10 +1,11 @@
 """Find licences in texts with a positional index of licence templates.
 
 Templates are short licence notices. The index keeps, for every word, the templates and
-positions where it stands. A text's rarest licence words (by their frequency in the whole
-corpus) are looked up; occurrences whose distance to the template's start agrees line
-the template up with the text, and the share of the template's words that
-stand there is its score. A template counts only if its mandatory phrase stands in the text too.
+positions where it stands. A template counts only if its mandatory phrase stands in the text.
+The text's licence words are then looked up, the rarest in the whole corpus first. Each
+occurrence lines the template up with the text, and the share of the template's words that
+stand there is its score. A template is looked up until its remaining words could not line up
+any better, so its best place is always found, whatever else the text quotes.
 
 Letters A to Z match in either case. Null and empty texts have no words, no labels and
 score 0. Repeated rows are scanned each; further columns pass through, except those named like
@@ -59,7 +60,6 @@ TEMPLATES = [
     ("cc-by", "creative commons attribution",
      "this work is licensed under a creative commons attribution 4 0 international license"),
 ]
-LOOKED_UP_WORDS = 6
 LEAST_SCORE = 0.7
 
 
@@ -136,20 +136,24 @@ class LicenceIndex:
     def best_match(self, found: np.ndarray, phrases: set[str]) -> tuple[set[str], float]:
         """Labels of the templates that a text holds, and the best template's score."""
         present = np.unique(found[found >= 0])
-        rare = present[np.argsort(self.frequency[present], kind="stable")][:LOOKED_UP_WORDS]
-        starts = {(t, int(place) - position) for word in rare.tolist()
-                  for place in np.flatnonzero(found == word)
-                  for t, position in self.postings.get(word, ()) if TEMPLATES[t][1] in phrases}
-        labels, best = set(), 0.0
-        for t, start in starts:
-            template = self.templates[t]
-            inside = slice(max(0, -start), max(0, min(len(template), len(found) - start)))
-            here = found[start + inside.start:start + inside.stop]
-            score = float((here == template[inside]).sum()) / len(template)
-            best = max(best, score)
-            if score >= LEAST_SCORE:
-                labels.add(TEMPLATES[t][0])
-        return labels, best
+        rarest_first = present[np.argsort(self.frequency[present], kind="stable")].tolist()
+        best = {t: 0 for t, (_, phrase, _) in enumerate(TEMPLATES) if phrase in phrases}
+        # What a place can match at most that none of the words looked up so far has lined up.
+        rest = {t: int(np.isin(self.templates[t], present).sum()) for t in best}
+        margin = max(map(len, self.templates))
+        padded = np.pad(found, margin, constant_values=-1)
+        for word in rarest_first:
+            postings = [(t, position) for t, position in self.postings.get(word, ())
+                        if t in best and rest[t] > best[t]]
+            places = np.flatnonzero(padded == word) if postings else None
+            for t, position in postings:
+                template = self.templates[t]
+                here = padded[(places - position)[:, None] + np.arange(len(template))]
+                best[t] = max(best[t], int((here == template).sum(axis=1).max()))
+                rest[t] -= 1
+        scores = {t: n / len(self.templates[t]) for t, n in best.items()}
+        labels = {TEMPLATES[t][0] for t, score in scores.items() if score >= LEAST_SCORE}
+        return labels, max(scores.values(), default=0.0)
 
 
 def scan_licences(df: DataFrame, frequencies: dict[str, int], text: str = "text") -> DataFrame:

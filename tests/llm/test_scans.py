@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import struct
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +51,31 @@ def test_templates_match_with_few_changes(spark):
     assert found[0].score == 1 and 0.7 < found[1].score < 1 and found[0].n_base == 0
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notices = [text for _, _, text in licences.TEMPLATES]
+    texts = [" and then ".join(some) for n in (2, 4) for some in combinations(notices, n)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in licences.scan_licences(df, licences.document_frequencies(df)).collect():
+        quoted = {label for label, _, text in licences.TEMPLATES if text in row.text}
+        assert quoted <= set(row.labels.split(",")) and row.score == 1
+
+
+def test_best_place_of_a_template_is_found():
+    rng = random.Random(1)
+    index = licences.LicenceIndex({word: rng.randrange(9) for word in licences.vocabulary()})
+    for _ in range(300):
+        words = np.concatenate([index.templates[rng.randrange(len(index.templates))] for _ in range(3)])
+        found = np.array([-1 if rng.random() < 0.4 else w for w in words.tolist()])[rng.randrange(9):]
+        labels, best = set(), 0.0
+        for (label, _, _), template in zip(licences.TEMPLATES, index.templates):
+            n = len(template)
+            padded = np.concatenate([np.full(n, -1), found, np.full(n, -1)])
+            score = max((padded[i:i + n] == template).sum() for i in range(len(found) + n)) / n
+            labels |= {label} if score >= licences.LEAST_SCORE else set()
+            best = max(best, score)
+        assert index.best_match(found, set(index.phrases)) == (labels, best)
+
+
 def test_pages_come_back_from_their_archives(spark, small, tmp_path):
     pages = [tuple(r) for r in spark.read.parquet(f"{small}/pages.parquet").select(
         "page_id", "url", "html").collect()]
