@@ -26,7 +26,6 @@ GRAM_BYTES = 4
 BUCKETS = 1 << 14
 # Clean text of any kind in the corpus scores near 0; a lower mean is far from all of it.
 LEAST_SCORE = -0.3
-TRUSTED_DOCUMENTS = 10_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 

@@ -24,7 +24,7 @@ from flowlane.llm import (
     token_files,
     warc,
 )
-from flowlane.llm.samples import fold_of, hash_sample
+from flowlane.llm.samples import fold_of
 from flowlane.session import job_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -107,9 +107,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and a verdict for every document, by its likeness to documents labelled good."""
     docs = table(spark, folder, "documents", "doc_id", "text")
     good = table(spark, folder, "labels", "doc_id", "quality").where("quality = 1")
-    trusted = hash_sample(good.select("doc_id").distinct(), "doc_id",
-                          quality_rules.TRUSTED_DOCUMENTS).withColumn("good", F.lit(True))
-    marked = docs.join(F.broadcast(trusted), "doc_id", "left").select(
+    trusted = good.select("doc_id").distinct().withColumn("good", F.lit(True))
+    marked = docs.join(trusted, "doc_id", "left").select(
         "text", F.col("good").isNotNull().alias("trusted"))
     ratios = quality_rules.log_ratios(quality_rules.gram_counts(marked))
     return quality_rules.judge_texts(docs, ratios).drop("text")

@@ -134,6 +134,14 @@ def test_rules_keep_good_and_drop_broken_documents(spark, small):
     assert sum(bad) <= 0.15 * len(bad)
 
 
+def test_all_trusted_documents_count(spark, tables):
+    n = 20_000
+    folder = tables("documents", [(i, f"text number {i * i}") for i in range(n)], "doc_id long, text string")
+    tables("labels", [(i, 1) for i in range(n)] * 2, "doc_id long, quality int")
+    # All text is trusted, so no n-gram is more frequent in trusted text than elsewhere.
+    assert quality_verdicts(spark, folder).where("abs(target_score) > 1e-9").count() == 0
+
+
 def plain_targets(sizes: dict, weights=(3, 1, 2)):
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
