@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowlane.llm import bpe, jaccard, languages, mixing, quality_model
 from flowlane.llm.storage import stored
@@ -39,8 +40,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that are in no recognisable language."""
+    """Drop the documents that are in no recognisable language.
+
+    Where no document names its language, there is nothing to compare with, and only texts
+    without a letter go.
+    """
     profiles = languages.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return keep_where(docs, lambda df, text: languages.identify_languages(df, profiles, text),
                       f"lang_pred <> '{languages.UNKNOWN}'")
 

@@ -49,6 +49,15 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, small):
         docs = kept
 
 
+def test_documents_without_language_labels_stay(spark, odd_texts):
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(odd_texts)],
+                               "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_language(spark, df, "")
+    assert kept.columns == df.columns
+    assert {r.doc_id for r in kept.collect()} == {
+        i for i, t in enumerate(odd_texts) if any(c.isalpha() for c in t or "")}
+
+
 def test_pipeline_on_odd_documents(spark, odd_texts, tables):
     rows = [(i, t, None if i % 2 else "en", None, None) for i, t in enumerate(odd_texts)] * 2
     folder = tables("documents", rows, "doc_id long, text string, lang string, source string, n_chars long")
