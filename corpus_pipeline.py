@@ -1,9 +1,8 @@
 """Turn raw documents into token ids for training.
 
 Each stage works on the documents that the one before it kept, written as Parquet and read
-again: broken documents go, then those without a recognisable language, then all but one of
-each group of near-duplicates; the sources are mixed to their weights, and what is left
-is tokenized.
+again: broken documents go, then those without a letter, then all but one of each group of
+near-duplicates; the sources are mixed to their weights, and what is left is tokenized.
 """
 
 from __future__ import annotations
@@ -40,10 +39,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that are in no recognisable language.
+    """Drop the documents without a letter, which are in no language.
 
-    Where no document names its language, there is nothing to compare with, and only texts
-    without a letter go.
+    Texts in a language that no document is labelled with stay, as do all texts with letters
+    where no document names its language.
     """
     profiles = languages.learn_profiles(docs)
     if not profiles:
