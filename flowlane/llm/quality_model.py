@@ -94,14 +94,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCUM
                   key: str = "doc_id", text: str = "text") -> QualityModel:
     """Fit on about ``rows`` documents labelled 1 and as many without a label.
 
-    The prior is the share of 1 among all labels. Which documents are taken depends on a
-    hash of ``key`` alone. Without labels of 1, or without documents, every text scores
-    by the prior.
+    If every document has a label, all of them serve as the unlabelled text: it stands for
+    the corpus, whose good part the prior takes off. The prior is the share of 1 among all
+    labels. Which documents are taken depends on a hash of ``key`` alone. Without labels of
+    1, or without documents, every text scores by the prior.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col(key).isNotNull())
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     trusted = hash_sample(known.where("quality = 1").select(key).distinct(), key, rows)
-    others = hash_sample(docs.select(key).join(known.select(key), key, "left_anti"), key, rows)
+    ids = docs.select(key).where(F.col(key).isNotNull())
+    unlabelled_ids = ids.join(known.select(key), key, "left_anti")
+    others = hash_sample(unlabelled_ids if unlabelled_ids.head(1) else ids, key, rows)
     chosen = trusted.withColumn("trusted", F.lit(True)).unionByName(
         others.distinct().withColumn("trusted", F.lit(False)))
 

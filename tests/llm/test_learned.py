@@ -36,6 +36,14 @@ def test_quality_without_labels(spark, odd_texts):
     assert {round(r.score, 6) for r in found} == {0.5}
 
 
+def test_quality_where_every_document_has_a_label(spark, small):
+    labels = spark.read.parquet(f"{small}/labels.parquet").select("doc_id", "quality").where("quality is not null")
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").join(labels, "doc_id", "left_semi")
+    model = quality_model.learn_quality(docs, labels)
+    found = quality_model.score_quality(docs, model).join(labels, "doc_id").collect()
+    assert sum(r.predicted == r.quality for r in found) > 0.95 * len(found)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").withColumnRenamed("n_chars", "score")
     good = {r.doc_id for r in spark.read.parquet(f"{small}/labels.parquet").where("quality = 1").collect()}
