@@ -19,6 +19,7 @@ from flowlane.llm import (
     licences,
     maxscore,
     mixing,
+    passages,
     quality_model,
     quality_rules,
     token_files,
@@ -122,3 +123,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.learn_quality(docs.where(known), labels.where(known))
     return quality_model.score_quality(docs, model).select(
         "doc_id", (fold_of("doc_id") == 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every document that it shares with benchmark items, and those items."""
+    found = passages.find_passages(table(spark, folder, "documents", "doc_id", "text"),
+                                   table(spark, folder, "benchmark", "item_id", "text"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
