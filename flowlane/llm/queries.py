@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlane.llm import (
     bpe,
+    collocations,
     jaccard,
     languages,
     licences,
@@ -133,3 +134,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents", "text", "lang"))
