@@ -18,9 +18,11 @@ table gives no files and reads back as no rows.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import batched
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -37,6 +39,9 @@ from flowlane.llm.storage import write_exact_bytes
 END_ID = 0
 FILE_TEXT_BYTES = 64 << 20
 READ_DOCUMENTS = 500
+JOINED_WORDS = 1000
+ONE_WORD = re.compile(r" \S+")
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 NO_ID = -(1 << 63)
 
 
@@ -49,13 +54,31 @@ class TextTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
-        self.typecode = np.dtype(dtype).char
+        self.dtype = np.dtype(dtype)
+        tokens = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.begins_word[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
         self.encode = WordMemo(self.encode_new).encode
 
     def encode_new(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed integers."""
-        return [array(self.typecode, e.ids).tobytes() for e in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text as packed integers.
+
+        Single words after a space go to the tokenizer joined, many to a call. Their ids are
+        told apart by the spaces, before each of which the tokenizer cuts.
+        """
+        joined = [i for i, text in enumerate(texts) if ONE_WORD.fullmatch(text)]
+        packed = dict.fromkeys(range(len(texts)), b"")
+        for group in batched(joined, JOINED_WORDS):
+            ids = np.array(self.tokenizer.encode("".join(texts[i] for i in group),
+                                                 add_special_tokens=False).ids)
+            cuts = np.flatnonzero(self.begins_word[ids]) * self.dtype.itemsize
+            data = ids.astype(self.dtype).tobytes()
+            packed |= {i: data[a:b] for i, a, b in zip(group, cuts.tolist(), [*cuts[1:].tolist(), len(data)],
+                                                       strict=True)}
+        others = sorted(packed.keys() - set(joined))
+        packed |= {i: array(self.dtype.char, e.ids).tobytes() for i, e in zip(
+            others, self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False))}
+        return list(packed.values())
 
 
 def id_type(end_id: int, largest_id: int) -> str:
@@ -116,7 +139,9 @@ def file_bases(spark: SparkSession, path: str, dtype: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{path}/kind=tokens").select(
         "path", F.substring_index("path", "/", -1).alias("name"),
         (F.col("length") / np.dtype(dtype).itemsize).cast("long").alias("n"))
-    earlier = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
+    # By number: names as text put part-100000 before part-99999.
+    number = F.regexp_extract("name", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number, "name").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", "name", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
 
 

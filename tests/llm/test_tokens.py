@@ -90,6 +90,15 @@ def test_several_token_files_continue_each_other(spark, tokenizer_file, small, t
         end += len(row.ids) // 4
 
 
+def test_files_are_ordered_by_number(spark, tmp_path):
+    folder = tmp_path / "kind=tokens"
+    folder.mkdir()
+    for number, size in ((99_998, 2), (99_999, 4), (100_000, 6)):
+        (folder / f"part-{number:05}-c000.txt").write_bytes(bytes(size))
+    bases = {r.name[5:11].strip("-"): r.before for r in file_bases(spark, str(tmp_path), "<u2").collect()}
+    assert bases == {"99998": 0, "99999": 1, "100000": 3}
+
+
 def test_no_documents_give_no_tokens(spark, tokenizer_file, tmp_path):
     df = spark.createDataFrame([], "doc_id long, text string")
     path = str(tmp_path / "tokens")
