@@ -72,12 +72,12 @@ class PhraseHashes:
                                      powers(pow(base, -1, 1 << 64), n)))
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where the phrases of ``size`` words begin, and their two fingerprints."""
+        """Where the phrases of ``size`` words begin, and their fingerprints of 64 and of 32 bits."""
         begins = np.flatnonzero(self.room >= size)
         own = self.languages[self.text[begins]]
         first, second = (mix((sums[begins + size] - sums[begins]) * inverse[begins] + own + np.uint64(size))
                          for sums, inverse in self.polynomials)
-        return begins, first, second
+        return begins, first, second >> np.uint64(32)
 
     def text_of(self, begin: int, size: int) -> str:
         """A phrase's words, joined by single spaces."""
