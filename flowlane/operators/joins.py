@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlane.functions.time import floor_time
+
 # Output names of guitar-player and band columns; both tables have id and name.
 PLAYER_COLUMNS = {"id": "player_id", "name": "player_name", "guitars": "guitars",
                   "band": "band"}
@@ -86,3 +88,38 @@ def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_k
                 & (rw[right_time] >= lw[left_time] - bound)
                 & (rw[right_time] <= lw[left_time] + bound))
     return lw.join(rw, cond, "left_outer").drop("_salt", "_right_salt")
+
+
+def last_before(left: DataFrame, right: DataFrame, key: str, time_col: str, right_time: str,
+                right_columns: Sequence[str], within_s: int, slice_s: int = 3600) -> DataFrame:
+    """Every row of ``left`` with the last row of ``right`` of the same ``key`` at or before
+    its time, at most ``within_s`` seconds earlier; NULLs where there is none.
+
+    Of several right rows at that time the greatest counts, by ``right_columns``. Both sides
+    are merged in time order per key and slice of ``slice_s`` seconds, so a very active key
+    is spread over many tasks. Each slice begins with the last right row of earlier slices,
+    which is found among one row per key and slice.
+    """
+    found = F.struct(right_time, *right_columns)
+    # Rows without key or time match nothing, and would all share one task.
+    whole = F.col(key).isNotNull() & F.col(time_col).isNotNull()
+    rows = left.where(whole).select(
+        key, F.col(time_col).alias("_at"), F.struct(*left.columns).alias("_left"), F.lit(None).cast(
+            right.select(found.alias("x")).schema["x"].dataType).alias("_right"))
+    marks = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        key, F.col(right_time).alias("_at"), F.lit(None).cast(
+            left.select(F.struct(*left.columns).alias("x")).schema["x"].dataType).alias("_left"),
+        found.alias("_right"))
+    merged = rows.unionByName(marks).withColumn("_slice", floor_time("_at", slice_s))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = merged.groupBy(key, "_slice").agg(F.max("_right").alias("_last")).select(
+        key, "_slice", F.max("_last").over(earlier).alias("_right")).where(
+        F.col("_right").isNotNull()).withColumn("_at", F.col(f"_right.{right_time}"))
+    so_far = Window.partitionBy(key, "_slice").orderBy("_at", F.col("_left").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    matched = merged.unionByName(carried, allowMissingColumns=True).withColumn(
+        "_right", F.max("_right").over(so_far)).where(F.col("_left").isNotNull())
+    near = F.unix_micros("_at") - F.unix_micros(f"_right.{right_time}") <= within_s * 1_000_000
+    names = [right_time, *right_columns]
+    result = matched.select("_left.*", *[F.when(near, F.col(f"_right.{name}")).alias(name) for name in names])
+    return result.unionByName(left.where(~whole), allowMissingColumns=True)

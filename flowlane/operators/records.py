@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
 from flowlane.functions.time import epoch_millis_to_timestamp, iso_date, month_name_date
 
@@ -277,3 +277,34 @@ def keyed_json(df: DataFrame, key_source: str, fields: Sequence[str]) -> DataFra
     order; NULL fields are left out of the JSON."""
     return df.select(F.col(key_source).alias("key"),
                      F.to_json(F.struct(*fields)).alias("value"))
+
+
+def load_json_fields(df: DataFrame, value: str, schema: str | StructType) -> DataFrame:
+    """Add ``schema``'s fields from JSON in the binary column ``value``, and why it cannot
+    be loaded: ``reason`` is ``not_json`` if it is not one whole JSON object in UTF-8,
+    ``wrong_type`` if a field has another type, else NULL.
+
+    Whole-number fields take numbers without fraction or exponent that fit them, other
+    number fields any number, and all fields may be missing or JSON null. Fields of rows with
+    a reason are NULL. Field names are case-sensitive; further fields are ignored.
+    """
+    target = _as_struct_type(schema)
+    text = F.when(F.is_valid_utf8(F.col(value).cast("string")), F.col(value).cast("string"))
+    raw = StructType([StructField(f.name, VariantType()) for f in target.fields])
+    read = df.select("*", F.from_json(text, raw, _JSON_OPTIONS).alias("_json"),
+                     is_json_object(text).alias("_whole"))
+    right = F.lit(True)
+    for field in target.fields:
+        found = F.schema_of_variant(F.col("_json")[field.name])
+        if isinstance(field.dataType, StringType):
+            fits = found == "STRING"
+        elif isinstance(field.dataType, LongType):
+            fits = found == "BIGINT"
+        else:
+            fits = found.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+        right = right & F.coalesce(fits | (found == "VOID"), F.lit(True))
+    reason = F.when(~F.col("_whole"), "not_json").when(~right, "wrong_type")
+    judged = read.withColumn("reason", reason)
+    fields = [F.when(F.col("reason").isNull(), F.try_variant_get(F.col("_json")[f.name], "$", f.dataType.simpleString()))
+              .alias(f.name) for f in target.fields]
+    return judged.select(*df.columns, *fields, "reason")

@@ -96,3 +96,33 @@ def top_per_window(df: DataFrame, total_col: str, k: int = 1,
     if rank_col:
         return kept.withColumn(rank_col, F.col("_rank").cast("int")).drop("_rank")
     return kept.drop("_rank")
+
+
+def session_parts(df: DataFrame, key: str, time_col: str, gap_s: int,
+                  totals: dict[str, Column]) -> DataFrame:
+    """Partial sessions: per ``key`` and stretch of ``gap_s`` seconds, the first and last
+    event and the aggregates ``totals``.
+
+    Two events of one stretch are never further apart than the gap, so they share a session.
+    A very active key thus shrinks to a row per stretch before anything is shuffled.
+    """
+    known = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+    return known.groupBy(key, floor_time(time_col, gap_s).alias("stretch")).agg(
+        F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
+        *[total.alias(name) for name, total in totals.items()])
+
+
+def merge_sessions(parts: DataFrame, key: str, gap_s: int, totals: Sequence[str]) -> DataFrame:
+    """Sessions of the partial ones: a session ends where more than ``gap_s`` seconds pass
+    without an event. ``totals`` are added up, NULLs skipped."""
+    def joined(df: DataFrame, by: str) -> DataFrame:
+        return df.groupBy(key, by).agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            *[F.sum(name).alias(name) for name in totals])
+
+    by_time = Window.partitionBy(key).orderBy("stretch")
+    idle = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(by_time))
+    starts = F.coalesce((idle > gap_s * 1_000_000).cast("int"), F.lit(1))
+    numbered = joined(parts, "stretch").withColumn("starts", starts).withColumn(
+        "session", F.sum("starts").over(by_time))
+    return joined(numbered, "session").drop("session")

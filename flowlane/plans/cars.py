@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowlane.operators.aggregates import aggregate_column, count_by
 from flowlane.operators.joins import interval_left_join
-from flowlane.operators.records import CAR_FIELDS, keyed_by_upper, keyed_json, parse_car_values
+from flowlane.operators.records import CAR_SCHEMA, CAR_FIELDS, keyed_by_upper, keyed_json, load_json_fields, parse_car_values
 from flowlane.operators.transforms import above
 from flowlane.plans.common import HOUR, job_paths
 from flowlane.plans.messages import topic_messages
@@ -358,3 +358,91 @@ def listing_message_match_job(cars: DataFrame, messages: DataFrame, result: str,
     """Run ``listing_message_matches`` over two streams into a result table."""
     append_to_table(listing_message_matches(cars, messages, bound_s, delay), result,
                     checkpoint)
+
+
+# Car messages that cannot be loaded (DuckDB, over table messages). DuckDB's JSON parser takes
+# the numbers Infinity and NaN, which these messages do not hold.
+DEAD_LETTERS_SQL = """
+WITH m AS (SELECT *, decode(value) AS text, json_valid(decode(value)) AS valid
+           FROM messages WHERE topic = 'cars'),
+j AS (SELECT *, CASE WHEN valid THEN text::JSON END AS j FROM m)
+SELECT 'cars_dead_letters' AS topic, key, value, partition AS source_partition,
+       "offset" AS source_offset,
+       CASE WHEN coalesce(json_type(j), '') <> 'OBJECT' THEN 'not_json' ELSE 'wrong_type' END AS reason
+FROM j
+WHERE coalesce(json_type(j), '') <> 'OBJECT'
+   OR NOT list_bool_and(list_transform(['Name', 'Year', 'Origin'], lambda f:
+        coalesce(json_type(j, f), 'NULL') IN ('VARCHAR', 'NULL')))
+   OR NOT list_bool_and(list_transform(['Cylinders', 'Horsepower', 'Weight_in_lbs'], lambda f:
+        coalesce(json_type(j, f), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')))
+   OR NOT list_bool_and(list_transform(['Miles_per_Gallon', 'Displacement', 'Acceleration'], lambda f:
+        coalesce(json_type(j, f), 'NULL') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')))
+"""
+
+
+class LoadedMessages:
+    """Car messages split into a typed car table and letters that cannot be loaded.
+
+    Each batch writes both parts in one pass to a folder of its own, which a replay
+    replaces. So every message is in one of them, once, also after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, messages: DataFrame, batch_id: int) -> None:
+        loaded = load_json_fields(messages.select(
+            "key", "value", F.col("partition").alias("source_partition"),
+            F.col("offset").alias("source_offset")), "value", CAR_SCHEMA)
+        dead = F.col("reason").isNotNull()
+        rows = loaded.withColumn("key", F.when(dead, F.col("key"))).withColumn(
+            "value", F.when(dead, F.col("value"))).withColumn("is_dead", dead)
+        rows.write.mode("overwrite").partitionBy("is_dead").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(
+            f"key BINARY, value BINARY, source_partition INT, source_offset BIGINT, {CAR_SCHEMA}, "
+            "reason STRING, is_dead BOOLEAN, batch_id INT").parquet(self.path)
+
+    def cars(self) -> DataFrame:
+        """The typed car table, with each car's place in the topic."""
+        return self._stored().where("not is_dead").select(*CAR_FIELDS, "source_partition", "source_offset")
+
+    def dead_letters(self, topic: str, batch_id: int | None = None) -> DataFrame:
+        """The other messages as they are sent to ``topic``; of one batch, if it is given."""
+        rows = self._stored().where("is_dead")
+        rows = rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
+        return rows.select(F.lit(topic).alias("topic"), "key", "value", "source_partition",
+                           "source_offset", "reason")
+
+
+def car_messages_dead_letters(spark: SparkSession, data_dir: str, topic: str = "cars_dead_letters",
+                              source: str = "cars", bootstrap_servers: str | None = None,
+                              messages: DataFrame | None = None, trigger: dict | None = None,
+                              output: str | None = None) -> DataFrame:
+    """Load car messages into a typed car table; send the others to ``topic`` with the reason.
+
+    Returns the dead letters. Messages come from ``messages``, a stream with Kafka's row
+    schema, or from the topic ``source``, live or stored. With ``bootstrap_servers`` dead
+    letters are also published, the reason and the message's origin as headers; after a
+    failure a letter may be published twice, as Kafka's sink allows. The car table is read
+    with ``LoadedMessages(spark, f"{output}/result").cars()``.
+    """
+    paths = job_paths(spark, "car_messages_dead_letters", output)
+    table = LoadedMessages(spark, paths.result)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id)
+        if bootstrap_servers:
+            headers = F.array(*(F.struct(F.lit(name).alias("key"),
+                                         F.col(name).cast("string").cast("binary").alias("value"))
+                                for name in ("reason", "source_partition", "source_offset")))
+            (table.dead_letters(topic, batch_id).select("topic", "key", "value", headers.alias("headers"))
+             .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+             .option("includeHeaders", "true").save())
+
+    stream = messages if messages is not None else topic_messages(
+        spark, data_dir, bootstrap_servers, topics=[source])
+    write_each_batch(stream, paths.checkpoint, load, trigger=trigger)
+    return table.dead_letters(topic)

@@ -31,6 +31,7 @@ from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stage_by_time, stream_table, table_path
 from flowlane.streaming.sinks import (
     KeyedTable,
+    VersionedResult,
     append_to_table,
     replace_table_each_batch,
     write_each_batch,
@@ -466,3 +467,69 @@ def purchase_arrival_delays(spark: SparkSession, data_dir: str, delay_minutes: f
             .select("day", "rows", "late_rows", "mean_delay_s", "max_delay_s",
                     F.col("_q")[0].alias("p50_delay_s"), F.col("_q")[1].alias("p90_delay_s"),
                     F.col("_q")[2].alias("p99_delay_s")))
+
+
+# Items that sell over three times their hourly rate of the day before (DuckDB, over purchases).
+DEMAND_ALERTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) time_bucket(INTERVAL 1 HOUR, time) AS h,
+                  lower(trim(item)) AS item, coalesce(quantity, 0) AS quantity
+           FROM purchases WHERE time IS NOT NULL AND item IS NOT NULL),
+t AS (SELECT item, h, CAST(sum(quantity) AS BIGINT) AS units FROM p GROUP BY ALL),
+w AS (SELECT *, min(h) OVER (PARTITION BY item) AS first_h,
+             CAST(sum(units) OVER (PARTITION BY item ORDER BY h RANGE BETWEEN INTERVAL 24 HOUR PRECEDING
+                                   AND INTERVAL 1 HOUR PRECEDING) AS BIGINT) AS prior_units
+      FROM t)
+SELECT h AS window_start, h + INTERVAL 1 HOUR AS window_end, item, units, prior_units
+FROM w WHERE first_h <= h - INTERVAL 24 HOUR AND prior_units > 0 AND units * 24 > 3 * prior_units
+"""
+
+
+def demand_alerts(hourly: DataFrame, factor: float = 3, hours: int = 24) -> DataFrame:
+    """Hours in which an item sold over ``factor`` times its mean hourly units of the
+    ``hours`` before, from ``item``, ``hour`` and ``units`` (one row per hour with sales)."""
+    clock = Window.partitionBy("item").orderBy(F.unix_seconds("hour"))
+    before = clock.rangeBetween(-hours * HOUR, -HOUR)
+    judged = hourly.select(
+        F.col("hour").alias("window_start"), F.timestamp_seconds(F.unix_seconds("hour") + HOUR).alias("window_end"),
+        "item", "units", F.sum("units").over(before).alias("prior_units"),
+        (F.unix_seconds("hour") - F.min(F.unix_seconds("hour")).over(clock)).alias("age"))
+    return judged.where((F.col("age") >= hours * HOUR) & (F.col("prior_units") > 0)
+                        & (F.col("units") * hours > factor * F.col("prior_units"))).drop("age")
+
+
+def item_demand_alerts(spark: SparkSession, data_dir: str, factor: float = 3,
+                       purchases: DataFrame | None = None, trigger: dict | None = None,
+                       output: str | None = None) -> DataFrame:
+    """Alert on products that sell far above their usual rate.
+
+    ``purchases`` is a live stream (default: the stored purchases, as a stream). Spellings
+    that differ in case or outer spaces are one item, and a re-delivered purchase counts
+    once, however late. Copies have equal times, so each batch only reads the stored
+    purchases of the days that it touches again, replaces those days' hourly totals and
+    publishes new alerts.
+    """
+    paths = job_paths(spark, "item_demand_alerts", output)
+    totals = VersionedResult(spark, paths.side("hourly"))
+    alerts = VersionedResult(spark, paths.result)
+    kept = paths.side("purchases")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_format("hour", "yyyyMMdd")
+        sold = batch.where(F.col("time").isNotNull() & F.col("item").isNotNull()).select(
+            "id", floor_time("time", HOUR).alias("hour"), F.lower(F.trim("item")).alias("item"),
+            F.coalesce("quantity", F.lit(0)).alias("quantity"), day.alias("day")).dropDuplicates(["id"])
+        sold.write.mode("overwrite").partitionBy("day").parquet(f"{kept}/micro_batch={batch_id}")
+        stored = spark.read.schema("id STRING, hour TIMESTAMP, item STRING, quantity INT, micro_batch INT, "
+                                   "day STRING").option("basePath", kept).parquet(f"{kept}/micro_batch=*")
+        touched = [row.day for row in stored.where(F.col("micro_batch") == batch_id).select("day")
+                   .distinct().collect()]  # days, not purchases
+        again = stored.where(F.col("day").isin(touched) & (F.col("micro_batch") <= batch_id))
+        hourly = again.dropDuplicates(["id"]).groupBy("item", "hour").agg(F.sum("quantity").alias("units"))
+        if totals.exists():
+            hourly = hourly.unionByName(totals.read().where(~day.isin(touched)))
+        totals.publish(hourly, batch_id)
+        alerts.publish(demand_alerts(totals.read(), factor), batch_id)
+
+    stream = _purchases(spark, data_dir) if purchases is None else purchases
+    write_each_batch(stream, paths.checkpoint, update, trigger=trigger)
+    return alerts.read()

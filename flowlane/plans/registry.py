@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlane.plans import bands, cars, colors, lines, members, messages, people, purchases, stocks
+from flowlane.plans import bands, cars, colors, events, lines, members, messages, people, purchases, stocks
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -19,6 +19,7 @@ def jobs() -> dict[str, Job]:
         "band_player_counts": bands.band_player_counts,
         "batch_number_sum": lines.batch_number_sum,
         "car_json_names": cars.car_json_names,
+        "car_messages_dead_letters": cars.car_messages_dead_letters,
         "car_messages_parse": cars.car_messages_parse,
         "car_name_counts": cars.car_name_counts,
         "cars_jdbc_append": cars.cars_jdbc_append,
@@ -40,6 +41,7 @@ def jobs() -> dict[str, Job]:
         "hourly_sliding_item_leaderboard": purchases.hourly_sliding_item_leaderboard,
         "item_daily_totals_upsert": purchases.item_daily_totals_upsert,
         "item_daily_totals_watermarked": purchases.item_daily_totals_watermarked,
+        "item_demand_alerts": purchases.item_demand_alerts,
         "item_quantity_quantiles_approx": purchases.item_quantity_quantiles_approx,
         "item_totals_update_changes": purchases.item_totals_update_changes,
         "kafka_line_word_counts": messages.kafka_line_word_counts,
@@ -74,6 +76,7 @@ def jobs() -> dict[str, Job]:
         "powerful_cars": cars.powerful_cars,
         "processing_time_char_counts": lines.processing_time_char_counts,
         "purchase_arrival_delays": purchases.purchase_arrival_delays,
+        "purchase_last_click": events.purchase_last_click,
         "purchase_late_audit": purchases.purchase_late_audit,
         "purchase_watermark_progress": purchases.purchase_watermark_progress,
         "purchases_backfill_stream": purchases.purchases_backfill_stream,
@@ -90,6 +93,8 @@ def jobs() -> dict[str, Job]:
         "stock_csv_with_corrupt": stocks.stock_csv_with_corrupt,
         "stock_lines_parse": stocks.stock_lines_parse,
         "stock_lines_quarantine": stocks.stock_lines_quarantine,
+        "stock_price_history": stocks.stock_price_history,
         "stock_price_stats_by_company": stocks.stock_price_stats_by_company,
+        "user_sessions": events.user_sessions,
         "word_counts_per_batch": lines.word_counts_per_batch,
     }

@@ -20,3 +20,5 @@ STOCK_LINES = "file_name STRING, modified TIMESTAMP, line_no INT, value STRING"
 BANDS = "hometown STRING, id BIGINT, name STRING, year BIGINT"
 
 GUITAR_PLAYERS = "band BIGINT, guitars ARRAY<BIGINT>, id BIGINT, name STRING"
+
+EVENTS = "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE"

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +45,44 @@ def write_each_batch(stream: DataFrame, checkpoint: str,
     return run_stream(writer, checkpoint, trigger, settings=settings)
 
 
+class VersionedResult:
+    """A result that is replaced as a whole and stays readable meanwhile.
+
+    Every result goes to a folder of its own. Only when it is complete is that folder's name
+    appended to a small table, and readers take the newest name. So a failed or running write
+    changes nothing for them, and a replayed batch adds an equal result. Older folders are
+    kept; they can be removed once nobody reads them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def publish(self, df: DataFrame, number: int) -> None:
+        """Make ``df`` the result, if no result has a greater ``number``."""
+        folder = f"{self.path}/results/{int(number)}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        name = self.spark.range(1).select(F.lit(int(number)).alias("number"), F.lit(folder).alias("folder"),
+                                          F.current_timestamp().alias("written"))
+        name.coalesce(1).write.mode("append").parquet(f"{self.path}/published")
+
+    def read(self) -> DataFrame:
+        """The newest complete result."""
+        newest = (self.spark.read.schema("number INT, folder STRING, written TIMESTAMP")
+                  .parquet(f"{self.path}/published").agg(F.max_by("folder", F.struct("number", "written"))))
+        return self.spark.read.parquet(newest.first()[0])
+
+    def exists(self) -> bool:
+        """Whether any result was published."""
+        try:
+            self.read()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return True
+
+
 def replace_table_each_batch(stream: DataFrame, path: str, checkpoint: str,
                              trigger: dict | None = None,
                              order_by: Sequence[Column] = ()) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlane.plans import bands, cars, colors, lines, members, messages, people, purchases, stocks
+from flowlane.plans import bands, cars, colors, events, lines, members, messages, people, purchases, stocks
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -92,6 +92,11 @@ CASES = {
     "late_color_quarantine": (colors.late_color_quarantine, colors.LATE_COLORS_SQL),
     "people_salary_report": (people.people_salary_report, people.SALARY_REPORT_SQL),
     "people_lines_quarantine": (people.people_lines_quarantine, people.PEOPLE_QUARANTINE_SQL),
+    "car_messages_dead_letters": (cars.car_messages_dead_letters, cars.DEAD_LETTERS_SQL),
+    "user_sessions": (events.user_sessions, events.SESSIONS_SQL),
+    "purchase_last_click": (events.purchase_last_click, events.LAST_CLICK_SQL),
+    "item_demand_alerts": (purchases.item_demand_alerts, purchases.DEMAND_ALERTS_SQL),
+    "stock_price_history": (stocks.stock_price_history, stocks.PRICE_HISTORY_SQL),
     "stock_lines_quarantine": (stocks.stock_lines_quarantine, stocks.QUOTE_QUARANTINE_SQL),
 }
 
