@@ -41,6 +41,8 @@ from flowlane.llm.storage import small_enough, stored
 SHINGLE_WORDS = 5
 PERCENT = 80
 FRAGMENT_TEXT_BYTES = 12 << 20
+MOST_FRAGMENTS = 1 << 16
+ROW_SHINGLES = 64
 STATE_ROWS = 1_000_000
 BLOCK_DOCUMENTS = 1024
 MATRIX_COLUMNS = 4096
@@ -76,50 +78,76 @@ def array_of(value: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(value, dtype)
 
 
+def packed(documents: np.ndarray) -> bytes:
+    """Ascending document numbers as their differences, equal bytes of all side by side.
+
+    Nearly all these bytes are 0, so a number takes about one byte once it is compressed.
+    """
+    steps = np.diff(documents, prepend=0).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(value: bytes) -> np.ndarray:
+    steps = np.frombuffer(value, np.uint8).reshape(4, -1).T.copy().view("<u4")
+    return np.cumsum(steps.ravel(), dtype=np.int64)
+
+
+def slice_groups(batches: Iterable[pa.RecordBatch], shingles: int) -> Iterator[tuple]:
+    """Ids, shingles and their document numbers of slices with about ``shingles`` in all."""
+    ids, hashes, documents, held, n = [], [], [], 0, 0
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            found, text = shingle_sets(part.column(1))
+            ids.append(part.column(0).to_numpy())
+            hashes.append(found)
+            documents.append(text + n)
+            held, n = held + len(found), n + part.num_rows
+            if held >= shingles:
+                yield np.concatenate(ids), np.concatenate(hashes), np.concatenate(documents)
+                ids, hashes, documents, held, n = [], [], [], 0, 0
+    if ids:
+        yield np.concatenate(ids), np.concatenate(hashes), np.concatenate(documents)
+
+
 def cut_into_fragments(docs: DataFrame, fragments: int) -> DataFrame:
     """One row per slice of documents and fragment of the shingle order.
 
-    ``tokens`` has the low halves of the shingle hashes in the fragment, ``sizes`` how many
-    of them each document has, ``keys`` a hash of each document's whole set. The first
-    fragment's row also has the documents' ids and set sizes.
+    ``tokens`` has the low halves of the shingle hashes in the fragment, ``documents`` the
+    document of each, so a document takes room only where it has shingles. A slice has enough
+    text for its rows to be filled, however many fragments there are. The first fragment's row
+    also has the documents' ``ids``, set sizes (``totals``) and hashes of their sets (``keys``).
     """
-    schema = ("slice long, fragment int, keys binary, sizes binary, tokens binary, "
-              "ids binary, totals binary")
-    names = [field.split()[0] for field in schema.split(", ")]
+    names = [field.split()[0] for field in FRAGMENT.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                hashes, text = shingle_sets(part.column(1))
-                n = part.num_rows
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))))
-                edges = np.searchsorted(text, np.arange(n + 1))
-                keys = np.diff(sums[edges]).astype("<u8").tobytes()
-                fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-                low = hashes.astype("<u4")
-                order = np.argsort(fragment, kind="stable")
-                ends = np.searchsorted(fragment[order], np.arange(fragments + 1))
-                rows = []
-                for f in range(fragments):
-                    own = order[ends[f]:ends[f + 1]]
-                    rows.append((number, f, keys,
-                                 np.bincount(text[own], minlength=n).astype("<u4").tobytes(),
-                                 low[own].tobytes(),
-                                 part.column(0).to_numpy().astype("<i8").tobytes() if f == 0 else None,
-                                 np.diff(edges).astype("<u4").tobytes() if f == 0 else None))
-                number += 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), FRAGMENT_TYPES)], names)
-
-    return docs.transform(map_batches, cut, schema)
-
-
+        for ids, hashes, text in slice_groups(batches, ROW_SHINGLES * fragments):
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))))
+            edges = np.searchsorted(text, np.arange(len(ids) + 1))
+            fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+            order = np.argsort(fragment, kind="stable")
+            ends = np.searchsorted(fragment[order], np.arange(fragments + 1))
+            whole = (ids.astype("<i8").tobytes(), np.diff(edges).astype("<u4").tobytes(),
+                     np.diff(sums[edges]).astype("<u8").tobytes())
+            rows = []
+            for f in range(fragments):
+                own = order[ends[f]:ends[f + 1]]
+                if len(own) or f == 0:
+                    rows.append((number, f, packed(text[own]), hashes[own].astype("<u4").tobytes(),
+                                 *(whole if f == 0 else (None,) * 3)))
+            number += 1
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), FRAGMENT_TYPES)], names)
+
+    return docs.transform(map_batches, cut, FRAGMENT)
+
+
+FRAGMENT = ("slice long, fragment int, documents binary, tokens binary, ids binary, totals binary, "
+            "keys binary")
 FRAGMENT_TYPES = [pa.int64(), pa.int32()] + [pa.binary()] * 5
 
 
 class TokenCounts:
-    """How often each token occurs, and whether in more than one set.
+    """How many documents hold each token.
 
     Memory grows with the distinct tokens, not with how often one occurs.
     """
@@ -127,36 +155,33 @@ class TokenCounts:
     def __init__(self):
         self.parts, self.waiting = [], 0
 
-    def add(self, tokens: np.ndarray, keys: np.ndarray) -> None:
-        self.parts.append((tokens, keys, np.ones(len(tokens), np.uint32), np.zeros(len(tokens), bool)))
+    def add(self, tokens: np.ndarray) -> None:
+        self.parts.append((tokens, np.ones(len(tokens), np.uint32)))
         self.waiting += len(tokens)
         if self.waiting >= STATE_ROWS:
             self.combine()
 
     def combine(self) -> None:
-        tokens, keys, counts, shared = (np.concatenate(x) for x in zip(*self.parts))
+        tokens, counts = (np.concatenate(x) for x in zip(*self.parts))
         order = np.argsort(tokens, kind="stable")
-        tokens, keys = tokens[order], keys[order]
+        tokens = tokens[order]
         new = np.ones(len(tokens), bool)
         new[1:] = tokens[1:] != tokens[:-1]
         begins = np.flatnonzero(new)
         if len(begins):
-            other = shared[order] | (keys != np.repeat(keys[begins], np.diff(np.append(begins, len(keys)))))
-            self.parts = [(tokens[begins], keys[begins], np.add.reduceat(counts[order], begins, dtype=np.uint32),
-                           np.logical_or.reduceat(other, begins))]
+            self.parts = [(tokens[begins], np.add.reduceat(counts[order], begins, dtype=np.uint32))]
         self.waiting = 0
 
     def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens in order, and for each a step on a logarithmic scale; 0: not shared."""
+        """The tokens in order, and for each a step on a logarithmic scale; 0: in one document."""
         self.combine()
-        tokens, _, counts, shared = self.parts[0]
-        return tokens, np.where(shared, np.minimum(255, 1 + 6 * np.log2(counts)), 0).astype(np.uint8)
+        tokens, counts = self.parts[0]
+        return tokens, np.where(counts > 1, np.minimum(255, 1 + 6 * np.log2(counts)), 0).astype(np.uint8)
 
 
 def shared_tokens(fragments: DataFrame, parts: int) -> DataFrame:
-    """Keep the tokens that several sets share, each with its frequency step."""
-    schema = ("slice long, fragment int, keys binary, sizes binary, tokens binary, "
-              "ids binary, totals binary, steps binary")
+    """Keep the tokens that several documents share, each with its frequency step."""
+    schema = f"{FRAGMENT}, steps binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), lambda row: row["fragment"]):
@@ -165,21 +190,20 @@ def shared_tokens(fragments: DataFrame, parts: int) -> DataFrame:
                 for row in rows:
                     pickle.dump(row, kept)
                     n += 1
-                    counts.add(array_of(row["tokens"], "<u4"),
-                               np.repeat(array_of(row["keys"], "<u8"), array_of(row["sizes"], "<u4")))
+                    counts.add(array_of(row["tokens"], "<u4"))
                 tokens, steps = counts.frequencies()
                 kept.seek(0)
                 for _ in range(n):
                     row = pickle.load(kept)
                     own = array_of(row["tokens"], "<u4")
-                    step = steps[np.searchsorted(tokens, own)]
-                    text = np.repeat(np.arange(len(row["sizes"]) // 4), array_of(row["sizes"], "<u4"))
-                    row |= {"tokens": own[step > 0].tobytes(), "steps": step[step > 0].tobytes(),
-                            "sizes": np.bincount(text[step > 0], minlength=len(row["sizes"]) // 4)
-                            .astype("<u4").tobytes()}
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row[name]], t) for name, t in
-                         zip(names, FRAGMENT_TYPES + [pa.binary()])], names)
+                    step = steps[np.searchsorted(tokens, own)] if len(own) else np.zeros(0, np.uint8)
+                    held = step > 0
+                    row |= {"tokens": own[held].tobytes(), "steps": step[held].tobytes(),
+                            "documents": packed(unpacked(row["documents"])[held])}
+                    if held.any() or row["ids"] is not None:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([row[name]], t) for name, t in
+                             zip(names, FRAGMENT_TYPES + [pa.binary()])], names)
 
     names = [field.split()[0] for field in schema.split(", ")]
     return (fragments.repartition(parts, "fragment").sortWithinPartitions("fragment")
@@ -190,23 +214,22 @@ def rarest_shingles(shared: DataFrame, percent: int) -> DataFrame:
     """Per document its ``id``, set size ``n``, set ``key``, and rarest shared shingles.
 
     Two sets that link differ in few shingles, so of each set's rarest ones, one more than
-    it may miss, at least one is common. Shingles that no other set holds come first
+    it may miss, at least one is common. Shingles that no other document holds come first
     and cannot be it. A document that has too many of those keeps none.
     """
     schema = "id long, n long, key long, rare array<long>"
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), lambda row: row["slice"]):
-            texts, hashes, steps, documents = [], [], [], None
+            texts, hashes, steps, whole = [], [], [], None
             for row in rows:
-                sizes = array_of(row["sizes"], "<u4")
-                texts.append(np.repeat(np.arange(len(sizes)), sizes))
+                texts.append(unpacked(row["documents"]))
                 hashes.append((np.uint64(row["fragment"]) << np.uint64(32))
                               | array_of(row["tokens"], "<u4").astype(np.uint64))
                 steps.append(array_of(row["steps"], np.uint8))
-                documents = documents or (row if row["ids"] is not None else None)
+                whole = whole or (row if row["ids"] is not None else None)
             text, token, step = (np.concatenate(x) for x in (texts, hashes, steps))
-            n = array_of(documents["totals"], "<u4").astype(np.int64)
+            n = array_of(whole["totals"], "<u4").astype(np.int64)
             may_miss = n - (percent * n + 99) // 100
             shared_of = np.bincount(text, minlength=len(n))
             quota = np.maximum(0, may_miss + 1 - (n - shared_of))
@@ -215,8 +238,8 @@ def rarest_shingles(shared: DataFrame, percent: int) -> DataFrame:
             chosen = order[place < quota[text[order]]]
             ends = np.concatenate(([0], np.cumsum(np.minimum(quota, shared_of)))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                pa.array(array_of(documents["ids"], "<i8")), pa.array(n),
-                pa.array(array_of(documents["keys"], "<i8")),
+                pa.array(array_of(whole["ids"], "<i8")), pa.array(n),
+                pa.array(array_of(whole["keys"], "<i8")),
                 pa.ListArray.from_arrays(ends, token[chosen].astype(np.int64))],
                 ["id", "n", "key", "rare"])
 
@@ -314,7 +337,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"),
                                                      F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fragments = max(8, int(size // FRAGMENT_TEXT_BYTES) + 1)
+    fragments = min(MOST_FRAGMENTS, max(8, int(size // FRAGMENT_TEXT_BYTES) + 1))
     shared = shared_tokens(cut_into_fragments(rows, fragments), fragments)
     found = stored(rarest_shingles(shared, percent), "shingle-sets")
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from flowlane.llm import jaccard
 from flowlane.llm.components import components
+from flowlane.llm.jaccard import cut_into_fragments
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -100,3 +102,20 @@ def test_components_of_paths_and_stars(spark):
     df = spark.createDataFrame(edges, "a long, b long")
     found = {r.node: r.root for r in components(df).collect()}
     assert found == {i: 50 for i in range(50, 91)} | {i: 200 for i in range(200, 260)}
+
+
+def test_fragments_take_as_much_room_however_many_there_are(spark, small):
+    """Rows and bytes follow the text: a document is stored only where it has shingles."""
+    docs = spark.read.parquet(f"{small}/documents.parquet").selectExpr("doc_id as id", "text").coalesce(1)
+
+    def measure(fragments: int) -> tuple[int, int, int]:
+        rows = cut_into_fragments(docs, fragments).toArrow()
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, rows.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+            out.write_table(rows.combine_chunks())
+        return sum(len(t.as_py()) for t in rows["tokens"]) // 4, rows.num_rows, packed.getvalue().size
+
+    shingles, _, few = measure(8)
+    again, rows, many = measure(800)
+    assert shingles == again and rows <= 800 * (1 + shingles // (64 * 800))
+    assert many < 1.25 * few
