@@ -86,9 +86,12 @@ class PhraseHashes:
 
 
 def hashed_texts(docs: DataFrame) -> DataFrame:
-    """``language``, its hash, ``text`` and a hash of both, the document's pointer."""
+    """``language``, its hash, ``text`` and the document's pointer, 32 bits of a hash of both.
+
+    Where texts share a pointer, all of them are searched for its phrases.
+    """
     named = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("language"), "text").where("text is not null")
-    return named.select(F.xxhash64("language", "text").alias("document"),
+    return named.select(F.shiftrightunsigned(F.xxhash64("language", "text"), 32).alias("document"),
                         F.xxhash64("language").alias("language_hash"), "language", "text")
 
 
