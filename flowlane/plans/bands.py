@@ -14,7 +14,7 @@ from flowlane.operators.joins import players_with_bands
 from flowlane.plans.common import job_paths
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
-from flowlane.streaming.sinks import append_to_table, write_each_batch
+from flowlane.streaming.sinks import VersionedResult, append_to_table, write_each_batch
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -129,11 +129,11 @@ def band_player_counts(spark: SparkSession, data_dir: str,
     def with_band(batch: DataFrame, batch_id: int) -> None:
         named = batch.join(bands.select(F.col("id").alias("band"),
                                         F.col("name").alias("band_name"), "hometown"), "band")
-        named.select("band", "band_name", "hometown", "players").write.mode(
-            "overwrite").parquet(paths.result)
+        VersionedResult(spark, paths.result).publish(
+            named.select("band", "band_name", "hometown", "players"), batch_id)
 
     write_each_batch(counts, paths.checkpoint, with_band, "complete")
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 def player_guitars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from flowlane.streaming.sinks import (
     KeyedTable,
     ParameterLogConnection,
     RowWriter,
+    VersionedResult,
     append_to_table,
     publish_messages,
     replace_table_each_batch,
@@ -52,7 +53,7 @@ def _complete(spark: SparkSession, job: str, result: DataFrame, output: str | No
               ) -> DataFrame:
     paths = job_paths(spark, job, output)
     replace_table_each_batch(result, paths.result, paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 # Cars above 140 horsepower, NULL as zero (DuckDB, over table cars).

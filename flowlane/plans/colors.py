@@ -16,7 +16,7 @@ from flowlane.operators.records import parse_epoch_events
 from flowlane.plans.common import job_paths
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
-from flowlane.streaming.sinks import replace_table_each_batch
+from flowlane.streaming.sinks import VersionedResult, replace_table_each_batch
 
 WINDOW_SECONDS = 2
 DELAY_SECONDS = 2
@@ -85,7 +85,7 @@ def color_counts_complete(spark: SparkSession, data_dir: str,
               .select(F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "color", "count"))
     replace_table_each_batch(counts, paths.result, paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 def watermarked_color_counts(stream: DataFrame, delay_s: int = DELAY_SECONDS,

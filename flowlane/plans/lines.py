@@ -23,6 +23,7 @@ from flowlane.plans.common import HOUR, job_paths
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import (
+    VersionedResult,
     append_to_table,
     publish_messages,
     replace_table_each_batch,
@@ -199,7 +200,7 @@ def running_line_count(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "running_line_count", output)
     counts = count_rows(_lines(spark, data_dir), "lineCount")
     replace_table_each_batch(counts, paths.result, paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 def running_numbers(spark: SparkSession, data_dir: str, aggregate: Callable[[Column], Column],
@@ -209,7 +210,7 @@ def running_numbers(spark: SparkSession, data_dir: str, aggregate: Callable[[Col
     numbers = _lines(spark, data_dir).select(lenient_int("value").alias("n"))
     replace_table_each_batch(aggregate_column(numbers, "n", aggregate, name), paths.result,
                              paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 RUNNING_NUMBER_SUM_SQL = f"""
@@ -250,7 +251,7 @@ def running_word_counts(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "running_word_counts", output)
     counts = count_by(word_rows(_lines(spark, data_dir)), ["word"])
     replace_table_each_batch(counts, paths.result, paths.checkpoint)
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 # ------------------------------------------------------------- per-batch aggregates

@@ -30,9 +30,9 @@ from flowlane.plans.common import DAY, HOUR, MINUTE, job_paths
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stage_by_time, stream_table, table_path
 from flowlane.streaming.sinks import (
-    KeyedTable,
     VersionedResult,
     append_to_table,
+    merge_result_each_batch,
     replace_table_each_batch,
     write_each_batch,
 )
@@ -65,13 +65,13 @@ def sliding_window_job(stream: DataFrame, result: str, checkpoint: str, total_co
     The stream keeps one partial sum per slide (hour) and key in state; after each
     batch the complete set of partial sums (hours x keys, however many purchases fed
     them) is expanded into its windows, passed through ``finish`` and written to
-    ``result``, replacing the previous result.
+    ``result`` as its next version.
     """
     partials = slide_sums(stream, "time", "quantity", slide_s, keys)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         totals = windows_from_slide_sums(batch, total_col, length_s, slide_s, keys)
-        finish(totals).write.mode("overwrite").parquet(result)
+        VersionedResult(totals.sparkSession, result).publish(finish(totals), batch_id)
 
     write_each_batch(partials, checkpoint, publish, "complete")
 
@@ -83,7 +83,7 @@ def purchases_sliding_totals(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "purchases_sliding_totals", output)
     sliding_window_job(_purchases(spark, data_dir), paths.result, paths.checkpoint,
                        "totalQuantity", [], lambda df: df)
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 # Quantity per item per UTC day (DuckDB, over table purchases).
@@ -121,7 +121,7 @@ def leaderboard_job(spark: SparkSession, input_path: str, output_path: str,
     else:
         sliding_window_job(stream, paths.result, paths.checkpoint, "total_qty", ["item"],
                            lambda df: df.orderBy(*order), length_s, slide_s)
-    return spark.read.parquet(paths.result).orderBy(*order)
+    return VersionedResult(spark, paths.result).read().orderBy(*order)
 
 
 def daily_item_leaderboard(spark: SparkSession, data_dir: str,
@@ -151,15 +151,15 @@ def _top_items_job(spark: SparkSession, data_dir: str, job: str, length_s: int,
     if slide_s != length_s:
         sliding_window_job(_purchases(spark, data_dir), paths.result, paths.checkpoint,
                            "total_qty", ["item"], top, length_s, slide_s)
-        return spark.read.parquet(paths.result)
+        return VersionedResult(spark, paths.result).read()
     totals = window_sums(_purchases(spark, data_dir), "time", "quantity", "total_qty",
                          length_s, slide_s, keys=["item"])
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        top(batch).write.mode("overwrite").parquet(paths.result)
+        VersionedResult(spark, paths.result).publish(top(batch), batch_id)
 
     write_each_batch(totals, paths.checkpoint, rank_batch, "complete")
-    return spark.read.parquet(paths.result)
+    return VersionedResult(spark, paths.result).read()
 
 
 # Best-selling item(s) per UTC day, ties kept (DuckDB, over table purchases).
@@ -278,10 +278,15 @@ def item_daily_totals_watermarked(spark: SparkSession, data_dir: str,
                                       "total_qty")
 
 
-def late_purchase_quarantine(spark: SparkSession, data_dir: str,
-                             delay_minutes: float = 10) -> DataFrame:
+def late_purchase_quarantine(spark: SparkSession, data_dir: str, delay_minutes: float = 10,
+                             output: str | None = None) -> DataFrame:
     """The purchases a watermarked daily aggregation drops, with the reason:
-    ``late`` (its day had closed behind the watermark) or ``no_time``."""
+    ``late`` (its day had closed behind the watermark) or ``no_time``.
+
+    They are written to ``quarantine`` beside the daily totals (``totals``) in the job's folder.
+    """
+    paths = job_paths(spark, "late_purchase_quarantine", output)
+    item_daily_totals_watermarked(spark, data_dir, delay_minutes).write.parquet(paths.side("totals"))
     delay = delay_minutes * MINUTE
     arrivals = _arrivals(spark, data_dir)
     marks = _hourly_watermarks(arrivals, delay).select("batch_start", "late_watermark")
@@ -291,7 +296,8 @@ def late_purchase_quarantine(spark: SparkSession, data_dir: str,
             .select(*PURCHASE_COLUMNS, F.lit("late").alias("reason")))
     untimed = arrivals.where(F.col("time").isNull()).select(
         *PURCHASE_COLUMNS, F.lit("no_time").alias("reason"))
-    return late.unionByName(untimed)
+    late.unionByName(untimed).write.parquet(paths.side("quarantine"))
+    return spark.read.parquet(paths.side("quarantine"))
 
 
 def purchase_late_audit(spark: SparkSession, data_dir: str, delay_minutes: float = 10,
@@ -317,19 +323,25 @@ def purchase_watermark_progress(spark: SparkSession, data_dir: str,
                         "mean_epoch_seconds", "watermark")
 
 
-def item_totals_update_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running rows and quantity per item as an update-mode stream emits them: per
-    hourly arrival batch, the items it touched with their new totals.
+def item_totals_update_changes(spark: SparkSession, data_dir: str,
+                               purchases: DataFrame | None = None, trigger: dict | None = None,
+                               output: str | None = None) -> DataFrame:
+    """Running rows and quantity per item: per hour of arrival, the items it touched with
+    their new totals.
 
-    Rows are summed per (batch, item) first; the running totals then scan each
-    item's batches in order (one row per batch, however many purchases it had).
+    The stream (``purchases``, default: the stored ones) runs in update mode: each batch
+    emits the sums of the items and arrival hours that it touched, and these are merged into
+    the result table. The running totals then scan one row per item and hour.
     """
-    per_batch = (_arrivals(spark, data_dir).groupBy("batch_start", "item")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q")))
+    paths = job_paths(spark, "item_totals_update_changes", output)
+    stream = _purchases(spark, data_dir) if purchases is None else purchases
+    touched = stream.groupBy(floor_time("received", HOUR).alias("batch_start"), "item").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    merge_result_each_batch(touched, paths.result, paths.checkpoint, ["batch_start", "item"], trigger)
     so_far = Window.partitionBy("item").orderBy("batch_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select("batch_start", "item", F.sum("n").over(so_far).alias("rows"),
-                            F.sum("q").over(so_far).alias("total_qty"))
+    return VersionedResult(spark, paths.result).read().select(
+        "batch_start", "item", F.sum("n").over(so_far).alias("rows"), F.sum("q").over(so_far).alias("total_qty"))
 
 
 def watermarked_daily_totals(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -427,9 +439,9 @@ def item_daily_totals_upsert(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "item_daily_totals_upsert", output)
     totals = window_sums(_purchases(spark, data_dir), "time", "quantity", "total_qty",
                          DAY, keys=["item"], extra=[F.count(F.lit(1)).alias("rows")])
-    table = KeyedTable(spark, paths.result, ["window_start", "item"])
-    table.merge_updates(totals, paths.checkpoint)
-    return table.read().select("window_start", "window_end", "item", "total_qty", "rows")
+    merge_result_each_batch(totals, paths.result, paths.checkpoint, ["window_start", "item"])
+    return VersionedResult(spark, paths.result).read().select("window_start", "window_end", "item", "total_qty",
+                                                              "rows")
 
 
 def item_quantity_quantiles_approx(spark: SparkSession, data_dir: str,

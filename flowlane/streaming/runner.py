@@ -4,11 +4,16 @@ Every query gets its own checkpoint folder, so a restarted query resumes after t
 last batch it committed: input already delivered is not read again. The default
 trigger, ``availableNow``, processes everything present and stops, which suits
 catch-up and backfill runs; pass ``processingTime`` or ``continuous`` for jobs that
-keep running.
+keep running, or start any job inside ``keep_running``.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +24,30 @@ STRICT_WATERMARKS = {"spark.sql.streaming.statefulOperator.allowMultiple": "fals
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+_running: ContextVar[tuple[dict, list[StreamingQuery]] | None] = ContextVar("running", default=None)
+
+
+@contextmanager
+def keep_running(trigger: dict) -> Iterator[list[StreamingQuery]]:
+    """Keep the streams of all jobs started inside running, with ``trigger``.
+
+    Yields the list of their queries, in the order they start. A job returns its result as
+    soon as each of its streams has finished a first batch; the streams go on until the end
+    of the block, which stops them. A failed stream raises there, or in the job itself.
+    """
+    queries: list[StreamingQuery] = []
+    token = _running.set((trigger, queries))
+    try:
+        yield queries
+        for query in queries:
+            if query.exception():
+                raise query.exception()
+    finally:
+        _running.reset(token)
+        for query in queries:
+            query.stop()
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
                query_name: str | None = None, wait: bool | None = None,
                state_partitions: int | None = None,
@@ -29,20 +58,16 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
     re-raise the query's failure; unbounded ones return the running query.
 
     A stateful query fixes its number of state partitions when its checkpoint is
-    created: ``state_partitions`` for bounded runs that name it, else the session's
-    shuffle partitions. A resumed query keeps the number in its checkpoint. ``settings`` are
-    further session settings that apply while a bounded run starts and runs.
+    created: ``state_partitions`` if given, else the session's shuffle partitions. A resumed
+    query keeps the number in its checkpoint. ``settings`` are further session settings for
+    this query. A query copies the session's settings when it starts, so they are only
+    changed for that moment.
     """
-    trigger = trigger or CATCH_UP
+    kept = _running.get() if trigger is None else None
+    trigger = kept[0] if kept else trigger or CATCH_UP
     w = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     if query_name:
         w = w.queryName(query_name)
-    bounded = bool(trigger.get("availableNow") or trigger.get("once"))
-    if not bounded:
-        query = w.start()
-        if wait:
-            query.awaitTermination()
-        return query
     spark = SparkSession.getActiveSession()
     overrides = dict(settings or {})
     if state_partitions:
@@ -52,12 +77,19 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, trigger: dict | None =
         spark.conf.set(key, value)
     try:
         query = w.start()
-        if wait if wait is not None else True:
-            query.awaitTermination()
     finally:
         for key, value in previous.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+    bounded = bool(trigger.get("availableNow") or trigger.get("once"))
+    if kept:
+        kept[1].append(query)
+        while query.isActive and not query.lastProgress:
+            time.sleep(0.05)
+        if query.exception():
+            raise query.exception()
+    elif wait if wait is not None else bounded:
+        query.awaitTermination()
     return query

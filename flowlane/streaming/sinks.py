@@ -86,7 +86,8 @@ class VersionedResult:
 def replace_table_each_batch(stream: DataFrame, path: str, checkpoint: str,
                              trigger: dict | None = None,
                              order_by: Sequence[Column] = ()) -> StreamingQuery:
-    """Complete mode: after each batch the table at ``path`` holds the whole result.
+    """Complete mode: after each batch the newest version of the result at ``path`` holds
+    the whole result (see ``VersionedResult``).
 
     ``order_by`` sorts each delivered result (a complete-mode stream may be sorted).
     """
@@ -94,11 +95,32 @@ def replace_table_each_batch(stream: DataFrame, path: str, checkpoint: str,
         stream = stream.orderBy(*order_by)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        VersionedResult(batch.sparkSession, path).publish(batch, batch_id)
 
     return write_each_batch(stream, checkpoint, replace, "complete", trigger)
 
 
+def merge_result_each_batch(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Update mode: each batch inserts the rows with new ``keys`` into the result at ``path``
+    and replaces the others.
+
+    The merged rows become the result's next version, so readers find one row per key and
+    never a half-merged table. A replayed batch merges the same rows again.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        result = VersionedResult(batch.sparkSession, path)
+        rows = batch.withColumn("_new", F.lit(True))
+        if result.exists():
+            rows = rows.unionByName(result.read().withColumn("_new", F.lit(False)))
+        values = [c for c in batch.columns if c not in keys]
+        merged = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+        result.publish(merged.select(*[F.col(c if c in keys else f"_row.{c}") for c in batch.columns]), batch_id)
+
+    # The extra batch after the data only advances the watermark; it would change no row.
+    return write_each_batch(stream, checkpoint, merge, "update", trigger, settings={NO_DATA_BATCHES: "false"})
+
+
 class KeyedTable:
     """A result table keyed by columns and updated by merging changed rows.
 

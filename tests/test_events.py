@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowlane.operators.joins import last_before
 from flowlane.plans.cars import LoadedMessages, car_messages_dead_letters
 from flowlane.plans.events import purchase_last_click, user_sessions
-from flowlane.plans.purchases import item_demand_alerts
+from flowlane.plans.purchases import item_demand_alerts, item_totals_update_changes
 from flowlane.sources import schemas
 from flowlane.streaming.sinks import VersionedResult
 
@@ -146,3 +146,17 @@ def test_a_failed_write_leaves_the_old_result(spark, tmp_path):
     result.publish(spark.range(5), 1)
     result.publish(spark.range(5), 1)
     assert result.read().count() == 5
+
+
+def test_changed_totals_are_merged_by_key(spark, arriving, tmp_path):
+    """Rows of an hour that arrive in a later batch replace that hour's row."""
+    stream, add = arriving(schemas.PURCHASES)
+
+    def run() -> list:
+        rows = item_totals_update_changes(spark, "", purchases=stream, output=str(tmp_path / "out")).collect()
+        return sorted((minutes(r.batch_start), r["item"] or "", r.rows, r.total_qty) for r in rows)
+
+    add([("a", NOON, "lamp", 2, at(5)), ("b", NOON, "lamp", None, at(70)), ("c", NOON, None, None, at(70))])
+    assert run() == [(0, "lamp", 1, 2), (60, "", 1, None), (60, "lamp", 2, 2)]
+    add([("d", NOON, "lamp", 3, at(10)), ("a", NOON, "lamp", 2, at(130))])
+    assert run() == [(0, "lamp", 2, 5), (60, "", 1, None), (60, "lamp", 3, 5), (120, "lamp", 4, 7)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flowlane.plans import cars, lines
-from flowlane.streaming.sinks import BatchAppendTable, KeyedTable
+from flowlane.streaming.sinks import BatchAppendTable, KeyedTable, VersionedResult
 
 CARS = ("Name string, Miles_per_Gallon double, Cylinders bigint, Displacement double, "
         "Horsepower bigint, Weight_in_lbs bigint, Acceleration double, Year string, "
@@ -100,7 +100,7 @@ def test_item_totals_catch_up_resumes_where_it_stopped(spark, tmp_path):
     item_totals_catch_up(spark, source, out, checkpoint)
     spark.createDataFrame(second, schema).write.mode("append").parquet(source)
     item_totals_catch_up(spark, source, out, checkpoint)
-    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    got = {tuple(r) for r in VersionedResult(spark, out).read().collect()}
     assert got == {("Lamp", 3, 7), (None, 1, None), ("Tea", 2, 2)}
 
 

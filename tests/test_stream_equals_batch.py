@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowlane.functions.text import words
 from flowlane.plans.lines import arrival_window_aggregate
-from flowlane.streaming.sinks import replace_table_each_batch
+from flowlane.streaming.sinks import VersionedResult, replace_table_each_batch
 
 SCHEMA = "received timestamp, value string"
 
@@ -34,7 +34,7 @@ def test_complete_mode_counts_equal_the_batch_counts(spark, tmp_path):
               .groupBy("word").count())
     q = replace_table_each_batch(counts, str(tmp_path / "out"), str(tmp_path / "cp"))
     assert len(q.recentProgress) >= 4
-    got = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    got = {tuple(r) for r in VersionedResult(spark, str(tmp_path / "out")).read().collect()}
     batch = spark.createDataFrame(rows, SCHEMA).select(
         F.explode(words("value")).alias("word")).groupBy("word").count()
     assert got == {tuple(r) for r in batch.collect()}
