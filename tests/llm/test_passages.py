@@ -6,10 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowlane.llm import passages
-from flowlane.llm.passages import ShardIndex, find_passages, suffix_order
+from flowlane.llm.passages import Phrases, ShardIndex, find_passages, mark_texts, suffix_order
 
 DOCS = "doc_id long, text string, spans string, n int"
 ITEMS = "item_id long, text string"
@@ -50,10 +51,9 @@ def invented(odd_texts: list) -> tuple[list, list]:
     return [(i, t, "x", 1) for i, t in enumerate([*docs, copied, copied, copied * 40, *odd_texts])], items
 
 
-@pytest.mark.parametrize("part_bytes, shard_words", [(2 << 20, 1 << 19), (300, 500)])
-def test_equals_a_plain_search(spark, odd_texts, monkeypatch, part_bytes, shard_words):
+@pytest.mark.parametrize("part_bytes", [2 << 20, 300])
+def test_equals_a_plain_search(spark, odd_texts, monkeypatch, part_bytes):
     monkeypatch.setattr(passages, "PART_BYTES", part_bytes)
-    monkeypatch.setattr(passages, "SHARD_WORDS", shard_words)
     docs, items = invented(odd_texts)
     found = find_passages(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
     assert {"doc_id", "text", "n", "n_words", "spans", "items"} == set(found.columns)
@@ -64,6 +64,15 @@ def test_equals_a_plain_search(spark, odd_texts, monkeypatch, part_bytes, shard_
         assert (row.n_words, [tuple(s) for s in row.spans], row.items) == plain_search(text, items), text
 
 
+def test_small_shards_find_the_same(odd_texts, monkeypatch):
+    docs, items = invented(odd_texts)
+    phrases = Phrases.of([str(key) for key, _ in items], [text for _, text in items], 10)
+    texts = pa.array([row[1] for row in docs])
+    whole = [column.to_pylist() for column in mark_texts(phrases, texts)]
+    monkeypatch.setattr(passages, "SHARD_WORDS", 150)
+    assert [column.to_pylist() for column in mark_texts(phrases, texts)] == whole
+
+
 def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some words", "", 0)], DOCS)
     none = spark.createDataFrame([], ITEMS)
