@@ -29,6 +29,11 @@ def floor_time(c: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def window_bounds(window_col: str = "window") -> list[Column]:
     """``window_start`` and ``window_end`` from a ``window()`` struct column."""
     return [F.col(f"{window_col}.start").alias("window_start"),

@@ -123,3 +123,22 @@ def last_before(left: DataFrame, right: DataFrame, key: str, time_col: str, righ
     names = [right_time, *right_columns]
     result = matched.select("_left.*", *[F.when(near, F.col(f"_right.{name}")).alias(name) for name in names])
     return result.unionByName(left.where(~whole), allowMissingColumns=True)
+
+
+def first_after(left: DataFrame, right: DataFrame, key: str, time_col: str, right_time: str,
+                right_columns: Sequence[str], within_s: int, slice_s: int = 3600) -> DataFrame:
+    """Every row of ``left`` with the first row of ``right`` of the same ``key`` later than its
+    time, at most ``within_s`` seconds later; NULLs where there is none.
+
+    This is ``last_before`` with time running backwards.
+    """
+    def backwards(c: str, less: int = 0) -> Column:
+        return F.timestamp_micros(-F.unix_micros(c) - F.lit(less))
+
+    # A microsecond less leaves out right rows at the very same time.
+    found = last_before(left.withColumn("_backwards", backwards(time_col, 1)),
+                        right.withColumn(right_time, backwards(right_time)),
+                        key, "_backwards", right_time, right_columns, within_s + 1, slice_s)
+    near = -F.unix_micros(right_time) - F.unix_micros(time_col) <= within_s * 1_000_000
+    return found.select(*left.columns, F.when(near, backwards(right_time)).alias(right_time),
+                        *[F.when(near, F.col(name)).alias(name) for name in right_columns])

@@ -126,3 +126,22 @@ def merge_sessions(parts: DataFrame, key: str, gap_s: int, totals: Sequence[str]
     numbered = joined(parts, "stretch").withColumn("starts", starts).withColumn(
         "session", F.sum("starts").over(by_time))
     return joined(numbered, "session").drop("session")
+
+
+def with_neighbour(df: DataFrame, keys: Sequence[str], time_col: str, value: Column, name: str,
+                   slice_s: int, ahead: bool = False) -> DataFrame:
+    """Add ``name``: the ``value`` of the same keys' row just before, or with ``ahead`` just
+    after, in time; NULL where there is none.
+
+    Keys and times must not be NULL, and their combinations distinct. Rows are sorted per
+    slice of ``slice_s`` seconds, so a key with very many rows is spread over many tasks; only
+    one row per slice is needed to connect them.
+    """
+    step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    valued = df.withColumn("_value", value).withColumn("_slice", floor_time(time_col, slice_s))
+    edges = valued.groupBy(*keys, "_slice").agg(edge("_value", time_col).alias("_edge"))
+    beyond = edges.select(*keys, "_slice", step("_edge").over(
+        Window.partitionBy(*keys).orderBy("_slice")).alias("_beyond"))
+    within = step("_value").over(Window.partitionBy(*keys, "_slice").orderBy(time_col))
+    return valued.join(beyond, [*keys, "_slice"]).select(
+        *df.columns, F.coalesce(within, F.col("_beyond")).alias(name))

@@ -18,7 +18,8 @@ from flowlane.operators.aggregates import aggregate_column, count_by
 from flowlane.operators.joins import interval_left_join
 from flowlane.operators.records import CAR_SCHEMA, CAR_FIELDS, keyed_by_upper, keyed_json, load_json_fields, parse_car_values
 from flowlane.operators.transforms import above
-from flowlane.plans.common import HOUR, job_paths
+from flowlane.operators.windows import with_neighbour
+from flowlane.plans.common import DAY, HOUR, job_paths
 from flowlane.plans.messages import topic_messages
 from flowlane.sources import schemas
 from flowlane.sources.tables import read_table, stream_table, table_path
@@ -31,6 +32,7 @@ from flowlane.streaming.sinks import (
     VersionedResult,
     append_to_table,
     publish_messages,
+    recompute_changed_keys,
     replace_table_each_batch,
     ship_by_value,
     write_each_batch,
@@ -447,3 +449,42 @@ def car_messages_dead_letters(spark: SparkSession, data_dir: str, topic: str = "
         spark, data_dir, bootstrap_servers, topics=[source])
     write_each_batch(stream, paths.checkpoint, load, trigger=trigger)
     return table.dead_letters(topic)
+
+
+# Every horsepower a car was listed with, and from and until when (DuckDB, over table cars).
+HORSEPOWER_HISTORY_SQL = """
+WITH t AS (SELECT Name, received, max(Horsepower) AS Horsepower FROM cars GROUP BY ALL),
+v AS (SELECT *, row_number() OVER w = 1 OR Horsepower IS DISTINCT FROM lag(Horsepower) OVER w AS starts
+      FROM t WINDOW w AS (PARTITION BY Name ORDER BY received))
+SELECT Name, Horsepower, received AS valid_from,
+       lead(received) OVER (PARTITION BY Name ORDER BY received) AS valid_to
+FROM v WHERE starts
+"""
+
+
+def horsepower_versions(listings: DataFrame) -> DataFrame:
+    """The periods in which each car's listed horsepower stayed the same.
+
+    Of listings at one time the largest horsepower counts. NULL is a value like any other.
+    """
+    listed = listings.groupBy("Name", "received").agg(F.max("Horsepower").alias("Horsepower"))
+    held = with_neighbour(listed, ["Name"], "received", F.struct("Horsepower"), "before", DAY)
+    starts = held.where(F.col("before").isNull() | ~F.col("before.Horsepower").eqNullSafe(F.col("Horsepower")))
+    return with_neighbour(starts, ["Name"], "received", F.col("received"), "valid_to", DAY, ahead=True).select(
+        "Name", "Horsepower", F.col("received").alias("valid_from"), "valid_to")
+
+
+def car_horsepower_history(spark: SparkSession, data_dir: str, cars: DataFrame | None = None,
+                           trigger: dict | None = None, output: str | None = None) -> DataFrame:
+    """The full history of each car's listed horsepower, with the time from and until which
+    each value held; the present one has no ``valid_to``.
+
+    ``cars`` is a live stream (default: the stored listings, as a stream). Each batch is merged
+    into the stored history: the cars in it get a new history from all their listings, so one
+    that arrives late splits or moves the periods around it.
+    """
+    paths = job_paths(spark, "car_horsepower_history", output)
+    stream = _cars(spark, data_dir) if cars is None else cars
+    recompute_changed_keys(stream.select("Name", "Horsepower", "received"), paths.side("listings"), paths.result,
+                           paths.checkpoint, "Name", horsepower_versions, trigger)
+    return VersionedResult(spark, paths.result).read()

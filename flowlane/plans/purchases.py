@@ -7,6 +7,7 @@ Items are compared as exact text and a NULL item is a group of its own.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -545,3 +546,48 @@ def item_demand_alerts(spark: SparkSession, data_dir: str, factor: float = 3,
     stream = _purchases(spark, data_dir) if purchases is None else purchases
     write_each_batch(stream, paths.checkpoint, update, trigger=trigger)
     return alerts.read()
+
+
+FORECAST_START = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
+
+
+def item_purchase_forecast(spark: SparkSession, data_dir: str, as_of: dt.datetime = FORECAST_START,
+                           days: int = 7, weight: float = 50) -> DataFrame:
+    """Expected purchases per product and hour of the ``days`` from ``as_of`` (a whole hour), to
+    plan packing staff.
+
+    A product's mean rate is scaled by how busy that hour of the day is for all products, and
+    then by how much busier it is for this product. Both factors are drawn towards 1 as if
+    ``weight`` more purchases had come just as expected, so rare products follow the common
+    rhythm. Only purchases made and received before ``as_of`` count, each once; spellings that
+    differ in case or outer spaces are one product.
+    """
+    now = int(as_of.timestamp())
+    if now % HOUR:
+        raise ValueError("as_of must be a whole hour")
+    start = now // HOUR  # hours since 1970
+    limit = F.timestamp_seconds(F.lit(now))
+    past = (read_table(spark, table_path(data_dir, "purchases"))
+            .where((F.col("time") < limit) & (F.col("received") < limit) & F.col("item").isNotNull())
+            .select("id", F.lower(F.trim("item")).alias("item"),
+                    F.floor(F.unix_seconds("time") / HOUR).alias("hour")).dropDuplicates(["id"]))
+    counts = past.groupBy("item", F.pmod("hour", F.lit(24)).alias("clock")).agg(
+        F.count(F.lit(1)).alias("sold"), F.min("hour").alias("first"))
+    by_clock = {row.clock: row for row in counts.groupBy("clock").agg(
+        F.sum("sold").alias("sold"), F.min("first").alias("first")).collect()}  # 24 rows at most
+    first = min((row["first"] for row in by_clock.values()), default=start - 1)
+    rate = sum(row.sold for row in by_clock.values()) / (start - first)
+    # How often each hour of the day has passed since the first purchase, and how busy it was.
+    passed = [(start - 1 - clock) // 24 - (first - 1 - clock) // 24 for clock in range(24)]
+    busy = [((by_clock[clock].sold if clock in by_clock else 0) + weight) / (rate * passed[clock] + weight)
+            for clock in range(24)]
+    own = counts.groupBy("item").agg(
+        (F.sum("sold") / (start - first)).alias("rate"),
+        F.map_from_entries(F.collect_list(F.struct("clock", "sold"))).alias("sold"))
+    hours = own.withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(start + days * 24 - 1))))
+    clock = F.pmod("hour", F.lit(24))
+    usual = F.col("rate") * F.array(*map(F.lit, busy))[clock]
+    sold = F.coalesce(F.try_element_at("sold", clock.cast("bigint")), F.lit(0))
+    return hours.select("item", F.timestamp_seconds(F.col("hour") * HOUR).alias("window_start"),
+                        (usual * (sold + weight) / (usual * F.array(*map(F.lit, passed))[clock] + weight))
+                        .alias("forecast"))

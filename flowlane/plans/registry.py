@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlane.plans import bands, cars, colors, events, lines, members, messages, people, purchases, stocks
+from flowlane.plans import bands, cars, colors, events, feeds, lines, members, messages, people, purchases, stocks
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -18,6 +18,7 @@ def jobs() -> dict[str, Job]:
         "average_horsepower_by_origin": cars.average_horsepower_by_origin,
         "band_player_counts": bands.band_player_counts,
         "batch_number_sum": lines.batch_number_sum,
+        "car_horsepower_history": cars.car_horsepower_history,
         "car_json_names": cars.car_json_names,
         "car_messages_dead_letters": cars.car_messages_dead_letters,
         "car_messages_parse": cars.car_messages_parse,
@@ -34,6 +35,7 @@ def jobs() -> dict[str, Job]:
         "late_color_quarantine": colors.late_color_quarantine,
         "daily_item_leaderboard": purchases.daily_item_leaderboard,
         "daily_top_item": purchases.daily_top_item,
+        "feed_silence_report": feeds.feed_silence_report,
         "first_name_batch_counts": people.first_name_batch_counts,
         "first_name_batch_reduce": people.first_name_batch_reduce,
         "high_income_people": people.high_income_people,
@@ -42,6 +44,7 @@ def jobs() -> dict[str, Job]:
         "item_daily_totals_upsert": purchases.item_daily_totals_upsert,
         "item_daily_totals_watermarked": purchases.item_daily_totals_watermarked,
         "item_demand_alerts": purchases.item_demand_alerts,
+        "item_purchase_forecast": purchases.item_purchase_forecast,
         "item_quantity_quantiles_approx": purchases.item_quantity_quantiles_approx,
         "item_totals_update_changes": purchases.item_totals_update_changes,
         "kafka_line_word_counts": messages.kafka_line_word_counts,
@@ -76,12 +79,14 @@ def jobs() -> dict[str, Job]:
         "powerful_cars": cars.powerful_cars,
         "processing_time_char_counts": lines.processing_time_char_counts,
         "purchase_arrival_delays": purchases.purchase_arrival_delays,
+        "purchase_funnel": events.purchase_funnel,
         "purchase_last_click": events.purchase_last_click,
         "purchase_late_audit": purchases.purchase_late_audit,
         "purchase_watermark_progress": purchases.purchase_watermark_progress,
         "purchases_backfill_stream": purchases.purchases_backfill_stream,
         "purchases_dedup": purchases.purchases_dedup,
         "purchases_sliding_totals": purchases.purchases_sliding_totals,
+        "region_daily_revenue": events.region_daily_revenue,
         "running_line_count": lines.running_line_count,
         "running_number_stddev": lines.running_number_stddev,
         "running_number_sum": lines.running_number_sum,
@@ -95,6 +100,8 @@ def jobs() -> dict[str, Job]:
         "stock_lines_quarantine": stocks.stock_lines_quarantine,
         "stock_price_history": stocks.stock_price_history,
         "stock_price_stats_by_company": stocks.stock_price_stats_by_company,
+        "stock_return_correlations": stocks.stock_return_correlations,
+        "unusual_purchases": events.unusual_purchases,
         "user_sessions": events.user_sessions,
         "word_counts_per_batch": lines.word_counts_per_batch,
     }

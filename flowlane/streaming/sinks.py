@@ -121,6 +121,33 @@ def merge_result_each_batch(stream: DataFrame, path: str, checkpoint: str, keys:
     return write_each_batch(stream, checkpoint, merge, "update", trigger, settings={NO_DATA_BATCHES: "false"})
 
 
+def recompute_changed_keys(stream: DataFrame, kept: str, result: str, checkpoint: str, key: str,
+                           compute: Callable[[DataFrame], DataFrame],
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep the stream's rows at ``kept`` and publish ``compute`` of them at ``result``.
+
+    ``compute`` must treat each ``key`` (never NULL) on its own and return it. A batch computes
+    the keys that it brings rows for again, from all their rows so far, and takes over the
+    results of the others. So a late row counts as if it had been on time, and a replayed
+    batch changes nothing.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        published = VersionedResult(spark, result)
+        batch.write.mode("overwrite").parquet(f"{kept}/micro_batch={int(batch_id)}")
+        stored = spark.read.parquet(kept).where(F.col("micro_batch") <= batch_id)
+        rows = stored.drop("micro_batch")
+        if published.exists():
+            changed = stored.where(F.col("micro_batch") == batch_id).select(key).distinct()
+            others = published.read().join(changed, key, "left_anti")
+            found = compute(rows.join(changed, key, "left_semi")).unionByName(others)
+        else:
+            found = compute(rows)
+        published.publish(found, batch_id)
+
+    return write_each_batch(stream, checkpoint, update, trigger=trigger)
+
+
 class KeyedTable:
     """A result table keyed by columns and updated by merging changed rows.
 

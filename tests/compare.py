@@ -9,7 +9,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["purchases", "cars", "messages", "typed_lines", "stock_lines", "people_lines",
-          "color_lines", "bands", "guitar_players", "member_docs", "events"]
+          "color_lines", "bands", "guitar_players", "member_docs", "events",
+          "customer", "nation", "region"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

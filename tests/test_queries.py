@@ -2,7 +2,7 @@
 
 import pytest
 
-from flowlane.plans import bands, cars, colors, events, lines, members, messages, people, purchases, stocks
+from flowlane.plans import bands, cars, colors, events, feeds, lines, members, messages, people, purchases, stocks
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -97,6 +97,12 @@ CASES = {
     "purchase_last_click": (events.purchase_last_click, events.LAST_CLICK_SQL),
     "item_demand_alerts": (purchases.item_demand_alerts, purchases.DEMAND_ALERTS_SQL),
     "stock_price_history": (stocks.stock_price_history, stocks.PRICE_HISTORY_SQL),
+    "purchase_funnel": (events.purchase_funnel, events.FUNNEL_SQL),
+    "region_daily_revenue": (events.region_daily_revenue, events.REGION_REVENUE_SQL),
+    "unusual_purchases": (events.unusual_purchases, events.UNUSUAL_PURCHASES_SQL),
+    "car_horsepower_history": (cars.car_horsepower_history, cars.HORSEPOWER_HISTORY_SQL),
+    "feed_silence_report": (feeds.feed_silence_report, feeds.FEED_SILENCE_SQL),
+    "stock_return_correlations": (stocks.stock_return_correlations, stocks.RETURN_CORRELATIONS_SQL),
     "stock_lines_quarantine": (stocks.stock_lines_quarantine, stocks.QUOTE_QUARANTINE_SQL),
 }
 
