@@ -29,38 +29,32 @@ LEAST_SCORE = -0.3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def gram_counts(df: DataFrame, text: str = "text", trusted: str = "trusted") -> np.ndarray:
-    """Counts of each n-gram bucket in all texts (row 0) and in trusted ones (row 1).
+def gram_counts(df: DataFrame, text: str = "text") -> np.ndarray:
+    """How often each n-gram bucket stands in all texts.
 
     Each task sends one row per bucket, so what meets is as large for any corpus.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                grams, first = byte_grams(*text_bytes(part.column(0)), GRAM_BYTES, BUCKETS)
-                total[0] += np.bincount(grams, minlength=BUCKETS)
-                chosen = np.array(part.column(1).to_pylist(), bool)
-                total[1] += np.bincount(grams[np.repeat(chosen, np.diff(first))],
-                                        minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(BUCKETS)), pa.array(total[0]), pa.array(total[1])],
-            ["bucket", "corpus", "target"])
-
-    rows = (df.select(F.col(text).alias("text"), F.col(trusted).alias("trusted"))
-            .transform(map_batches, run, "bucket long, corpus long, target long")
-            .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect())
-    counts = np.zeros((2, BUCKETS), np.int64)
-    for bucket, corpus, target in rows:
-        counts[:, bucket] = corpus, target
+                grams, _ = byte_grams(*text_bytes(part.column(0)), GRAM_BYTES, BUCKETS)
+                total += np.bincount(grams, minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(total)], ["bucket", "n"])
+
+    rows = (df.select(F.col(text).alias("text")).transform(map_batches, run, "bucket long, n long")
+            .groupBy("bucket").agg(F.sum("n")).collect())
+    counts = np.zeros(BUCKETS, np.int64)
+    for bucket, n in rows:
+        counts[bucket] = n
     return counts
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
+def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Log of each bucket's share in trusted text over its share in the corpus."""
-    shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + BUCKETS)
-    return np.log(shares[1] / shares[0])
+    shares = [(counts + 1) / (counts.sum() + BUCKETS) for counts in (trusted, corpus)]
+    return np.log(shares[0] / shares[1])
 
 
 def judge_texts(df: DataFrame, ratios: np.ndarray, text: str = "text",

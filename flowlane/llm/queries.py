@@ -26,6 +26,7 @@ from flowlane.llm import (
     token_files,
     warc,
 )
+from flowlane.llm.filters import where_maybe_in
 from flowlane.llm.samples import fold_of
 from flowlane.session import job_folder
 
@@ -109,10 +110,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and a verdict for every document, by its likeness to documents labelled good."""
     docs = table(spark, folder, "documents", "doc_id", "text")
     good = table(spark, folder, "labels", "doc_id", "quality").where("quality = 1")
-    trusted = good.select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = docs.join(trusted, "doc_id", "left").select(
-        "text", F.col("good").isNotNull().alias("trusted"))
-    ratios = quality_rules.log_ratios(quality_rules.gram_counts(marked))
+    # Most other texts are left out by the filter, so they are not shuffled for the exact join.
+    trusted = where_maybe_in(docs, "doc_id", good, "doc_id").join(good, "doc_id", "left_semi")
+    ratios = quality_rules.log_ratios(quality_rules.gram_counts(trusted), quality_rules.gram_counts(docs))
     return quality_rules.judge_texts(docs, ratios).drop("text")
 
 

@@ -11,7 +11,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from flowlane.llm import licences, mixing, quality_rules, warc
 from flowlane.llm.queries import quality_verdicts
@@ -110,7 +109,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_quality_counts(spark, small, odd_texts):
     df, texts = texts_of(spark, small, odd_texts)
-    ratios = quality_rules.log_ratios(quality_rules.gram_counts(df.withColumn("trusted", F.lit(True))))
+    ratios = quality_rules.log_ratios(quality_rules.gram_counts(df), quality_rules.gram_counts(df))
     assert abs(ratios).max() < 1e-9
     for row in quality_rules.judge_texts(df, ratios).collect():
         text = texts[row.doc_id] or ""
