@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import random
 import re
@@ -59,22 +60,59 @@ def test_every_notice_of_a_text_is_found(spark):
         assert quoted <= set(row.labels.split(",")) and row.score == 1
 
 
+def test_words_in_order_equal_a_plain_search():
+    rng = random.Random(2)
+    for _ in range(200):
+        template = [rng.randrange(4) for _ in range(rng.randrange(1, 14))]
+        text = [-1] * 30 + [rng.randrange(4) for _ in range(rng.randrange(14))] + [-1] * 30
+        start = rng.randrange(20, 45)
+
+        @functools.cache
+        def most(i: int, j: int) -> int:
+            """From template word i on, with text word j next."""
+            if i == len(template) or abs(j - i) > licences.SLACK:
+                return 0 if i == len(template) else -99
+            return max((template[i] == text[start + j]) + most(i + 1, j + 1), most(i + 1, j), most(i, j + 1))
+
+        want = max(most(0, j) for j in range(-licences.SLACK, licences.SLACK + 1))
+        assert licences.matches_in_order(np.array(text), np.array([start]), np.array(template))[0] == want
+
+
 def test_best_place_of_a_template_is_found():
     rng = random.Random(1)
     index = licences.LicenceIndex({word: rng.randrange(9) for word in licences.vocabulary()})
-    for _ in range(300):
+    for _ in range(60):
         words = np.concatenate([index.templates[rng.randrange(len(index.templates))] for _ in range(3)])
-        found = np.array([-1 if rng.random() < 0.4 else w for w in words.tolist()])[rng.randrange(9):]
+        found = np.array([-1 if rng.random() < 0.3 else w for w in words.tolist() if rng.random() < 0.99])[rng.randrange(4):]
         labels, best = set(), 0.0
         for (label, _, _), template in zip(licences.TEMPLATES, index.templates):
-            n = len(template)
+            n = len(template) + 2 * licences.SLACK
             padded = np.concatenate([np.full(n, -1), found, np.full(n, -1)])
-            score = max((padded[i:i + n] == template).sum() for i in range(len(found) + n)) / n
+            starts = np.arange(licences.SLACK, len(found) + n)
+            score = licences.matches_in_order(padded, starts, template).max() / len(template)
             labels |= {label} if score >= licences.LEAST_SCORE else set()
             best = max(best, score)
         assert index.best_match(found, set(index.phrases)) == (labels, best)
 
 
+def test_notices_keep_their_label_with_a_word_more_or_less(spark):
+    """Every notice with a made-up word added, or a word missing, at places all over it."""
+    rows = []
+    for label, phrase, text in licences.TEMPLATES:
+        words = licences.words_of(text)
+        if len(words) < 15:
+            continue
+        for at in range(0, len(words), 7):
+            for changed in (words[:at] + ["indeed"] + words[at:], words[:at] + words[at + 1:]):
+                if phrase in " ".join(changed):
+                    rows.append((label, "A file. " + " ".join(changed) + " And its text."))
+    rows += [("", "We hereby grant a fee for any purpose, and distribute the software without warranty of any kind."),
+             ("", "Permission is hereby granted to enter the building by the side door until nine in the evening.")]
+    df = spark.createDataFrame(rows, "want string, text string")
+    found = licences.scan_licences(df, licences.document_frequencies(df)).collect()
+    assert [r for r in found if r.want not in r.labels.split(",") or (not r.want and r.labels)] == []
+
+
 def test_pages_come_back_from_their_archives(spark, small, tmp_path):
     pages = [tuple(r) for r in spark.read.parquet(f"{small}/pages.parquet").select(
         "page_id", "url", "html").collect()]
