@@ -109,18 +109,25 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the documents' rows, as many copies as the mix takes of each.
 
     Where a source's budget ends inside a document, its last copy ends at that word.
-    Columns stay as they are, but for the text of such a copy.
+    Columns stay as they are, but for the text of such a copy. Of rows with equal id and text,
+    one is returned for all, as often as the mix takes them together.
     """
-    text, key = options.get("text", "text"), options.get("key", "doc_id")
-    taken = stored(mix_sources(docs, **options).where("taken > 0").select(
-        F.col(key).alias("mix_id"), F.col("draw").alias("mix_draw"),
-        F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
-        .dropDuplicates(["mix_id", "mix_draw"]), "mixing-taken")
-    marked = docs.join(small_enough(taken), F.col(key).eqNullSafe(F.col("mix_id")) & (
+    # Columns are numbered meanwhile, so none of theirs can clash with those added here.
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    text = names[docs.columns.index(options.get("text", "text"))]
+    key = names[docs.columns.index(options.get("key", "doc_id"))]
+    taken = stored(mix_sources(docs, **options).groupBy(
+        F.col(options.get("key", "doc_id")).alias("mix_id"), F.col("draw").alias("mix_draw")).agg(
+        F.first("size").alias("mix_size"), F.sum("taken").alias("mix_taken"),
+        F.count(F.lit(1)).alias("mix_rows")).where("mix_taken > 0"), "mixing-taken")
+    marked = docs.toDF(*names).join(small_enough(taken), F.col(key).eqNullSafe(F.col("mix_id")) & (
         F.xxhash64(F.col(key), F.col(text)) == F.col("mix_draw")))
+    if not taken.where("mix_rows > 1").isEmpty():
+        marked = marked.where("mix_rows = 1").unionByName(
+            marked.where("mix_rows > 1").dropDuplicates(["mix_id", "mix_draw"]))
     left = F.col("mix_taken") - F.col("mix_copy") * F.col("mix_size")
     return (marked.withColumn("mix_copy", F.explode(F.sequence(
                 F.lit(0), F.ceil(F.col("mix_taken") / F.col("mix_size")) - 1)))
             .withColumn(text, F.when(left >= F.col("mix_size"), F.col(text))
                         .otherwise(take_words(text, left.cast("int"))))
-            .select(docs.columns))
+            .select(names).toDF(*docs.columns))

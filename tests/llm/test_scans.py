@@ -223,6 +223,21 @@ def test_mix_meets_every_target(spark, small, odd_texts, monkeypatch, block):
     assert words == {s: n for s, n in taken.items() if n}
 
 
+def test_repeated_rows_are_mixed_together(spark):
+    """Columns named like the mix's own do not matter."""
+    rows = [(1, "one two three four five six", "a", 7)] * 3 + [(2, "one two three", "a", 8), (3, "four", "b", 9)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_id long")
+    wanted = {row.doc_id: 0 for row in df.collect()}
+    for row in mixing.mix_sources(df).collect():
+        wanted[row.doc_id] += row.taken
+    mixed = mixing.mixed_documents(df)
+    found = dict.fromkeys(wanted, 0)
+    for row in mixed.collect():
+        found[row.doc_id] += len(row.text.split())
+        assert row.mix_id == row.doc_id + 6
+    assert found == wanted and mixed.columns == df.columns
+
+
 def test_mixing_nothing(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_sources(df).count() == 0
