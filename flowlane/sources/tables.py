@@ -62,10 +62,11 @@ def stage_by_time(df: DataFrame, folder: str, time_col: str, seconds: int,
     """Write ``df`` as Parquet files partitioned by epoch-aligned buckets of ``time_col``.
 
     Each bucket is a folder of its own, so a stream reading the folder with a files-per-
-    trigger limit takes a bounded slice per batch. Files are capped in rows, so a hot
-    bucket becomes several files instead of one oversized task output.
+    trigger limit takes a bounded slice per batch. Rows are first gathered by ranges of
+    time, so a bucket gets few files however many tasks read the table, and a hot bucket is
+    still written by several tasks. Files are capped in rows.
     """
-    (df.withColumn(bucket_col, F.date_format(floor_time(time_col, seconds), "yyyyMMddHHmmss"))
+    (df.repartitionByRange(time_col).withColumn(bucket_col, F.date_format(floor_time(time_col, seconds), "yyyyMMddHHmmss"))
        .write.mode("errorifexists")
        .option("maxRecordsPerFile", str(max_records_per_file))
        .partitionBy(bucket_col)
