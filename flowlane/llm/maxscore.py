@@ -93,13 +93,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """The ``k`` best vectors for each query.
 
     Both tables have ``id`` and ``v`` (see ``integer_vectors``). Returns ``query_id``,
-    ``rank`` (from 1), ``id`` and ``score``. Every query meets every shard, in blocks.
+    ``rank`` (from 1), ``id`` and ``score``. Every query meets every shard, in blocks. Tasks
+    fetch the blocks that they need, so queries are neither copied for each shard nor
+    gathered on Spark's driver.
     """
     shards = -(-vectors.count() // SHARD_VECTORS) or 1
     blocks = -(-queries.count() // BLOCK_QUERIES) or 1
-    asked = packed(queries, "block", blocks, "query_ids", "query_vectors").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    work = packed(vectors, "shard", shards, "ids", "vectors").join(asked, "shard").select(
+    asked = packed(queries, "block", blocks, "query_ids", "query_vectors").hint("shuffle_replicate_nl")
+    work = packed(vectors, "shard", shards, "ids", "vectors").crossJoin(asked).select(
         "ids", "vectors", "query_ids", "query_vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,3 +46,12 @@ def test_few_and_no_vectors(spark):
     assert maxscore.top_k(three, three).count() == 6
     none = maxscore.integer_vectors(spark.createDataFrame([], schema))
     assert maxscore.top_k(none, none).count() == 0
+
+
+def test_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(maxscore, "SHARD_VECTORS", 20)
+    df = maxscore.integer_vectors(spark.createDataFrame(
+        [(i, [i / 8, 1.0]) for i in range(200)], "vec_id long, embedding array<float>"))
+    found = maxscore.top_k(df, df.where("id % 3 = 0"), 10)
+    assert len(found.collect()) == 670
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
