@@ -1,11 +1,18 @@
 import copy
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from flowlane.plans import cars, lines
-from flowlane.streaming.sinks import BatchAppendTable, KeyedTable, VersionedResult
+from flowlane.streaming.sinks import (
+    BatchAppendTable,
+    KeyedTable,
+    VersionedResult,
+    read_lines_by_time,
+    write_batches_by_time,
+)
 
 CARS = ("Name string, Miles_per_Gallon double, Cylinders bigint, Displacement double, "
         "Horsepower bigint, Weight_in_lbs bigint, Acceleration double, Year string, "
@@ -169,3 +176,23 @@ def test_database_append_survives_crashes_replays_and_new_runs(spark, tmp_path,
         target.run(spark.readStream.schema("v string").parquet(source), str(tmp_path / "cp"))
     streamed = {(r.run_id, r.batch_id) for r in database.tables["items"]}
     assert len(values()) == 12 and len({run for run, _ in streamed}) == 3
+
+
+@pytest.mark.parametrize("fmt", ["text", "json"])
+def test_each_second_is_one_file_and_a_replay_replaces_it(spark, tmp_path, fmt):
+    rows = [(dt.datetime(2026, 3, 2, 0, 0, i % 5, i), f" line {i}é ") for i in range(40)] + [
+        (dt.datetime(2026, 3, 2), "")]
+    source, out = str(tmp_path / "in"), tmp_path / "out"
+    spark.createDataFrame(rows, "received timestamp, value string").repartition(4).write.parquet(source)
+    for run in range(2):  # a new checkpoint delivers the same first batch again
+        write_batches_by_time(spark.readStream.schema("received timestamp, value string").parquet(source),
+                              str(out), str(tmp_path / f"cp{run}"), "received", 1, fmt)
+    files = [p for p in out.glob("micro_batch=0/batch_second=*/*")]
+    assert len(files) == 5
+    got = read_lines_by_time(spark, str(out)).collect()
+    start = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp())
+    lines_of = {v: start + t.second for t, v in rows}
+    assert sorted(json.loads(r.value)["value"] if fmt == "json" else r.value for r in got) == sorted(lines_of)
+    if fmt == "text":
+        assert {r.value: r.batch_second for r in got} == lines_of
+    assert spark.read.text(str(out)).count() == 41
