@@ -23,6 +23,7 @@ from flowlane.sources.tables import read_table, stream_table, table_path
 from flowlane.streaming.sinks import (
     ParsedTable,
     append_to_table,
+    read_lines_by_time,
     write_batches_by_time,
     write_each_batch,
 )
@@ -206,9 +207,9 @@ def people_json_per_batch(spark: SparkSession, data_dir: str,
     paths = job_paths(spark, "people_json_per_batch", output)
     rows = _valid(spark, data_dir).select("received", *PERSON_FIELDS)
     write_batches_by_time(rows, paths.result, paths.checkpoint, "received", 1, "json")
-    saved = spark.read.schema(f"{PERSON_DDL}, batch_second BIGINT, micro_batch BIGINT").json(
-        paths.result)
-    return saved.select(F.timestamp_seconds("batch_second").alias("batch_time"), *PERSON_FIELDS)
+    saved = read_lines_by_time(spark, paths.result)
+    return saved.select(F.timestamp_seconds("batch_second").alias("batch_time"),
+                        F.from_json("value", PERSON_DDL).alias("person")).select("batch_time", "person.*")
 
 
 # Invalid person lines with the first reason each fails (DuckDB, over people_lines).
