@@ -71,23 +71,31 @@ def interval_left_join(left: DataFrame, right: DataFrame, left_key: str, right_k
     """Left outer join of two streams on a key and |right_time - left_time| <= bound.
 
     Both sides get watermarks; state older than the bound plus the delay is dropped,
-    and a left row without a match is emitted once the watermark passes it. With
-    ``salt_buckets`` > 1 left rows are spread over that many buckets and right rows
-    copied into each, so a hot key is split over several tasks (the right side's
-    state grows by that factor). Salt columns are not returned.
+    and a left row without a match is emitted once the watermark passes it. Time is cut
+    into slots as long as the bound: a left row belongs to its own slot, a right row to all
+    slots that it can match, three or four. So a row only meets rows of its key from about
+    the same time, and a key's rows are spread over many tasks. With ``salt_buckets`` > 1
+    left rows are also spread over that many buckets and right rows copied into each, for
+    keys that are hot within one slot (the right side's state grows by that factor).
     """
-    lw = left.withWatermark(left_time, left_delay)
-    rw = right.withWatermark(right_time, right_delay)
+    width = max(1, int(bound_seconds))
+
+    def slot(time: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_seconds(time) + F.lit(shift)) / width)
+
+    # A second more on either side covers the fractions that whole seconds leave out.
+    lw = left.withWatermark(left_time, left_delay).withColumn("_slot", slot(left_time))
+    rw = right.withWatermark(right_time, right_delay).withColumn("_right_slot", F.explode(
+        F.sequence(slot(right_time, -bound_seconds - 1), slot(right_time, bound_seconds + 1))))
+    if salt_buckets > 1:
+        lw, rw = spread(lw, "_salt", salt_buckets), replicate(rw, "_right_salt", salt_buckets)
     bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
-    cond: Column = ((lw[left_key] == rw[right_key])
+    cond: Column = ((lw[left_key] == rw[right_key]) & (lw["_slot"] == rw["_right_slot"])
                     & (rw[right_time] >= lw[left_time] - bound)
                     & (rw[right_time] <= lw[left_time] + bound))
     if salt_buckets > 1:
-        lw, rw = spread(lw, "_salt", salt_buckets), replicate(rw, "_right_salt", salt_buckets)
-        cond = ((lw[left_key] == rw[right_key]) & (lw["_salt"] == rw["_right_salt"])
-                & (rw[right_time] >= lw[left_time] - bound)
-                & (rw[right_time] <= lw[left_time] + bound))
-    return lw.join(rw, cond, "left_outer").drop("_salt", "_right_salt")
+        cond = cond & (lw["_salt"] == rw["_right_salt"])
+    return lw.join(rw, cond, "left_outer").drop("_slot", "_right_slot", "_salt", "_right_salt")
 
 
 def last_before(left: DataFrame, right: DataFrame, key: str, time_col: str, right_time: str,

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from flowlane.operators.joins import interval_left_join
 from flowlane.plans.cars import listing_message_match_job
 from flowlane.plans.stocks import csv_quote_file_job, read_batches
 from flowlane.sources.files import text_files
@@ -50,3 +51,21 @@ def test_csv_quote_files_keep_line_numbers(spark, tmp_path):
     assert got == [("a.csv", 1, "symbol", None, None),
                    ("a.csv", 2, "A", dt.date(2004, 3, 3), 1.5),
                    ("a.csv", 4, "A", None, 2.0)]
+
+
+def test_rows_meet_only_rows_of_about_the_same_time(spark):
+    left = [("a", T0 + dt.timedelta(seconds=i * 1800, microseconds=i), i) for i in range(-50, 50)] + [("b", T0, 99)]
+    right = [("a", T0 + dt.timedelta(seconds=i * 600, microseconds=3), i) for i in range(-150, 150)]
+    hour = dt.timedelta(hours=1)
+    expected = [(i, j) for k, t, i in left for n, u, j in right if k == n and abs(t - u) <= hour]
+    matched = {i for i, _ in expected}
+    expected += [(i, None) for _, _, i in left if i not in matched]
+    for buckets in (1, 3):
+        joined = interval_left_join(spark.createDataFrame(left, "k string, t timestamp, i int"),
+                                    spark.createDataFrame(right, "n string, u timestamp, j int"),
+                                    "k", "n", "t", "u", 3600, "1 minute", "1 minute", buckets)
+        assert joined.columns == ["k", "t", "i", "n", "u", "j"]
+        assert sorted(((r.i, r.j) for r in joined.collect()), key=str) == sorted(expected, key=str)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        keys = next(line for line in plan.splitlines() if "Join" in line)
+        assert "_slot" in keys.split("]")[0]
