@@ -369,18 +369,23 @@ def running_item_totals(stream: DataFrame) -> DataFrame:
 
 
 def item_totals_catch_up(spark: SparkSession, source: str, result: str, checkpoint: str,
-                         files_per_trigger: int = 1) -> None:
+                         files_per_trigger: int = 1, state_partitions: int = 16) -> None:
     """One catch-up run of the running per-item totals over a watched folder of
     purchase files, a bounded number of files per batch.
 
     Run it again on the same checkpoint after more files arrive (or after a stop or
     a failure): it reads only files it has not committed, and the result table ends
     equal to an unbroken run.
+
+    The state has one row per item, in ``state_partitions`` partitions. In every batch the task
+    of each partition reports to Spark's driver with a counter for each partition, so what the
+    driver receives grows with the square of their number.
     """
     schema = read_table(spark, source).schema
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", str(files_per_trigger)).parquet(source))
-    replace_table_each_batch(running_item_totals(stream), result, checkpoint)
+    replace_table_each_batch(running_item_totals(stream), result, checkpoint,
+                             state_partitions=state_partitions)
 
 
 def purchases_backfill_stream(spark: SparkSession, data_dir: str, output: str | None = None,

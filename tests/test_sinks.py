@@ -111,6 +111,20 @@ def test_item_totals_catch_up_resumes_where_it_stopped(spark, tmp_path):
     assert got == {("Lamp", 3, 7), (None, 1, None), ("Tea", 2, 2)}
 
 
+def test_item_totals_keep_few_state_partitions(spark, tmp_path):
+    from flowlane.plans.purchases import item_totals_catch_up
+
+    source, checkpoint = str(tmp_path / "in"), tmp_path / "cp"
+    spark.createDataFrame([("Lamp", 2), ("Tea", 1)], "item string, quantity int").write.parquet(source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        item_totals_catch_up(spark, source, str(tmp_path / "out"), str(checkpoint))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(list((checkpoint / "state/0").glob("[0-9]*"))) == 16
+
+
 class FakeDatabase:
     """Tables as lists of rows, and connections whose changes last once committed."""
 
