@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import batched
+from itertools import batched, compress, islice, pairwise
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -32,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from flowlane.llm.arrow import kept_in_worker, map_batches, text_slices
-from flowlane.llm.bpe import WordMemo
+from flowlane.llm.arrow import kept_in_worker, map_batches, text_bytes, text_slices
+from flowlane.llm.bpe import MEMO_CHARS, MEMO_WORDS
 from flowlane.llm.storage import write_exact_bytes
 
 END_ID = 0
@@ -43,10 +44,55 @@ JOINED_WORDS = 1000
 ONE_WORD = re.compile(r" \S+")
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 NO_ID = -(1 << 63)
+# Kinds of characters.
+LETTER, MARK, OTHER_VISIBLE, BREAK, BLANK = 1, 2, 4, 8, 16
+VISIBLE = LETTER | MARK | OTHER_VISIBLE
+
+
+def byte_kinds() -> np.ndarray:
+    """What each byte says about the character that it begins; 0 if that is unclear."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[0xC3:0xE0] = OTHER_VISIBLE  # from U+00C0 to U+07FF no character is white space
+    kinds[0x21:0x7F] = MARK
+    kinds[list(b"'0123456789")] = OTHER_VISIBLE
+    kinds[list(string.ascii_letters.encode())] = LETTER
+    kinds[list(b"\t\n\v\f\r")] = BREAK
+    kinds[0x20] = BLANK
+    return kinds
+
+
+KINDS = byte_kinds()
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words begin in the UTF-8 bytes of texts in a row, and where the last one ends.
+
+    These are places where byte-level tokenizers always cut, whatever stands around them, so
+    that the ids of a word do not depend on its neighbours: before a space that a visible
+    character follows, between an ASCII letter and a following digit, mark or white space, between
+    a mark other than an apostrophe and a following letter or white space, and after a single line
+    break or tab. Places that need a closer look are left out, which only makes longer words.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    if len(data) > 1:
+        kinds = KINDS[data]
+        left, right = kinds[:-1], kinds[1:].copy()
+        ends = offsets[(offsets > 0) & (offsets < len(data))]
+        right[ends - 1] = 0  # the next text's first character follows nothing
+        starts[:-2] = (left == BLANK) & (right & VISIBLE > 0)
+        starts[1:-1] |= (left == LETTER) & (right > LETTER) & (data[1:] < 0x80)
+        starts[1:-1] |= (left == MARK) & (right & (LETTER | BREAK | BLANK) > 0)
+        starts[2:-1] |= (left[:-1] & (LETTER | MARK) > 0) & (left[1:] == BREAK) & (right[1:] & VISIBLE > 0)
+    starts[offsets] = True
+    return np.flatnonzero(starts)
 
 
 class TextTokenizer:
-    """Encodes texts with a ``tokenizers`` byte-level BPE file; see ``WordMemo``."""
+    """Encodes texts with a ``tokenizers`` byte-level BPE file.
+
+    Each different word of some texts is looked up once, and the ids of short ones are
+    remembered for later texts; see ``word_starts``.
+    """
 
     def __init__(self, definition: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
@@ -58,27 +104,58 @@ class TextTokenizer:
         tokens = self.tokenizer.get_vocab()
         self.begins_word = np.zeros(max(tokens.values()) + 1, bool)
         self.begins_word[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
-        self.encode = WordMemo(self.encode_new).encode
+        self.memo: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as packed integers; null texts have none."""
+        data, offsets = text_bytes(texts)
+        starts = word_starts(data, offsets)
+        words = pa.LargeStringArray.from_buffers(
+            len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
+        packed = self.encode_words(words.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(packed), self.dtype)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
+        places = np.cumsum(sizes) - sizes
+        which = words.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[which])))
+        # Each word's ids are copied from their place in ``ids`` to where the word stands.
+        found = ids[np.arange(ends[-1]) + np.repeat(places[which] - ends[:-1], sizes[which])].tobytes()
+        cuts = (ends[np.searchsorted(starts, offsets)] * self.dtype.itemsize).tolist()
+        return [found[a:b] for a, b in pairwise(cuts)]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed ids of different words."""
+        if len(self.memo) > MEMO_WORDS:
+            # Frequent words were met first.
+            self.memo = dict(islice(self.memo.items(), MEMO_WORDS // 2))
+        packed = list(map(self.memo.get, words))
+        new = [i for i, ids in enumerate(packed) if ids is None]
+        for i, ids in zip(new, self.encode_new([words[i] for i in new]), strict=True):
+            packed[i] = ids
+            if len(words[i]) <= MEMO_CHARS:
+                self.memo[words[i]] = ids
+        return packed
 
     def encode_new(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers.
 
-        Single words after a space go to the tokenizer joined, many to a call. Their ids are
+        Single words after a space go to the tokenizer joined, many to a text. Their ids are
         told apart by the spaces, before each of which the tokenizer cuts.
         """
-        joined = [i for i, text in enumerate(texts) if ONE_WORD.fullmatch(text)]
-        packed = dict.fromkeys(range(len(texts)), b"")
-        for group in batched(joined, JOINED_WORDS):
-            ids = np.array(self.tokenizer.encode("".join(texts[i] for i in group),
-                                                 add_special_tokens=False).ids)
+        single = [ONE_WORD.fullmatch(text) is not None for text in texts]
+        groups = list(batched(compress(texts, single), JOINED_WORDS))
+        joined: list[bytes] = []
+        for ids in self.library_ids(["".join(group) for group in groups]):
             cuts = np.flatnonzero(self.begins_word[ids]) * self.dtype.itemsize
-            data = ids.astype(self.dtype).tobytes()
-            packed |= {i: data[a:b] for i, a, b in zip(group, cuts.tolist(), [*cuts[1:].tolist(), len(data)],
-                                                       strict=True)}
-        others = sorted(packed.keys() - set(joined))
-        packed |= {i: array(self.dtype.char, e.ids).tobytes() for i, e in zip(
-            others, self.tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False))}
-        return list(packed.values())
+            data = ids.tobytes()
+            joined += [data[a:b] for a, b in pairwise([*cuts.tolist(), len(data)])]
+        others = self.library_ids([text for text, one in zip(texts, single) if not one])
+        words, rest = iter(joined), (ids.tobytes() for ids in others)
+        return [next(words if one else rest) for one in single]
+
+    def library_ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.frombuffer(array(self.dtype.char, encoding.ids), self.dtype)
 
 
 def id_type(end_id: int, largest_id: int) -> str:
@@ -113,7 +190,7 @@ def write_token_files(docs: DataFrame, definition: str, path: str, key: str = "d
         at, length = 0, 0
         for batch in batches:
             for part in text_slices(batch, "text"):
-                ids = [x + end for x in tokenizer.encode(part.column(1).to_pylist())]
+                ids = [x + end for x in tokenizer.encode(part.column(1))]
                 ends = length + np.cumsum([len(x) for x in ids]) // len(end)
                 length = int(ends[-1])
                 names = part.column(0).fill_null(NO_ID).to_numpy()

@@ -6,11 +6,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
 from flowlane.llm.bpe import SPLIT_PATTERN, BytePairEncoder, decode_ids, encode_texts
-from flowlane.llm.token_files import file_bases, id_type, read_token_files, write_token_files
+from flowlane.llm.token_files import TextTokenizer, file_bases, id_type, read_token_files, write_token_files
 
 
 def reference_encoding(rank_file):
@@ -57,6 +58,26 @@ def test_encoding_an_empty_table(spark, rank_file):
     assert decode_ids(encode_texts(df, rank_file), rank_file).count() == 0
 
 
+def test_words_have_the_library_s_ids_whatever_stands_around_them(tokenizer_file, odd_texts):
+    own = TextTokenizer(tokenizer_file, "<u2")
+    rng = random.Random(7)
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "a", "The", "\u00e9", "\u00c9", "\u6f22", "\u3000", "\xa0",
+             "\x85", "\u0301", "22", "'s", "'", "'re", "!!", ".", "_", "\x1c", "\x00", "<|endoftext|>"]
+    texts = [*odd_texts, *("".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000))]
+    expected = own.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    for text, ids, other in zip(texts, own.encode(pa.array(texts)), expected, strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == other.ids, text
+
+
+def test_a_word_is_tokenized_once_whatever_mark_follows(tokenizer_file, monkeypatch):
+    own, seen = TextTokenizer(tokenizer_file, "<u2"), []
+    encode_new = own.encode_new
+    monkeypatch.setattr(own, "encode_new", lambda words: seen.extend(words) or encode_new(words))
+    own.encode(pa.array(["green tea, black tea. white tea!", "more tea\nand tea"]))
+    own.encode(pa.array(["(tea) or tea?"]))
+    assert [word for word in seen if "tea" in word] == [" tea", "tea"]
+
+
 def test_token_files_hold_the_ids_in_order(spark, tokenizer_file, odd_texts, tmp_path):
     rows = [(100 - i, t) for i, t in enumerate(odd_texts)] + [(None, "no id"), (7, "b"), (7, "a")]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
